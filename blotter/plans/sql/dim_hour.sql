@@ -1,0 +1,8 @@
+-- reads: dim_time_of_day
+-- The 24 hours of the clock; the midnight flag covers all of hour 0.
+select distinct
+  hour_24 as hour_key, hour_24, day_part,
+  hour_24 = 0 as is_midnight_default,
+  lpad(cast(hour_24 as varchar), 2, '0') || ':00' as hour_label
+from dim_time_of_day
+where minute = 0
