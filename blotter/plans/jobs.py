@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.plans import quality, reports
 from blotter.plans.warehouse import Warehouse
 from blotter.session import read_table
 
@@ -121,3 +122,144 @@ def fct_hourly_crime_profile(spark: SparkSession, folder: str) -> DataFrame:
 def fct_block_location_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Block x location type composition with shares."""
     return warehouse(spark, folder).fct_block_location_profile
+
+
+# ---------------------------------------------------------------- checks
+
+
+def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Values repeated in any of the 16 columns declared unique."""
+    return quality.unique_violations(warehouse(spark, folder))
+
+
+def check_not_null_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Null count of each of the 34 columns declared not null."""
+    return quality.not_null_counts(warehouse(spark, folder))
+
+
+def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphan keys of the 17 foreign-key tests."""
+    return quality.relationship_orphans(warehouse(spark, folder))
+
+
+def check_monthly_grain(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated composite keys in the monthly type snapshot."""
+    return quality.monthly_grain(warehouse(spark, folder))
+
+
+def check_monthly_reconciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly snapshot total against the atomic fact."""
+    return quality.monthly_reconciles(warehouse(spark, folder))
+
+
+def check_area_reconciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Area snapshot total against the atomic fact."""
+    return quality.area_reconciles(warehouse(spark, folder))
+
+
+def check_hourly_reconciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly profile total against the atomic fact."""
+    return quality.hourly_reconciles(warehouse(spark, folder))
+
+
+def check_block_reconciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Block profile total against the atomic fact."""
+    return quality.block_reconciles(warehouse(spark, folder))
+
+
+def check_shares_sum_to_one(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks whose shares do not add up to 1."""
+    return quality.shares_sum_to_one(warehouse(spark, folder))
+
+
+def check_cumulative_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Last-month running totals against atomic counts per type."""
+    return quality.cumulative_total(warehouse(spark, folder))
+
+
+def check_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All 74 tests with one verdict each."""
+    return quality.check_report(warehouse(spark, folder))
+
+
+# --------------------------------------------------------------- reports
+
+
+def hour_profile_without_midnight(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per hour without the default-midnight hour."""
+    return reports.hour_profile_without_midnight(warehouse(spark, folder))
+
+
+def day_part_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per part of the day without the default-midnight hour."""
+    return reports.day_part_profile(warehouse(spark, folder))
+
+
+def cumulative_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Running totals summed across types within each month."""
+    return reports.cumulative_by_month(warehouse(spark, folder))
+
+
+def drill_across_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Per type counts from the three facts that share the type dimension."""
+    return reports.drill_across_by_type(warehouse(spark, folder))
+
+
+def drill_down_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events behind the largest monthly type cell."""
+    return reports.drill_down_events(warehouse(spark, folder))
+
+
+def label_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Offence codes with more than one label set."""
+    return reports.label_drift(warehouse(spark, folder))
+
+
+def source_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row profile of source gaps and placeholders."""
+    return reports.source_profile(warehouse(spark, folder))
+
+
+def case_number_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Case numbers shared by several staged events."""
+    return reports.case_number_repeats(warehouse(spark, folder))
+
+
+def arrest_rate_by_category_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrest and domestic rates per year and current category."""
+    return reports.arrest_rate_by_category_year(warehouse(spark, folder))
+
+
+def arrest_rate_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrest and domestic rates per community area."""
+    return reports.arrest_rate_by_area(warehouse(spark, folder))
+
+
+def monthly_trend_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly counts per current category."""
+    return reports.monthly_trend_by_type(warehouse(spark, folder))
+
+
+def monthly_trend_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly counts per community area."""
+    return reports.monthly_trend_by_area(warehouse(spark, folder))
+
+
+def area_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Violent-category share per community area."""
+    return reports.area_mix(warehouse(spark, folder))
+
+
+def block_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Violent-category share per block."""
+    return reports.block_mix(warehouse(spark, folder))
+
+
+def modal_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean modal location-type share over blocks."""
+    return reports.modal_share(warehouse(spark, folder))
+
+
+def busiest_block_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Leading location types of the busiest block."""
+    return reports.busiest_block_breakdown(warehouse(spark, folder))

@@ -49,4 +49,7 @@ def reference_sql(name: str) -> str:
     body = _source(name)[1]
     if not ctes:
         return body
+    code = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--"))
+    if code.lstrip().lower().startswith("with"):
+        body = f"select * from (\n{body}\n) q"
     return "with " + ",\n".join(ctes) + "\n" + body

@@ -1,0 +1,8 @@
+-- reads: fct_crime_types_cumulative
+-- Running totals summed across types within each month.
+select month_key,
+  cast(sum(cumulative_crime_count) as bigint) as cumulative_crime_count,
+  cast(sum(cumulative_arrest_count) as bigint) as cumulative_arrest_count,
+  cast(sum(ytd_crime_count) as bigint) as ytd_crime_count,
+  cast(sum(ytd_arrest_count) as bigint) as ytd_arrest_count
+from fct_crime_types_cumulative group by month_key

@@ -35,13 +35,8 @@ LOCATION_PARTS = ["beat", "district", "ward", "community_area"]
 # ---------------------------------------------------------------- staging
 
 
-def stg_crimes(landing: DataFrame) -> DataFrame:
-    """Clean landing reports into staged events.
-
-    Rows without ``crime_date`` are dropped; nothing else is filtered and
-    repeats are kept. Codes are trimmed and blanked, labels also upper-cased,
-    and ``date_key`` is appended. ``year`` passes through unchecked.
-    """
+def staged_columns(landing: DataFrame) -> DataFrame:
+    """The staging projection of every landing row, before undated rows are dropped."""
     out = []
     for name in LANDING_NAMES:
         if name == "id":
@@ -52,7 +47,17 @@ def stg_crimes(landing: DataFrame) -> DataFrame:
             out.append(C.normalize_label(name).alias(name))
         else:
             out.append(F.col(name))
-    return landing.where(F.col("crime_date").isNotNull()).select(*out, C.date_key("crime_date").alias("date_key"))
+    return landing.select(*out, C.date_key("crime_date").alias("date_key"))
+
+
+def stg_crimes(landing: DataFrame) -> DataFrame:
+    """Clean landing reports into staged events.
+
+    Rows without ``crime_date`` are dropped; nothing else is filtered and
+    repeats are kept. Codes are trimmed and blanked, labels also upper-cased,
+    and ``date_key`` is appended. ``year`` passes through unchecked.
+    """
+    return staged_columns(landing.where(F.col("crime_date").isNotNull()))
 
 
 # -------------------------------------------------------------- dimensions
