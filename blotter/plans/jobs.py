@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.plans import quality, reports
 from blotter.plans.warehouse import Warehouse
 from blotter.session import read_table
+from blotter.sources import exports
 
 
 def landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,3 +264,36 @@ def modal_share(spark: SparkSession, folder: str) -> DataFrame:
 def busiest_block_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Leading location types of the busiest block."""
     return reports.busiest_block_breakdown(warehouse(spark, folder))
+
+
+# ---------------------------------------------------------------- exports
+
+
+def export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The export files waiting to be loaded."""
+    return read_table(spark, folder, "export_files")
+
+
+def export_header_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Header width and verdict per export file."""
+    return exports.header_check(export_files(spark, folder))
+
+
+def export_csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every export record as 21 positional text fields."""
+    return exports.csv_records(export_files(spark, folder))
+
+
+def export_typed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Export records whose every field converts to its landing type."""
+    return exports.typed_records(exports.typed_fields(exports.csv_records(export_files(spark, folder))))
+
+
+def export_value_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every export field that does not convert to its landing type."""
+    return exports.value_errors(exports.typed_fields(exports.csv_records(export_files(spark, folder))))
+
+
+def export_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Null, repeated and already present ids in the export batch."""
+    return exports.key_violations(exports.csv_records(export_files(spark, folder)), landing(spark, folder))
