@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans import quality, reports
+from blotter.plans import build, quality, reports
 from blotter.plans.warehouse import Warehouse
-from blotter.session import read_table
-from blotter.sources import exports
+from blotter.session import new_workspace, read_table
+from blotter.sources import exports, loads
+from blotter.sources.tables import TableStore
 
 
 def landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,3 +298,60 @@ def export_value_errors(spark: SparkSession, folder: str) -> DataFrame:
 def export_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Null, repeated and already present ids in the export batch."""
     return exports.key_violations(exports.csv_records(export_files(spark, folder)), landing(spark, folder))
+
+
+# ------------------------------------------------------- loads and builds
+
+LANDING_TABLE = "crime_reports"
+
+
+def _store(spark: SparkSession, purpose: str) -> TableStore:
+    return TableStore(spark, new_workspace(spark, purpose))
+
+
+def _declared_landing(spark: SparkSession, folder: str, purpose: str) -> TableStore:
+    """A new store whose landing table starts as the folder's crime_reports (not copied)."""
+    store = _store(spark, purpose)
+    loads.create_landing(store, LANDING_TABLE, f"{folder.rstrip('/')}/crime_reports.parquet")
+    return store
+
+
+def load_exports_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the landing table with all export files, all or nothing."""
+    store = _declared_landing(spark, folder, "load-replace")
+    outcome = loads.load_replace(store, LANDING_TABLE, export_files(spark, folder))
+    loads.keep_outcome(store, outcome, "replace")
+    return store.read(LANDING_TABLE)
+
+
+def _append_exports(spark: SparkSession, folder: str, purpose: str) -> tuple[TableStore, loads.LoadOutcome]:
+    store = _declared_landing(spark, folder, purpose)
+    outcome = loads.load_append(store, LANDING_TABLE, export_files(spark, folder))
+    loads.keep_outcome(store, outcome, "append")
+    return store, outcome
+
+
+def load_exports_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append each export file, in export order, as one all-or-nothing run."""
+    store, _ = _append_exports(spark, folder, "load-append")
+    return store.read(LANDING_TABLE)
+
+
+def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row report of an append load over the export files."""
+    store, _ = _append_exports(spark, folder, "load-append")
+    return store.read("load_summary").drop("load_run")
+
+
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and test all 17 relations over the landing table, reporting each."""
+    store = _store(spark, "build")
+    result, _ = build.build_warehouse(store, landing(spark, folder))
+    return result
+
+
+def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Declare the landing table, append the export files, then build and test."""
+    store, _ = _append_exports(spark, folder, "refresh")
+    result, _ = build.build_warehouse(store, store.read(LANDING_TABLE))
+    return result
