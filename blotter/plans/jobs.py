@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans import build, quality, reports
+from blotter.plans import build, quality, reports, revisions
 from blotter.plans.warehouse import Warehouse
 from blotter.session import new_workspace, read_table
 from blotter.sources import exports, loads
@@ -355,3 +355,43 @@ def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     store, _ = _append_exports(spark, folder, "refresh")
     result, _ = build.build_warehouse(store, store.read(LANDING_TABLE))
     return result
+
+
+# ------------------------------------------------------------ the feed
+
+
+def report_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries of report versions."""
+    return read_table(spark, folder, "report_feed")
+
+
+def feed_distinct_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per report version, repeats collapsed."""
+    return revisions.feed_distinct_versions(report_feed(spark, folder))
+
+
+def feed_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every report in the feed."""
+    return revisions.feed_latest_versions(report_feed(spark, folder))
+
+
+def revisions_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing table with the feed merged in, written as a new version."""
+    store = _declared_landing(spark, folder, "upsert")
+    return revisions.merge_into(store, LANDING_TABLE, report_feed(spark, folder))
+
+
+def feed_stale_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries that arrived after a newer version had arrived."""
+    return revisions.feed_stale_arrivals(report_feed(spark, folder))
+
+
+def feed_changed_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly type cells whose counts the feed changes."""
+    return revisions.feed_changed_cells(landing(spark, folder), report_feed(spark, folder))
+
+
+def warehouse_after_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed, then rebuild and test the whole warehouse."""
+    store = _declared_landing(spark, folder, "after-revisions")
+    return revisions.warehouse_after_revisions(store, LANDING_TABLE, report_feed(spark, folder))
