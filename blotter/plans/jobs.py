@@ -16,6 +16,8 @@ from blotter.plans.warehouse import Warehouse
 from blotter.session import new_workspace, read_table
 from blotter.sources import exports, loads
 from blotter.sources.tables import TableStore
+from blotter.streaming import exports as export_stream
+from blotter.streaming import feed as feed_stream
 
 
 def landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -395,3 +397,42 @@ def warehouse_after_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed, then rebuild and test the whole warehouse."""
     store = _declared_landing(spark, folder, "after-revisions")
     return revisions.warehouse_after_revisions(store, LANDING_TABLE, report_feed(spark, folder))
+
+
+# ------------------------------------------------------------- streams
+
+
+def _run_to_end(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_exports_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Export files streamed into the landing table, one all-or-nothing append per file."""
+    store = _declared_landing(spark, folder, "stream-exports")
+    source = export_stream.export_row_stream(spark, f"{folder.rstrip('/')}/export_files*.parquet")
+    _run_to_end(export_stream.run_exports(spark, source, store, LANDING_TABLE, "exports"))
+    return store.read(LANDING_TABLE)
+
+
+def _stream_feed(spark: SparkSession, folder: str, purpose: str, monthly: bool, cumulative: bool) -> TableStore:
+    store = _declared_landing(spark, folder, purpose)
+    source = f"{folder.rstrip('/')}/report_feed*.parquet"
+    _run_to_end(feed_stream.run_feed(spark, source, store, LANDING_TABLE, "feed", monthly, cumulative))
+    return store
+
+
+def stream_feed_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The report feed streamed onto the landing table with the upsert rule."""
+    return _stream_feed(spark, folder, "stream-feed", False, False).read(LANDING_TABLE)
+
+
+def stream_monthly_crime_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly type snapshot kept current while the feed streams in."""
+    return _stream_feed(spark, folder, "stream-monthly", True, False).read(feed_stream.MONTHLY)
+
+
+def stream_crime_types_cumulative(spark: SparkSession, folder: str) -> DataFrame:
+    """Running and year-to-date totals kept current while the feed streams in."""
+    return _stream_feed(spark, folder, "stream-cumulative", True, True).read(feed_stream.CUMULATIVE)

@@ -49,7 +49,7 @@ def _cells_of(rows: DataFrame) -> DataFrame:
     return fact.select(F.expr("cast((date_key - pmod(date_key, 100)) / 100 as int)").alias("month_key"), "crime_type_key")
 
 
-def _snapshot_at(landing: DataFrame, cells: DataFrame) -> DataFrame:
+def snapshot_at(landing: DataFrame, cells: DataFrame) -> DataFrame:
     """The monthly type snapshot of ``landing``, restricted to ``cells``."""
     fact = fct_crimes(stg_crimes(landing)).withColumn(
         "month_key", F.expr("cast((date_key - pmod(date_key, 100)) / 100 as int)")
@@ -74,8 +74,8 @@ def feed_changed_cells(landing: DataFrame, feed: DataFrame) -> DataFrame:
     new_rows = latest.join(changed, KEY, "left_semi")
     cells = _cells_of(old_rows).unionByName(_cells_of(new_rows)).distinct()
     merged = V.upsert(landing, latest, KEY, VERSION, LANDING_NAMES)
-    before = _snapshot_at(landing, cells)
-    after = _snapshot_at(merged, cells)
+    before = snapshot_at(landing, cells)
+    after = snapshot_at(merged, cells)
     b = before.select(*[F.col(c).alias(f"b_{c}") for c in before.columns])
     a = after.select(*[F.col(c).alias(f"a_{c}") for c in after.columns])
     cond = (b["b_month_key"] == a["a_month_key"]) & b["b_crime_type_key"].eqNullSafe(a["a_crime_type_key"])
