@@ -6,10 +6,15 @@ relation of that name contains. Its first line lists the relations it reads
 expressions, so the composed text runs on any SQL engine (DuckDB is used in
 the tests) with only the input tables (``crime_reports``, ``report_feed``)
 registered. The SQL is the specification the Spark jobs are tested against.
+
+A file may also carry ``-- over: <table> = <relation>``: its inputs are then
+computed over ``<relation>`` in place of the input table ``<table>`` (for
+example, the snapshot over the landing table with the feed merged in).
 """
 
 from __future__ import annotations
 
+import re
 from functools import cache
 from pathlib import Path
 
@@ -33,8 +38,26 @@ def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
+@cache
+def _over(name: str) -> tuple[str, str] | None:
+    for line in (_HERE / f"{name}.sql").read_text().splitlines():
+        m = re.match(r"--\s*over:\s*(\w+)\s*=\s*(\w+)", line)
+        if m:
+            return m.group(1), m.group(2)
+    return None
+
+
 def reference_sql(name: str) -> str:
     """The self-contained SQL for ``name``, its inputs inlined as CTEs."""
+    over = _over(name)
+    if over is not None:
+        table, relation = over
+        inner = re.sub(rf"\b{table}\b", "__over_input", _compose(name))
+        return f"with __over_input as (\n{reference_sql(relation)}\n)\nselect * from (\n{inner}\n) q"
+    return _compose(name)
+
+
+def _compose(name: str) -> str:
     order: list[str] = []
 
     def visit(n: str) -> None:

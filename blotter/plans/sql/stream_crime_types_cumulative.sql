@@ -1,0 +1,4 @@
+-- reads: fct_crime_types_cumulative
+-- over: crime_reports = revisions_upsert
+-- The cumulative snapshot over the landing table with the feed merged in.
+select * from fct_crime_types_cumulative
