@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.plans import quality
+from blotter.plans.concurrency import run_all
 from blotter.plans.warehouse import Warehouse
 from blotter.sources.tables import TableStore
 
@@ -61,54 +62,82 @@ def upstream(name: str) -> frozenset[str]:
     return frozenset(out)
 
 
-def build_warehouse(store: TableStore, landing: DataFrame) -> tuple[DataFrame, DataFrame]:
+def waves() -> list[list[str]]:
+    """The relations grouped by depth: every relation's inputs lie in earlier waves."""
+    level: dict[str, int] = {}
+    for name in BUILD_ORDER:
+        inputs = [i for i in Warehouse.MODELS[name][1] if i != "landing"]
+        level[name] = 1 + max((level[i] for i in inputs), default=0)
+    return [[n for n in BUILD_ORDER if level[n] == d] for d in sorted(set(level.values()))]
+
+
+def _store_relation(store: TableStore, wh: Warehouse, name: str) -> int:
+    """Write (or, for the view, declare) one relation and return its row count."""
+    df = wh[name]
+    if name in VIEWS:
+        df.createOrReplaceTempView(name)
+        return df.count()
+    path = store.write(df, store.data_path(name))
+    store.replace(name, path, df.columns, {"relation": name})
+    stored = store.read(name)
+    wh.materialize(name, stored)
+    return stored.count()
+
+
+def materialize_all(store: TableStore, landing: DataFrame, workers: int = 8) -> Warehouse:
+    """Write every relation once, wave by wave, and return the warehouse over the stored copies."""
+    wh = Warehouse(landing)
+    for wave in waves():
+        run_all([lambda n=n: _store_relation(store, wh, n) for n in wave], workers)
+    return wh
+
+
+def build_warehouse(store: TableStore, landing: DataFrame, workers: int = 8) -> tuple[DataFrame, DataFrame]:
     """Build and test all relations over ``landing``; return (build rows, check report).
 
-    Tables are replaced atomically in ``store``; a rerun after a stop rebuilds
-    every relation from the landing rows and gives the same tables.
+    Relations of one wave are independent and are built together, then
+    tested together; a relation is skipped when any relation it reads,
+    directly or transitively, failed a test. Tables are replaced atomically
+    in ``store``, so a rerun after a stop rebuilds the same tables.
     """
     spark = store.spark
     wh = Warehouse(landing)
-    results: list[tuple] = []
+    results: dict[str, tuple] = {}
     reports: list[DataFrame] = []
-    failed: set[str] = set()
 
-    landing_tests = quality.tests_of("crime_reports")
-    landing_report = quality.failures_of(wh, landing_tests).collect()
-    reports.append(spark.createDataFrame(landing_report, quality.REPORT_SCHEMA))
-    if any(r["failures"] for r in landing_report):
-        failed.add("crime_reports")
-
-    for name in BUILD_ORDER:
-        if upstream(name) & failed:
-            failed.add(name)
-            results.append((name, "view" if name in VIEWS else "table", "skipped", None, None))
-            continue
-        df = wh[name]
-        if name in VIEWS:
-            df.createOrReplaceTempView(name)
-            rows = df.count()
-        else:
-            path = store.write(df, store.data_path(name))
-            store.replace(name, path, df.columns, {"relation": name})
-            stored = store.read(name)
-            wh.materialize(name, stored)
-            rows = stored.count()
-        tests = quality.tests_of(name)
-        report = quality.failures_of(wh, tests).collect() if tests else []
-        if report:
-            reports.append(spark.createDataFrame(report, quality.REPORT_SCHEMA))
-        n_failed = sum(1 for r in report if r["failures"])
-        if n_failed:
-            failed.add(name)
-        results.append((name, "view" if name in VIEWS else "table", "built", rows, n_failed))
+    landing_report = quality.run_tests(wh, quality.tests_of("crime_reports"), workers)
+    reports.append(landing_report)
+    failed = {"crime_reports"} if landing_report.where("not passed").count() else set()
+
+    for wave in waves():
+        todo = []
+        for name in wave:
+            kind = "view" if name in VIEWS else "table"
+            if upstream(name) & failed:
+                failed.add(name)
+                results[name] = (name, kind, "skipped", None, None)
+            else:
+                todo.append(name)
+        counts = run_all([lambda n=n: _store_relation(store, wh, n) for n in todo], workers)
+        tests = [t for n in todo for t in quality.tests_of(n)]
+        report = quality.run_tests(wh, tests, workers) if tests else None
+        per_relation: dict[str, int] = {}
+        if report is not None:
+            reports.append(report)
+            for r in report.where("not passed").collect():
+                per_relation[r["table_name"]] = per_relation.get(r["table_name"], 0) + 1
+        for name, rows in zip(todo, counts):
+            n_failed = per_relation.get(name, 0)
+            if n_failed:
+                failed.add(name)
+            results[name] = (name, "view" if name in VIEWS else "table", "built", rows, n_failed)
 
     check_report = reports[0]
     for r in reports[1:]:
         check_report = check_report.unionByName(r)
     path = store.write(check_report, store.data_path("check_report"))
     store.replace("check_report", path, meta={"relation": "check_report"})
-    build = spark.createDataFrame(results, BUILD_SCHEMA)
+    build = spark.createDataFrame([results[n] for n in BUILD_ORDER], BUILD_SCHEMA)
     path = store.write(build, store.data_path("build_report"))
     store.replace("build_report", path, meta={"relation": "build_report"})
     return store.read("build_report"), store.read("check_report")

@@ -182,8 +182,14 @@ def check_cumulative_total(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_report(spark: SparkSession, folder: str) -> DataFrame:
-    """All 74 tests with one verdict each."""
-    return quality.check_report(warehouse(spark, folder))
+    """All 74 tests with one verdict each, none skipped.
+
+    Every relation is written once, then each test runs as its own small
+    job over the stored relations, all submitted together.
+    """
+    store = _store(spark, "checks")
+    wh = build.materialize_all(store, landing(spark, folder))
+    return quality.run_tests(wh, quality.all_tests())
 
 
 # --------------------------------------------------------------- reports

@@ -121,18 +121,26 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 # ------------------------------------------------------------ the tests
 
 
+def _by_table(tests) -> dict[str, list[str]]:
+    out: dict[str, list[str]] = {}
+    for t, c in tests:
+        out.setdefault(t, []).append(c)
+    return out
+
+
 def unique_violations(wh: Warehouse, tests=UNIQUE_TESTS) -> DataFrame:
-    return _union([Q.repeated_values(_relation(wh, t), t, c) for t, c in tests])
+    """Repeated values of every uniqueness test, found in one shared group-by."""
+    tagged = _union([Q.tagged_values(_relation(wh, t), t, cols) for t, cols in _by_table(tests).items()])
+    return Q.repeated_values_of(tagged)
 
 
 def not_null_counts(wh: Warehouse, tests=NOT_NULL_TESTS) -> DataFrame:
-    by_table: dict[str, list[str]] = {}
-    for t, c in tests:
-        by_table.setdefault(t, []).append(c)
-    return _union([Q.null_counts(_relation(wh, t), t, cols) for t, cols in by_table.items()])
+    """Null counts of every not-null test: one aggregate pass per table."""
+    return _union([Q.null_counts(_relation(wh, t), t, cols) for t, cols in _by_table(tests).items()])
 
 
 def relationship_orphans(wh: Warehouse, tests=RELATIONSHIP_TESTS) -> DataFrame:
+    """Orphan keys of every foreign-key test: one pre-aggregated anti join per test."""
     return _union([Q.orphan_keys(wh[child], child, col, wh[parent], col) for child, col, parent in tests])
 
 
@@ -252,3 +260,57 @@ def _per_test(wh: Warehouse, kind: str, tests: list[tuple[str, str]], found: Dat
 def check_report(wh: Warehouse) -> DataFrame:
     """All 74 tests with one verdict and failure count each; none is skipped."""
     return failures_of(wh, all_tests())
+
+
+# ------------------------------------------------------ concurrent runs
+
+
+def _failure_jobs(wh: Warehouse, tests: list[Test]) -> list:
+    """One small job per test (not-null tests: one per table), each returning report rows."""
+    jobs = []
+    rel_index = {(c, col): p for c, col, p in RELATIONSHIP_TESTS}
+
+    def unique(t: Test):
+        n = Q.repeated_values(_relation(wh, t.table), t.table, t.column).count()
+        return [("unique", t.table, t.column, n)]
+
+    def relationship(t: Test):
+        parent = rel_index[(t.table, t.column)]
+        found = Q.orphan_keys(wh[t.table], t.table, t.column, wh[parent], t.column)
+        n = found.agg(F.coalesce(F.sum("child_rows"), F.lit(0))).first()[0]
+        return [("relationships", t.table, t.column, n)]
+
+    def not_null(table: str, cols: list[str]):
+        counts = Q.null_counts(_relation(wh, table), table, cols).collect()
+        return [("not_null", r["table_name"], r["column_name"], r["null_rows"]) for r in counts]
+
+    def singular(t: Test):
+        return [(t.kind, t.table, None, SINGULAR_BUILDERS[t.kind](wh).count())]
+
+    for t in tests:
+        if t.kind == "unique":
+            jobs.append(lambda t=t: unique(t))
+        elif t.kind == "relationships":
+            jobs.append(lambda t=t: relationship(t))
+        elif t.kind in SINGULAR_BUILDERS:
+            jobs.append(lambda t=t: singular(t))
+    for table, cols in _by_table([(t.table, t.column) for t in tests if t.kind == "not_null"]).items():
+        jobs.append(lambda table=table, cols=cols: not_null(table, cols))
+    return jobs
+
+
+def run_tests(wh: Warehouse, tests: list[Test], workers: int = 8) -> DataFrame:
+    """Run ``tests`` as concurrent small Spark jobs; one report row per test.
+
+    Each test is its own job with its own plan, so a failure count never
+    drags the plans of other tests along; only the counts come back.
+    """
+    from blotter.plans.concurrency import run_all
+
+    rows = [r for batch in run_all(_failure_jobs(wh, tests), workers) for r in batch]
+    order = {(t.kind, t.table, t.column): i for i, t in enumerate(tests)}
+    rows.sort(key=lambda r: order.get((r[0], r[1], r[2]), len(order)))
+    report = wh.spark.createDataFrame(
+        [(k, t, c, int(n or 0), int(n or 0) == 0) for k, t, c, n in rows], REPORT_SCHEMA
+    )
+    return report
