@@ -10,6 +10,7 @@ back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.plans import build, quality, reports, revisions
 from blotter.plans.warehouse import Warehouse
@@ -442,3 +443,38 @@ def stream_monthly_crime_types(spark: SparkSession, folder: str) -> DataFrame:
 def stream_crime_types_cumulative(spark: SparkSession, folder: str) -> DataFrame:
     """Running and year-to-date totals kept current while the feed streams in."""
     return _stream_feed(spark, folder, "stream-cumulative", True, True).read(feed_stream.CUMULATIVE)
+
+
+def load_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict, reason and row count per export file of an append load."""
+    store, _ = _append_exports(spark, folder, "load-append")
+    return store.read("load_verdicts").drop("load_run")
+
+
+def replace_offenders(spark: SparkSession, folder: str) -> DataFrame:
+    """Why a replace load was refused: every value error and key violation, one row each.
+
+    Empty when the batch would load; files with a bad header are named with
+    their width instead, since a header check stops the load before parsing.
+    """
+    files = export_files(spark, folder)
+    heads = exports.header_check(files).where("not header_ok").select(
+        "file_id", F.lit(None).cast("bigint").alias("record_no"), F.lit("header").alias("kind"),
+        F.lit("header_width").alias("detail"), F.col("header_width").cast("string").alias("value"),
+    )
+    typed = exports.typed_fields(exports.csv_records(files))
+    errors = exports.value_errors(typed).select(
+        "file_id", "record_no", F.lit("value").alias("kind"), F.col("column_name").alias("detail"),
+        F.col("raw_value").alias("value"),
+    )
+    ids = typed.where("size(__errors) = 0 or id is null").select("file_id", "record_no", "id")
+    nulls = ids.where("id is null").select(
+        "file_id", "record_no", F.lit("key").alias("kind"), F.lit("null").alias("detail"),
+        F.lit(None).cast("string").alias("value"),
+    )
+    repeated_ids = ids.where("id is not null").groupBy("id").count().where("count > 1").select("id")
+    repeated = ids.join(repeated_ids, "id", "left_semi").select(
+        "file_id", "record_no", F.lit("key").alias("kind"), F.lit("repeated").alias("detail"),
+        F.col("id").cast("string").alias("value"),
+    )
+    return heads.unionByName(errors).unionByName(nulls).unionByName(repeated)

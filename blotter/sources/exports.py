@@ -120,3 +120,19 @@ def key_violations(records: DataFrame, existing_ids: DataFrame) -> DataFrame:
         FILE_KEY, "record_no", F.lit("existing").alias("reason"), "id"
     )
     return nulls.unionByName(repeated).unionByName(existing)
+
+
+def read_csv_files(spark, path: str) -> DataFrame:
+    """A folder of raw CSV export files as export-file rows, one per file.
+
+    Each file is read whole (quoted line breaks never split a record); the
+    file name, its modification time and a 64-bit hash of its path stand in
+    for ``file_name``, ``exported_at`` and ``file_id``.
+    """
+    files = spark.read.option("wholetext", True).option("pathGlobFilter", "*.csv").text(path)
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias(FILE_KEY),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"),
+        F.col("value").alias("body"),
+    )

@@ -114,3 +114,15 @@ def test_awkward_file_details(spark, files):
 def test_sample_exports_match_reference(spark, scale):
     files = spark.read.parquet(f"{data_dir(scale)}/export_files.parquet")
     _check_against_reference(files)
+
+
+def test_folder_of_csv_files_reads_like_the_table(spark, files, tmp_path):
+    for r in files.collect():
+        (tmp_path / r.file_name).write_text(r.body, encoding="utf-8", newline="")
+    (tmp_path / "notes.txt").write_text("not an export")
+    from_folder = E.read_csv_files(spark, str(tmp_path))
+    by_name = {r.file_name: r.file_id for r in from_folder.collect()}
+    assert set(by_name) == {"a.csv", "b.csv"}
+    got = E.csv_records(from_folder).drop("file_id")
+    want = E.csv_records(files).drop("file_id")
+    assert rows_of_spark(got) == rows_of_spark(want)
