@@ -129,7 +129,7 @@ def read_csv_files(spark, path: str) -> DataFrame:
     file name, its modification time and a 64-bit hash of its path stand in
     for ``file_name``, ``exported_at`` and ``file_id``.
     """
-    files = spark.read.option("wholetext", True).option("pathGlobFilter", "*.csv").text(path)
+    files = spark.read.format("text").option("wholetext", True).option("pathGlobFilter", "*.csv").load(path)
     return files.select(
         F.xxhash64(F.col("_metadata.file_path")).alias(FILE_KEY),
         F.col("_metadata.file_name").alias("file_name"),
