@@ -15,6 +15,7 @@ from blotter.operators import versions as V
 from blotter.plans import build
 from blotter.plans.warehouse import Warehouse, fct_crimes, fct_monthly_crime_types, stg_crimes
 from blotter.sources.landing import LANDING_NAMES, to_landing
+from blotter.sources.merge import merge_versions
 from blotter.sources.tables import TableStore
 
 KEY, VERSION, ARRIVAL = "id", "updated_on", "received_at"
@@ -93,10 +94,13 @@ def feed_changed_cells(landing: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def merge_into(store: TableStore, table: str, feed: DataFrame) -> DataFrame:
-    """Write the merged landing table as a new version of ``table`` and return it."""
-    merged = revisions_upsert(store.read(table), feed)
-    path = store.write(merged, store.data_path(table, "merged"))
-    store.replace(table, path, LANDING_NAMES, {"merge": "report_feed"})
+    """Merge the feed into the stored landing table and return the new rows.
+
+    Only the data files holding replaced reports are rewritten, and the
+    result is published in one commit.
+    """
+    latest = to_landing(feed_latest_versions(feed))
+    merge_versions(store, table, latest, KEY, VERSION, LANDING_NAMES, {"merge": "report_feed"})
     return store.read(table)
 
 

@@ -9,7 +9,8 @@ each micro-batch is applied by ``FeedApplier`` in ``foreachBatch``:
    against the current landing table and recorded under the batch id,
    *before* the merge, so a replay after a crash still knows them;
 3. the landing table is merged (newer versions replace, new ids insert,
-   older versions are ignored) and committed as a new version;
+   older versions are ignored): only the data files holding replaced
+   reports are rewritten, and the change is one commit;
 4. the monthly snapshot is recomputed for the touched cells only -- a
    revised report leaves its old cell and joins its new one, and distinct
    blocks stay exact -- and, when asked, the label sets of the touched codes
@@ -33,6 +34,7 @@ from blotter.operators import versions as V
 from blotter.plans import revisions as R
 from blotter.plans import warehouse as W
 from blotter.sources.landing import LANDING_NAMES, LANDING_SCHEMA, to_landing
+from blotter.sources.merge import merge_versions
 from blotter.sources.tables import TableStore
 
 FEED_SCHEMA = T.StructType([*LANDING_SCHEMA.fields, T.StructField("received_at", T.TimestampNTZType(), True)])
@@ -148,9 +150,8 @@ class FeedApplier:
             codes_path = store.write(codes, store.data_path("_touched", f"codes-{batch_id}"))
             note = {"stream": self.stream_name, "batch": batch_id, "cells": cells_path, "codes": codes_path}
             store.record(table, note)
-        merged = V.upsert(store.read(table), latest, R.KEY, R.VERSION, LANDING_NAMES)
-        path = store.write(merged, store.data_path(table, f"batch-{batch_id}"))
-        store.replace(table, path, LANDING_NAMES, {"stream": self.stream_name, "batch": batch_id})
+        merge_versions(store, table, latest, R.KEY, R.VERSION, LANDING_NAMES,
+                       {"stream": self.stream_name, "batch": batch_id})
         landing = store.read(table)
         if self.monthly:
             spark = store.spark
