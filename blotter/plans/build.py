@@ -16,7 +16,6 @@ from __future__ import annotations
 from functools import cache
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from blotter.plans import quality
 from blotter.plans.concurrency import run_all
@@ -141,18 +140,3 @@ def build_warehouse(store: TableStore, landing: DataFrame, workers: int = 8) ->
     path = store.write(build, store.data_path("build_report"))
     store.replace("build_report", path, meta={"relation": "build_report"})
     return store.read("build_report"), store.read("check_report")
-
-
-def built_relation(store: TableStore, name: str) -> DataFrame:
-    """A relation as stored by the last build."""
-    return store.read(name).select("*")
-
-
-def relation_counts(store: TableStore) -> DataFrame:
-    """Rows per stored relation of the last build."""
-    frames = [store.read(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("relation_name"), "rows")
-              for n in BUILD_ORDER if n not in VIEWS and store.exists(n)]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

@@ -216,52 +216,6 @@ def tests_of(relation: str) -> list[Test]:
     return [t for t in all_tests() if t.relation == relation]
 
 
-def failures_of(wh: Warehouse, tests: list[Test]) -> DataFrame:
-    """Failure count per test, one row each, in one union of distributed counts."""
-    frames: list[DataFrame] = []
-    uniq = [(t.table, t.column) for t in tests if t.kind == "unique"]
-    if uniq:
-        u = unique_violations(wh, uniq)
-        frames.append(_per_test(wh, "unique", uniq, u.groupBy("table_name", "column_name").agg(
-            F.count(F.lit(1)).alias("failures"))))
-    nn = [(t.table, t.column) for t in tests if t.kind == "not_null"]
-    if nn:
-        n = not_null_counts(wh, nn).select("table_name", "column_name", F.col("null_rows").alias("failures"))
-        frames.append(n.select(F.lit("not_null").alias("check_kind"), "table_name", "column_name", "failures"))
-    rel_index = {(c, col): p for c, col, p in RELATIONSHIP_TESTS}
-    rel = [(t.table, t.column, rel_index[(t.table, t.column)]) for t in tests if t.kind == "relationships"]
-    if rel:
-        r = relationship_orphans(wh, rel).groupBy("table_name", "column_name").agg(
-            F.sum("child_rows").alias("failures"))
-        frames.append(_per_test(wh, "relationships", [(c, col) for c, col, _ in rel], r))
-    for t in tests:
-        if t.kind in SINGULAR_BUILDERS:
-            counted = Q.count_rows(SINGULAR_BUILDERS[t.kind](wh))
-            frames.append(counted.select(
-                F.lit(t.kind).alias("check_kind"), F.lit(t.table).alias("table_name"),
-                F.lit(None).cast("string").alias("column_name"), "failures"))
-    report = _union(frames)
-    return report.select(
-        "check_kind", "table_name", "column_name", F.col("failures").cast("bigint"),
-        (F.col("failures") == 0).alias("passed"),
-    )
-
-
-def _per_test(wh: Warehouse, kind: str, tests: list[tuple[str, str]], found: DataFrame) -> DataFrame:
-    """All declared tests of ``kind``, with 0 failures where nothing was found."""
-    declared = wh.spark.createDataFrame(tests, "table_name string, column_name string")
-    joined = declared.join(found, ["table_name", "column_name"], "left")
-    return joined.select(
-        F.lit(kind).alias("check_kind"), "table_name", "column_name",
-        F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"),
-    )
-
-
-def check_report(wh: Warehouse) -> DataFrame:
-    """All 74 tests with one verdict and failure count each; none is skipped."""
-    return failures_of(wh, all_tests())
-
-
 # ------------------------------------------------------ concurrent runs
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import versions as V
 from blotter.plans import build
-from blotter.plans.warehouse import Warehouse, fct_crimes, fct_monthly_crime_types, stg_crimes
+from blotter.plans.warehouse import fct_crimes, fct_monthly_crime_types, stg_crimes
 from blotter.sources.landing import LANDING_NAMES, to_landing
 from blotter.sources.merge import merge_versions
 from blotter.sources.tables import TableStore
@@ -21,7 +21,6 @@ from blotter.sources.tables import TableStore
 KEY, VERSION, ARRIVAL = "id", "updated_on", "received_at"
 FEED_COLUMNS = [*LANDING_NAMES, ARRIVAL]
 SNAPSHOT_MEASURES = ["crime_count", "arrest_count", "domestic_count", "distinct_blocks"]
-CELL = ["month_key", "crime_type_key"]
 
 
 def feed_distinct_versions(feed: DataFrame) -> DataFrame:
@@ -109,8 +108,3 @@ def warehouse_after_revisions(store: TableStore, table: str, feed: DataFrame) ->
     merged = merge_into(store, table, feed)
     result, _ = build.build_warehouse(store, merged)
     return result
-
-
-def snapshot_after_revisions(landing: DataFrame, feed: DataFrame) -> Warehouse:
-    """The warehouse over the merged landing rows."""
-    return Warehouse(revisions_upsert(landing, feed))

@@ -19,6 +19,19 @@ from blotter.sources.landing import EXPORT_WIDTH, LANDING_COLUMNS, LANDING_NAMES
 FILE_KEY = "file_id"
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Files spread over the cluster by id when they arrive in fewer partitions than cores.
+
+    Parsing is CPU-bound and one file cannot be split, so a handful of large
+    files stored in one row group would otherwise parse one after another in
+    a single task. Input already spread widely is left as it is.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores, FILE_KEY)
+
+
 def header_check(files: DataFrame, width: int = EXPORT_WIDTH) -> DataFrame:
     """Per file: the width of its header record and whether it equals ``width``.
 
@@ -42,7 +55,7 @@ def csv_records(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     optimizer from inlining the record and field split into each of the 21
     column expressions, so every file is split once and every record once.
     """
-    with_records = files.select(FILE_KEY, *keep, X.csv_records(F.col("body")).alias("__records"))
+    with_records = spread(files).select(FILE_KEY, *keep, X.csv_records(F.col("body")).alias("__records"))
     after_header = F.slice(F.col("__records"), 2, F.greatest(F.size("__records") - 1, F.lit(0)))
     exploded = with_records.select(FILE_KEY, *keep, F.posexplode(after_header).alias("pos", "record"))
     fields = exploded.select(

@@ -10,7 +10,6 @@ import datetime as dt
 import decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from blotter.sources import exports as E
 from compare import rows_of_spark, _norm

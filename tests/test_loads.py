@@ -134,3 +134,15 @@ def test_append_matches_brute_force(spark, scale):
     got = {tuple(_norm(v) for v in r) for r in table.where(F.col("id").isin(list(new_ids))).select(*LANDING_NAMES).collect()}
     assert got == {tuple(_norm(v) for v in t) for t in added}
     assert out.summary.first()["rows_loaded"] == len(added)
+
+
+def test_catalog_landing_table_is_declared_once(spark, tmp_path):
+    from blotter.sources.landing import LANDING_SCHEMA, create_landing_table
+
+    location = str(tmp_path / "crime_reports")
+    assert create_landing_table(spark, "blotter_landing_test.crime_reports", location) is True
+    spark.createDataFrame([(1,) + (None,) * 20], LANDING_SCHEMA).write.insertInto("blotter_landing_test.crime_reports")
+    assert create_landing_table(spark, "blotter_landing_test.crime_reports", location) is False
+    table = spark.table("blotter_landing_test.crime_reports")
+    assert [(f.name, f.dataType) for f in table.schema] == [(f.name, f.dataType) for f in LANDING_SCHEMA]
+    assert table.count() == 1
