@@ -478,3 +478,13 @@ def replace_offenders(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").cast("string").alias("value"),
     )
     return heads.unionByName(errors).unionByName(nulls).unionByName(repeated)
+
+
+def year_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Events whose recorded year disagrees with their date, per pair of years."""
+    return reports.year_mismatches(warehouse(spark, folder))
+
+
+def staging_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many landing values each staging rule changes, per text column."""
+    return reports.staging_changes(warehouse(spark, folder))

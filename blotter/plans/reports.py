@@ -209,3 +209,44 @@ def busiest_block_breakdown(wh: Warehouse, k: int = 5) -> DataFrame:
         "type_rank", "block_key", "block", "block_crime_count", "location_type_key", "location_type",
         "crime_count", "share_of_block",
     )
+
+
+def year_mismatches(wh: Warehouse) -> DataFrame:
+    """Staged events whose recorded year disagrees with the year of their date, per pair of years.
+
+    Staging passes ``year`` through unchecked, so this shows how far the two
+    can be trusted to agree.
+    """
+    staged = wh.stg_crimes.where(F.col("year").isNotNull() & (F.col("year") != F.year("crime_date")))
+    return staged.groupBy(F.year("crime_date").alias("event_year"), F.col("year").cast("int").alias("recorded_year")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("events"),
+        F.min("crime_id").alias("first_id"),
+        F.max("crime_id").alias("last_id"),
+    )
+
+
+def staging_changes(wh: Warehouse) -> DataFrame:
+    """Per text column, how many dated landing values the staging rules change.
+
+    ``trimmed`` counts values that lose leading or trailing spaces,
+    ``blanked`` values that become null, and ``recased`` label values whose
+    case changes. One aggregate pass over the landing rows.
+    """
+    from blotter.plans.warehouse import CODE_COLUMNS, LABEL_COLUMNS
+
+    rows = wh.landing.where(F.col("crime_date").isNotNull())
+    aggs, names = [], []
+    for c in CODE_COLUMNS + LABEL_COLUMNS:
+        raw = F.col(c)
+        trimmed = F.trim(raw)
+        aggs += [
+            F.count_if(raw.isNotNull() & (trimmed != raw) & (trimmed != "")).alias(f"t_{c}"),
+            F.count_if(raw.isNotNull() & (trimmed == "")).alias(f"b_{c}"),
+            F.count_if(F.lit(c in LABEL_COLUMNS) & (trimmed != "") & (F.upper(trimmed) != trimmed)).alias(f"u_{c}"),
+        ]
+        names.append(c)
+    one = rows.agg(*aggs)
+    stacked = ", ".join(f"'{c}', t_{c}, b_{c}, u_{c}" for c in names)
+    return one.select(F.expr(f"stack({len(names)}, {stacked})").alias("column_name", "trimmed", "blanked", "recased")).select(
+        "column_name", *[F.col(c).cast("bigint").alias(c) for c in ("trimmed", "blanked", "recased")]
+    )
