@@ -16,6 +16,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def keys_present(keys: DataFrame, key: str, table: DataFrame, table_key: str | None = None) -> DataFrame:
+    """The distinct non-null values of ``keys[key]`` that occur in ``table``.
+
+    Written as an inner join of the table's key column with the (small) set
+    of wanted keys, which Spark may broadcast, so the large table is scanned
+    in place and never shuffled. A semi join with the small side on the left
+    could only broadcast the large side.
+    """
+    wanted = keys.select(F.col(key).alias("__want")).where(F.col("__want").isNotNull()).distinct()
+    have = table.select(F.col(table_key or key).alias("__have"))
+    hits = have.join(wanted, have["__have"] == wanted["__want"], "inner")
+    return hits.select(F.col("__want").alias(key)).distinct()
+
+
 def distinct_versions(
     feed: DataFrame, key: str, version: str, arrival: str, columns: Sequence[str],
     first_name: str = "first_received_at", count_name: str = "deliveries",
@@ -63,11 +77,19 @@ def upsert(base: DataFrame, latest: DataFrame, key: str, version: str, columns:
 
 
 def changed_keys(base: DataFrame, latest: DataFrame, key: str, version: str) -> DataFrame:
-    """Keys that ``upsert`` would insert or replace."""
+    """Keys that ``upsert`` would insert or replace.
+
+    The incoming keys meet the base in an inner join (the incoming side is
+    the one Spark can broadcast); keys with no base row are found among the
+    incoming keys alone.
+    """
     current = base.select(F.col(key).alias("__k"), F.col(version).alias("__bv"))
-    joined = latest.select(key, version).join(current, F.col(key) == F.col("__k"), "left")
-    wins = F.col("__k").isNull() | F.col("__bv").isNull() | (F.col("__bv") < F.col(version))
-    return joined.where(wins).select(key)
+    incoming = latest.select(key, version)
+    matched = incoming.join(current, incoming[key] == current["__k"], "inner")
+    newer = F.col("__bv").isNull() | (F.col("__bv") < F.col(version))
+    replaced = matched.where(newer).select(key)
+    inserted = incoming.join(matched.select(F.col(key).alias("__mk")), F.col(key) == F.col("__mk"), "left_anti")
+    return replaced.unionByName(inserted.select(key))
 
 
 def stale_arrivals(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.functions import csv_text as X
+from blotter.operators.versions import keys_present
 from blotter.sources.landing import EXPORT_WIDTH, LANDING_COLUMNS, LANDING_NAMES
 
 FILE_KEY = "file_id"
@@ -116,9 +117,9 @@ def key_violations(records: DataFrame, existing_ids: DataFrame) -> DataFrame:
     """Primary-key guard: null ids, ids repeated within a file, ids already present.
 
     Only records whose id is null or converts to bigint are judged. A record
-    may carry two reasons. Repeats are counted with a window on (file, id), so
-    each file's ids shuffle once; presence is a join on the id with the
-    landing table's ids, planned by Spark (broadcast when the batch is small).
+    may carry two reasons. Repeats are counted per (file, id); presence is an
+    inner join of the landing table's ids with the batch's ids, so only the
+    small batch side is ever broadcast or shuffled against the big table.
     """
     id_value, id_ok = X.parse_integer(F.col("id"), "bigint")
     ids = records.select(FILE_KEY, "record_no", id_value.alias("id"), id_ok.alias("__ok")).where("__ok").drop("__ok")
@@ -128,8 +129,8 @@ def key_violations(records: DataFrame, existing_ids: DataFrame) -> DataFrame:
     repeated = ids.join(repeated_keys, [FILE_KEY, "id"], "left_semi").select(
         FILE_KEY, "record_no", F.lit("repeated").alias("reason"), "id"
     )
-    present = existing_ids.select(F.col("id").alias("__existing")).where(F.col("__existing").isNotNull()).distinct()
-    existing = ids.join(present, ids["id"] == present["__existing"], "left_semi").select(
+    present = keys_present(ids, "id", existing_ids)
+    existing = ids.join(present, "id", "left_semi").select(
         FILE_KEY, "record_no", F.lit("existing").alias("reason"), "id"
     )
     return nulls.unionByName(repeated).unionByName(existing)

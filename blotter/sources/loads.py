@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.versions import keys_present
 from blotter.sources import exports as E
 from blotter.sources.landing import LANDING_NAMES, LANDING_SCHEMA
 from blotter.sources.tables import TableStore
@@ -98,7 +99,7 @@ def _offenders(staged: DataFrame, existing: DataFrame | None) -> DataFrame:
         F.col("id").cast("string").alias("value"))
     out = errors.unionByName(nulls).unionByName(repeated)
     if existing is not None:
-        present = existing.select("id").distinct()
+        present = keys_present(ids, "id", existing)
         known = ids.join(present, "id", "left_semi").select(
             "file_id", "record_no", F.lit("key").alias("kind"), F.lit("existing").alias("detail"),
             F.col("id").cast("string").alias("value"))
@@ -169,10 +170,8 @@ def _file_facts(staged: DataFrame, heads: DataFrame, files: DataFrame, existing:
     repeats = (
         ids.groupBy("file_id", "id").count().where("count > 1").groupBy("file_id").agg(F.count(F.lit(1)).alias("repeated_ids"))
     )
-    present = existing.select(F.col("id").alias("__id")).where("__id is not null").distinct()
-    known = (
-        ids.join(present, ids["id"] == present["__id"], "left_semi").groupBy("file_id").agg(F.count(F.lit(1)).alias("known_ids"))
-    )
+    present = keys_present(ids, "id", existing)
+    known = ids.join(present, "id", "left_semi").groupBy("file_id").agg(F.count(F.lit(1)).alias("known_ids"))
     return (
         heads.join(files.select("file_id", "exported_at"), "file_id")
         .join(per_file, "file_id", "left")

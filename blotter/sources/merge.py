@@ -40,9 +40,14 @@ def merge_versions(
         F.col(key).alias("__k"), F.col(version).alias("__bv"), _FILE
     )
     incoming = latest.select(F.col(key).alias("__nk"), F.col(version).alias("__nv"))
-    joined = incoming.join(stored, incoming["__nk"] == stored["__k"], "left")
-    newer = F.col("__k").isNull() | F.col("__bv").isNull() | (F.col("__bv") < F.col("__nv"))
-    wins = joined.where(newer).select(F.col("__nk").alias(key), _FILE)
+    # Inner join first: the incoming side is small and may be broadcast, so
+    # the stored keys are scanned in place. New keys are found afterwards
+    # among the incoming keys alone.
+    matched = incoming.join(stored, incoming["__nk"] == stored["__k"], "inner")
+    newer = F.col("__bv").isNull() | (F.col("__bv") < F.col("__nv"))
+    replacing = matched.where(newer).select(F.col("__nk").alias(key), _FILE)
+    inserted = incoming.join(matched.select(F.col("__nk").alias("__mk")), F.col("__nk") == F.col("__mk"), "left_anti")
+    wins = replacing.unionByName(inserted.select(F.col("__nk").alias(key), F.lit(None).cast("string").alias(_FILE)))
     touched = [r[0] for r in wins.where(F.col(_FILE).isNotNull()).select(_FILE).distinct().collect()]
     new_rows = latest.join(wins.select(key), key, "left_semi").select(*columns)
     if not touched and new_rows.isEmpty():
