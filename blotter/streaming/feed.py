@@ -126,14 +126,17 @@ class FeedApplier:
     """``foreachBatch`` function that applies feed batches to the landing table."""
 
     def __init__(self, store: TableStore, table: str, stream_name: str,
-                 monthly: bool = False, cumulative: bool = False):
+                 monthly: bool = False, cumulative: bool = False, compact_every: int = 50):
         self.store, self.table, self.stream_name = store, table, stream_name
         self.monthly = monthly or cumulative
         self.cumulative = cumulative
+        self.compact_every = compact_every
 
     def _notes(self) -> dict[int, dict]:
+        # A batch's notes always follow the last compaction: compaction only
+        # happens right after a batch is marked done.
         out: dict[int, dict] = {}
-        for c in self.store.commits(self.table):
+        for c in self.store.commits(self.table, since_snapshot=True):
             if c.op == "note" and c.meta.get("stream") == self.stream_name:
                 out.setdefault(c.meta["batch"], {}).update(c.meta)
         return out
@@ -160,6 +163,8 @@ class FeedApplier:
                 refresh_label_sets(store, landing, spark.read.parquet(note["codes"]))
                 rebuild_cumulative(store)
         store.record(table, {"stream": self.stream_name, "batch": batch_id, "done": True})
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            store.compact(table, {"stream": self.stream_name, "batch": batch_id})
 
 
 def run_feed(

@@ -91,7 +91,7 @@ def test_replayed_batch_changes_nothing(spark, expected):
     pieces = split_feed(spark, folder, 3)
     store = new_store(spark, folder)
     FS.initialize_snapshots(store, "landing", True)
-    apply = FS.FeedApplier(store, "landing", "feed", monthly=True, cumulative=True)
+    apply = FS.FeedApplier(store, "landing", "feed", monthly=True, cumulative=True, compact_every=2)
     apply(pieces[0], 0)
     apply(pieces[1], 1)
     # A crash after the merge but before the batch was marked done: the
