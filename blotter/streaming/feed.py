@@ -149,9 +149,10 @@ class FeedApplier:
         latest = to_landing(R.feed_latest_versions(batch))
         if self.monthly and "cells" not in note:
             cells, codes = touched(store.read(table), latest)
-            cells_path = store.write(cells, store.data_path("_touched", f"cells-{batch_id}"))
-            codes_path = store.write(codes, store.data_path("_touched", f"codes-{batch_id}"))
-            note = {"stream": self.stream_name, "batch": batch_id, "cells": cells_path, "codes": codes_path}
+            note = {"stream": self.stream_name, "batch": batch_id,
+                    "cells": store.write(cells, store.data_path("_touched", f"cells-{batch_id}"))}
+            if self.cumulative:
+                note["codes"] = store.write(codes, store.data_path("_touched", f"codes-{batch_id}"))
             store.record(table, note)
         merge_versions(store, table, latest, R.KEY, R.VERSION, LANDING_NAMES,
                        {"stream": self.stream_name, "batch": batch_id})
