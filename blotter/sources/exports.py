@@ -20,17 +20,16 @@ from blotter.sources.landing import EXPORT_WIDTH, LANDING_COLUMNS, LANDING_NAMES
 FILE_KEY = "file_id"
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Files spread over the cluster by id when they arrive in fewer partitions than cores.
+def spread_records(records: DataFrame) -> DataFrame:
+    """Records hashed over the cluster by (file, record number).
 
-    Parsing is CPU-bound and one file cannot be split, so a handful of large
-    files stored in one row group would otherwise parse one after another in
-    a single task. Input already spread widely is left as it is.
+    Typing is the CPU-heavy step and one file cannot be split while it is
+    read, so records are redistributed before they are typed: one export
+    file holding a third of all records is then typed by every core, not by
+    the task that read it. The partition count is the session's parallelism.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores, FILE_KEY)
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    return records.repartition(cores, FILE_KEY, "record_no")
 
 
 def header_check(files: DataFrame, width: int = EXPORT_WIDTH) -> DataFrame:
@@ -56,12 +55,11 @@ def csv_records(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     optimizer from inlining the record and field split into each of the 21
     column expressions, so every file is split once and every record once.
     """
-    with_records = spread(files).select(FILE_KEY, *keep, X.csv_records(F.col("body")).alias("__records"))
+    with_records = files.select(FILE_KEY, *keep, X.csv_records(F.col("body")).alias("__records"))
     after_header = F.slice(F.col("__records"), 2, F.greatest(F.size("__records") - 1, F.lit(0)))
     exploded = with_records.select(FILE_KEY, *keep, F.posexplode(after_header).alias("pos", "record"))
-    fields = exploded.select(
-        FILE_KEY, *keep, (F.col("pos") + 1).cast("bigint").alias("record_no"), X.csv_fields(F.col("record")).alias("f")
-    )
+    numbered = exploded.select(FILE_KEY, *keep, (F.col("pos") + 1).cast("bigint").alias("record_no"), "record")
+    fields = spread_records(numbered).select(FILE_KEY, *keep, "record_no", X.csv_fields(F.col("record")).alias("f"))
     positional = [
         F.nullif(F.try_element_at(F.col("f"), F.lit(i + 1)), F.lit("")).alias(name) for i, name in enumerate(LANDING_NAMES)
     ]
