@@ -488,3 +488,11 @@ def year_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 def staging_changes(spark: SparkSession, folder: str) -> DataFrame:
     """How many landing values each staging rule changes, per text column."""
     return reports.staging_changes(warehouse(spark, folder))
+
+
+def stream_exports_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-file verdicts of the export stream, with the micro-batch that judged each file."""
+    store = _declared_landing(spark, folder, "stream-exports")
+    source = export_stream.export_row_stream(spark, f"{folder.rstrip('/')}/export_files*.parquet")
+    _run_to_end(export_stream.run_exports(spark, source, store, LANDING_TABLE, "exports"))
+    return store.read("load_verdicts")

@@ -57,3 +57,11 @@ def test_replace_offenders_match_brute_force(spark, scale):
     want |= {(fid, no, "key", "repeated", str(i)) for fid, no, i in ids if counts[i] > 1}
     got = {tuple(r) for r in jobs.replace_offenders(spark, folder).collect()}
     assert got == want
+
+
+def test_stream_verdicts_match_batch_verdicts(spark):
+    folder = data_dir("sf0.01")
+    streamed = {(r.file_id, r.status, r.reason, r.rows) for r in jobs.stream_exports_verdicts(spark, folder).collect()}
+    batch = {(r.file_id, r.status, r.reason, r.rows) for r in jobs.load_verdicts(spark, folder).collect()}
+    assert streamed == batch
+    assert {r.load_run for r in jobs.stream_exports_verdicts(spark, folder).collect()} == {"stream-0"}
