@@ -55,19 +55,30 @@ def drill_across_by_type(wh: Warehouse) -> DataFrame:
 
 
 def drill_down_events(wh: Warehouse) -> DataFrame:
-    """The events behind the largest monthly type cell."""
+    """The events behind the largest monthly type cell.
+
+    The cell is one row, so it is read first and becomes literal filters:
+    a ``date_key`` range and a type key that the Parquet scan of the stored
+    fact can use to skip row groups, instead of a join over every event.
+    """
     cell = A.top_row(
         wh.fct_monthly_crime_types.where(F.col("crime_type_key").isNotNull()).select(
             "month_key", "crime_type_key", "crime_count"
         ),
         [F.desc("crime_count"), F.asc("month_key"), F.asc("crime_type_key")],
-    ).select("month_key", "crime_type_key")
-    events = wh.fct_crimes.withColumn("month_key", C.rollup_key("date_key"))
-    # The cell is exactly one row, so it is broadcast.
-    joined = events.join(F.broadcast(cell), ["month_key", "crime_type_key"], "inner")
-    return joined.select(
-        "month_key", "crime_type_key", "crime_id", "case_number", "crime_date", "block_key",
-        "location_type_key", "arrest", "domestic",
+    ).first()
+    events = wh.fct_crimes
+    if cell is None:
+        events = events.where(F.lit(False))
+        month, key = None, None
+    else:
+        month, key = cell["month_key"], cell["crime_type_key"]
+        events = events.where(
+            F.col("date_key").between(month * 100, month * 100 + 99) & (F.col("crime_type_key") == key)
+        )
+    return events.select(
+        F.lit(month).cast("int").alias("month_key"), F.lit(key).cast("string").alias("crime_type_key"),
+        "crime_id", "case_number", "crime_date", "block_key", "location_type_key", "arrest", "domestic",
     )
 
 
