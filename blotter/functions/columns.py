@@ -99,3 +99,34 @@ def day_name(d: str | Column) -> Column:
 def as_text(c: str | Column) -> Column:
     """A key value as text, integers in plain decimal."""
     return _col(c).cast("string")
+
+
+def _next_month(month_key: int) -> int:
+    year, month = divmod(month_key, 100)
+    return (year + 1) * 100 + 1 if month == 12 else month_key + 1
+
+
+def month_ranges(months: list[int]) -> list[tuple[int, int]]:
+    """Sorted ``YYYYMM`` keys merged into runs of consecutive months, as (first, last)."""
+    runs: list[tuple[int, int]] = []
+    for m in sorted(set(months)):
+        if runs and _next_month(runs[-1][1]) == m:
+            runs[-1] = (runs[-1][0], m)
+        else:
+            runs.append((m, m))
+    return runs
+
+
+def within_months(months: list[int], ts: str = "crime_date") -> Column:
+    """A filter on ``ts`` that keeps only the given months, written as timestamp ranges.
+
+    Plain range comparisons on a stored column reach the Parquet scan, which
+    skips row groups whose dates fall outside every range.
+    """
+    def start(m: int):
+        return F.lit(f"{m // 100:04d}-{m % 100:02d}-01 00:00:00").cast("timestamp_ntz")
+
+    cond = F.lit(False)
+    for first, last in month_ranges(months):
+        cond = cond | ((F.col(ts) >= start(first)) & (F.col(ts) < start(_next_month(last))))
+    return cond

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.columns import within_months
 from blotter.operators import versions as V
 from blotter.plans import build
 from blotter.plans.warehouse import fct_crimes, fct_monthly_crime_types, stg_crimes
@@ -65,7 +66,8 @@ def feed_changed_cells(landing: DataFrame, feed: DataFrame) -> DataFrame:
     Only cells touched by a changed report can change: the old cells of
     replaced rows and the cells of their new versions. Those cells are found
     first (a small set), and the snapshot is recomputed for them alone on
-    both sides, so the work shuffles only the rows of touched cells.
+    both sides, reading only the touched months and shuffling only the rows
+    of touched cells.
     """
     landing = to_landing(landing)
     latest = to_landing(feed_latest_versions(feed))
@@ -74,8 +76,11 @@ def feed_changed_cells(landing: DataFrame, feed: DataFrame) -> DataFrame:
     new_rows = latest.join(changed, KEY, "left_semi")
     cells = _cells_of(old_rows).unionByName(_cells_of(new_rows)).distinct()
     merged = V.upsert(landing, latest, KEY, VERSION, LANDING_NAMES)
-    before = snapshot_at(landing, cells)
-    after = snapshot_at(merged, cells)
+    # The touched months (one per month of history at most) become date
+    # ranges, so both recomputations scan only those months of the table.
+    months = within_months([r[0] for r in cells.select("month_key").distinct().collect()])
+    before = snapshot_at(landing.where(months), cells)
+    after = snapshot_at(merged.where(months), cells)
     b = before.select(*[F.col(c).alias(f"b_{c}") for c in before.columns])
     a = after.select(*[F.col(c).alias(f"a_{c}") for c in after.columns])
     cond = (b["b_month_key"] == a["a_month_key"]) & b["b_crime_type_key"].eqNullSafe(a["a_crime_type_key"])

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.functions import columns as C
 from blotter.plans import revisions
 from blotter.plans.warehouse import Warehouse
 from blotter.sources import loads
@@ -128,13 +129,13 @@ def test_csv_file_stream_matches_batch_append(spark):
 
 
 def test_month_ranges_merge_consecutive_months():
-    assert FS.month_ranges([202001, 202003, 202002, 202012, 202101, 200305]) == [
+    assert C.month_ranges([202001, 202003, 202002, 202012, 202101, 200305]) == [
         (200305, 200305), (202001, 202003), (202012, 202101)]
 
 
 def test_month_filter_reaches_the_scan(spark):
     folder = data_dir("sf0.001")
-    df = spark.read.parquet(f"{folder}/crime_reports.parquet").where(FS.within_months([202001, 202002]))
+    df = spark.read.parquet(f"{folder}/crime_reports.parquet").where(C.within_months([202001, 202002]))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "crime_date" in plan.split("PushedFilters")[1][:300]
     months = {(r.crime_date.year, r.crime_date.month) for r in df.select("crime_date").collect()}
