@@ -45,6 +45,10 @@ BUILD_ORDER = [
     "fct_block_location_profile",
 ]
 VIEWS = {"stg_crimes"}
+# Stored order within each output file. Sorting the atomic fact by date key
+# inside each task (a local sort, no shuffle) gives every Parquet row group a
+# narrow date range, so month filters (drill-downs, refreshes) skip the rest.
+SORTED_WITHIN_FILES = {"fct_crimes": ["date_key"]}
 
 
 @cache
@@ -76,6 +80,8 @@ def _store_relation(store: TableStore, wh: Warehouse, name: str) -> int:
     if name in VIEWS:
         df.createOrReplaceTempView(name)
         return df.count()
+    if name in SORTED_WITHIN_FILES:
+        df = df.sortWithinPartitions(*SORTED_WITHIN_FILES[name])
     path = store.write(df, store.data_path(name))
     store.replace(name, path, df.columns, {"relation": name})
     stored = store.read(name)
