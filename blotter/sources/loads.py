@@ -184,10 +184,12 @@ def _file_facts(staged: DataFrame, heads: DataFrame, files: DataFrame, existing:
     )
 
 
-def load_append(store: TableStore, table: str, files: DataFrame) -> LoadOutcome:
+def load_append(store: TableStore, table: str, files: DataFrame, compact_after: int = 100) -> LoadOutcome:
     """Append each export file, in export order, as one all-or-nothing run.
 
     A rerun on the same files appends nothing more: their ids are then known.
+    Once more than ``compact_after`` commits follow the last full snapshot,
+    the current files are committed as a new snapshot so reads stay short.
     """
     spark = store.spark
     started = time.time()
@@ -247,6 +249,8 @@ def load_append(store: TableStore, table: str, files: DataFrame) -> LoadOutcome:
         for v in with_rows:
             store.append(table, f"{path}/file_id={v[0]}", LANDING_NAMES,
                          {"load": "append", "file_id": v[0], "file_name": v[1], "rows": v[6]})
+    if compact_after and len(store.commits(table, since_snapshot=True)) > compact_after:
+        store.compact(table, {"load": "append"})
     rows_now = store.read(table, LANDING_SCHEMA).count()
     summary = _summary(spark, len(facts), len(accepted), rows_loaded, rows_now, started)
     return LoadOutcome(spark.createDataFrame(verdicts, VERDICT_SCHEMA), summary)

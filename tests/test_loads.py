@@ -146,3 +146,10 @@ def test_catalog_landing_table_is_declared_once(spark, tmp_path):
     table = spark.table("blotter_landing_test.crime_reports")
     assert [(f.name, f.dataType) for f in table.schema] == [(f.name, f.dataType) for f in LANDING_SCHEMA]
     assert table.count() == 1
+
+
+def test_append_log_is_compacted(spark, store):
+    before = ids_of(store)
+    loads.load_append(store, "landing", files_frame(spark, [(30, 0, body(40)), (31, 1, body(41))]), compact_after=1)
+    assert len(store.commits("landing", since_snapshot=True)) == 1
+    assert ids_of(store) == sorted(before + [40, 41])
