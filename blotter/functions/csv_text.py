@@ -24,6 +24,13 @@ from pyspark.sql import types as T
 # the ASCII record separator and unit separator, which CSV text never holds.
 RECORD_MARK = "\u001e"
 FIELD_MARK = "\u001f"
+# A quote inside an unquoted field (``ab"c``) is an ordinary character. It is
+# held as the ASCII group separator while records and fields are split, so
+# it cannot flip the quote parity, and restored in the field text.
+STRAY_QUOTE_MARK = "\u001d"
+# A quote with an ordinary character on each side: never a field boundary
+# and never half of a doubled quote.
+_STRAY_QUOTE = r'(?<=[^,\n"])"(?=[^,\r\n"])'
 BYTE_ORDER_MARK = "\ufeff"
 
 # Spellings accepted for booleans, compared after trimming and lower-casing.
@@ -54,6 +61,7 @@ def csv_records(body: Column) -> Column:
     after a final line break is not a record. A blank line is an empty record.
     """
     text = F.regexp_replace(F.regexp_replace(body, f"^{BYTE_ORDER_MARK}", ""), "\n$", "")
+    text = F.regexp_replace(text, _STRAY_QUOTE, STRAY_QUOTE_MARK)
     pieces = F.split(_outside_quotes(text, "\n", RECORD_MARK), RECORD_MARK, -1)
     return F.transform(pieces, lambda r: F.regexp_replace(r, "\r$", ""))
 
@@ -74,7 +82,7 @@ def csv_fields(record: Column) -> Column:
     """The fields of one CSV record as an array of strings; a blank record has none."""
     raw = F.split(_outside_quotes(record, ",", FIELD_MARK), FIELD_MARK, -1)
     return F.when(record == "", F.array().cast(T.ArrayType(T.StringType()))).otherwise(
-        F.transform(raw, _unquote)
+        F.transform(raw, lambda f: F.replace(_unquote(f), F.lit(STRAY_QUOTE_MARK), F.lit('"')))
     )
 
 

@@ -125,3 +125,25 @@ def test_folder_of_csv_files_reads_like_the_table(spark, files, tmp_path):
     got = E.csv_records(from_folder).drop("file_id")
     want = E.csv_records(files).drop("file_id")
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+# Made-up CSV shapes for the test: CRLF inside quotes, a quote inside an
+# unquoted field, trailing commas, no final line break, header only.
+SHAPES = {
+    "crlf_in_quotes": HEADER + '\r\n1,"x\r\ny",z\r\n2,w\r\n',
+    "stray_quote": HEADER + '\n1,ab"c,d\n2,"e""f",g\n',
+    "trailing_commas": HEADER + "\n1,,,\n2,a,\n",
+    "no_final_newline": HEADER + '\n1,"q,r"',
+    "only_header": HEADER + "\n",
+    "quoted_empty": HEADER + '\n1,"",x\n',
+}
+
+
+@pytest.mark.parametrize("shape", sorted(SHAPES))
+def test_csv_shapes_match_reference(spark, shape):
+    body = SHAPES[shape]
+    df = spark.createDataFrame([(1, f"{shape}.csv", dt.datetime(2026, 1, 1), body)],
+                               "file_id bigint, file_name string, exported_at timestamp_ntz, body string")
+    want = sorted((tuple(_norm(v) for v in r) for r in records(1, body)), key=repr)
+    assert sorted(rows_of_spark(E.csv_records(df)).elements(), key=repr) == want
+    assert E.header_check(df).first().header_width == header_width(body)
