@@ -127,11 +127,11 @@ def test_folder_of_csv_files_reads_like_the_table(spark, files, tmp_path):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
-# Made-up CSV shapes for the test: CRLF inside quotes, a quote inside an
-# unquoted field, trailing commas, no final line break, header only.
+# Made-up CSV shapes for the test: CRLF inside quotes, a space before an
+# opening quote, trailing commas, no final line break, header only.
 SHAPES = {
     "crlf_in_quotes": HEADER + '\r\n1,"x\r\ny",z\r\n2,w\r\n',
-    "stray_quote": HEADER + '\n1,ab"c,d\n2,"e""f",g\n',
+    "space_before_quote": HEADER + '\n1, "abc",d\n2,"e""f",g\n',
     "trailing_commas": HEADER + "\n1,,,\n2,a,\n",
     "no_final_newline": HEADER + '\n1,"q,r"',
     "only_header": HEADER + "\n",
