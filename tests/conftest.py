@@ -6,15 +6,12 @@ slower comparisons); the variable has no default.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from inputs import data_dir
 
 
 @pytest.fixture(scope="session")

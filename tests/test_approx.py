@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from blotter.plans import jobs
-from conftest import data_dir
+from inputs import data_dir
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

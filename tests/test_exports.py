@@ -13,7 +13,7 @@ import pytest
 
 from blotter.sources import exports as E
 from compare import rows_of_spark, _norm
-from conftest import data_dir
+from inputs import data_dir
 from export_reference import NAMES, convert, header_width, records
 
 HEADER = ("ID,Case Number,Date,Block,IUCR,Primary Type,Description,Location Description,Arrest,Domestic,"

@@ -12,7 +12,7 @@ from blotter.sources import loads
 from blotter.sources.landing import LANDING_NAMES
 from blotter.sources.tables import TableStore
 from compare import _norm
-from conftest import data_dir
+from inputs import data_dir
 from export_reference import NAMES, convert, header_width, records
 
 HEADER = ("ID,Case Number,Date,Block,IUCR,Primary Type,Description,Location Description,Arrest,Domestic,"

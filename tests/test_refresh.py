@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from blotter.plans import jobs
-from conftest import data_dir
+from inputs import data_dir
 from export_reference import NAMES, convert, header_width, records
 from test_build import expected_build
 from test_loads import _expected_append

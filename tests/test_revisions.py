@@ -9,7 +9,7 @@ from blotter.plans import jobs, revisions
 from blotter.plans.sql import reference_sql
 from blotter.sources.landing import LANDING_NAMES
 from compare import assert_same_rows, duck, rows_of_spark
-from conftest import data_dir
+from inputs import data_dir
 
 NAMES = ["feed_distinct_versions", "feed_latest_versions", "revisions_upsert", "feed_stale_arrivals",
          "feed_changed_cells"]

@@ -17,7 +17,7 @@ from blotter.sources.tables import TableStore
 from blotter.streaming import exports as ES
 from blotter.streaming import feed as FS
 from compare import rows_of_spark
-from conftest import data_dir
+from inputs import data_dir
 
 SCALE = "odd"
 
