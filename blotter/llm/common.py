@@ -51,18 +51,18 @@ def running_total(df: DataFrame, keys: list[str], cell: str, order: list[str], v
     Rows are ordered by ``cell`` and then by ``order``. A key may hold any
     share of the rows: sums are first taken per cell, so no task gets more
     than one cell's rows, and only one row per cell is ordered per key.
+    Keys and cells are not null, so that the join and the window share a shuffle.
     """
     cells = (
         df.groupBy(*keys, cell).agg(F.sum(value).alias("_in_cell"))
         .withColumn("_before", F.sum("_in_cell").over(
             Window.partitionBy(*keys).orderBy(cell).rowsBetween(Window.unboundedPreceding, -1)))
-        .select(*[F.col(k).alias(f"_{i}") for i, k in enumerate([*keys, cell])], "_before")
+        .select(*keys, cell, "_before")
     )
-    same_cell = [df[k].eqNullSafe(cells[f"_{i}"]) for i, k in enumerate([*keys, cell])]
     within = Window.partitionBy(*keys, cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     zero = F.lit(0)
     return (
-        df.join(cells, same_cell)
+        df.join(cells, [*keys, cell])
         .withColumn(name, F.coalesce(F.col("_before"), zero) + F.coalesce(F.sum(value).over(within), zero))
         .select(*df.columns, name)
     )
