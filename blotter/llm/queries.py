@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import decontamination, language, licenses, lines, mixing, neighbours, quality, sharding, simhash, toxicity
-from blotter.llm.common import stored, word_count
+from blotter.llm.common import broadcast_if_small, stored, word_count
 from blotter.session import read_table
 
 
@@ -29,8 +29,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from labels outside fold 1 of 3."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = quality.fit_quality(docs.where(fold("doc_id", 3) != 1).join(labels, "doc_id"))
+    model = quality.fit_quality(labelled_texts(docs.where(fold("doc_id", 3) != 1), folder, "quality"))
     return docs.select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), quality.quality_score(model, F.col("text")).alias("score")
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -81,8 +80,13 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def severity_model(docs: DataFrame, folder: str) -> toxicity.SeverityModel:
     """The severity model of the labelled documents."""
-    labels = read_table(docs.sparkSession, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    return toxicity.fit_severity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit_severity(labelled_texts(docs, folder, "toxic"))
+
+
+def labelled_texts(docs: DataFrame, folder: str, label: str) -> DataFrame:
+    """Texts with one of their labels. Texts are not shuffled unless there are very many labels."""
+    labels = read_table(docs.sparkSession, folder, "labels").select("doc_id", F.col(label).alias("label"))
+    return docs.select("doc_id", "text").join(broadcast_if_small(labels), "doc_id")
 
 
 def document_language(spark: SparkSession, folder: str) -> DataFrame:
