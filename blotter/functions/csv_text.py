@@ -1,12 +1,11 @@
 """CSV text held in a column, split and typed with built-in expressions.
 
-An export file arrives as one string. Records and fields are found with a
-quote-parity rule that needs no parser state: splitting the text on the quote
-character gives segments whose even positions lie outside quotes (a doubled
-quote inside a quoted field yields an empty even segment, which keeps the
-parity). Line breaks and commas are separators only in even segments. Both
-steps are higher-order array functions that run inside the JVM, one export
-file per row, so many files parse in parallel without any Python code.
+An export file arrives as one string. One pattern takes the next record and
+another the next field, by the rules of a standard CSV reader: a quote opens a
+quoted section only at the start of a field, a doubled quote inside it is a
+quote, and anywhere else a quote is an ordinary character. The patterns run
+inside the JVM, one export file per row, so many files parse in parallel
+without any Python code.
 
 The conversion rules follow the loader's: integers with optional sign and
 surrounding white space, ``M/D/YYYY h:mm:ss AM`` timestamps with optional
@@ -20,12 +19,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Private separators substituted for record and field breaks outside quotes:
-# the ASCII record separator and unit separator, which CSV text never holds.
-RECORD_MARK = "\u001e"
-FIELD_MARK = "\u001f"
 BYTE_ORDER_MARK = "\ufeff"
 
+# A quoted section, closed or running to the end of the text.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+(?:"|\z)'
+_FIELD = rf"(?:{_QUOTED})?+[^,\n]*+"
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+(?:\n|\z)"
+
 # Spellings accepted for booleans, compared after trimming and lower-casing.
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
@@ -36,46 +36,44 @@ _DECIMAL = rf"^{_WS}*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?{_WS}*$"
 _TIMESTAMP = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\s+[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\s+[AaPp][Mm]$"
 
 
-def _outside_quotes(text: Column, separator: str, mark: str) -> Column:
-    """``text`` with every ``separator`` outside double quotes replaced by ``mark``."""
-    segments = F.split(text, '"', -1)
-    marked = F.transform(
-        segments,
-        lambda s, i: F.when(F.pmod(i, F.lit(2)) == 0, F.replace(s, F.lit(separator), F.lit(mark))).otherwise(s),
-    )
-    return F.array_join(marked, '"')
+def _without_mark(body: Column) -> Column:
+    return F.regexp_replace(body, f"^{BYTE_ORDER_MARK}", "")
+
+
+def _without_line_end(record: Column) -> Column:
+    return F.regexp_replace(record, r"\r?\n?\z", "")
 
 
 def csv_records(body: Column) -> Column:
     """The records of a CSV text as an array of strings, header included.
 
-    A leading byte-order mark is dropped, line breaks inside quotes stay in
-    their record, a trailing CR (CRLF files) is removed, and the empty piece
-    after a final line break is not a record. A blank line is an empty record.
+    A leading byte-order mark and the line end of each record (LF or CRLF) are
+    dropped; line breaks inside quotes stay. A blank line is an empty record,
+    the last one too; nothing follows the final line break.
     """
-    text = F.regexp_replace(F.regexp_replace(body, f"^{BYTE_ORDER_MARK}", ""), "\n$", "")
-    pieces = F.split(_outside_quotes(text, "\n", RECORD_MARK), RECORD_MARK, -1)
-    return F.transform(pieces, lambda r: F.regexp_replace(r, "\r$", ""))
+    found = F.regexp_extract_all(_without_mark(body), F.lit(_RECORD), 0)
+    # The pattern also matches the empty text at the very end.
+    return F.transform(F.slice(found, F.lit(1), F.greatest(F.size(found) - 1, F.lit(0))), _without_line_end)
+
+
+def first_record(body: Column) -> Column:
+    """The first record of a CSV text, without reading on."""
+    return _without_line_end(F.regexp_extract(_without_mark(body), _RECORD, 0))
 
 
 def _unquote(field: Column) -> Column:
     """A raw field without its enclosing quotes, doubled quotes made single."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.substring(field, F.lit(2), F.length(field) - 1)
-    inner_closed = F.substring(field, F.lit(2), F.length(field) - 2)
-    return (
-        F.when(quoted, F.replace(inner_closed, F.lit('""'), F.lit('"')))
-        .when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(field)
-    )
+    section = F.regexp_extract(field, f"^{_QUOTED}", 0)
+    closed = F.length(F.regexp_replace(section, '[^"]', "")) % 2 == 0
+    inner = F.substring(section, F.lit(2), F.length(section) - F.when(closed, 2).otherwise(1))
+    after = F.substring(field, F.length(section) + 1, F.length(field))
+    return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
 def csv_fields(record: Column) -> Column:
     """The fields of one CSV record as an array of strings; a blank record has none."""
-    raw = F.split(_outside_quotes(record, ",", FIELD_MARK), FIELD_MARK, -1)
-    return F.when(record == "", F.array().cast(T.ArrayType(T.StringType()))).otherwise(
-        F.transform(raw, _unquote)
-    )
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record == "", F.array().cast(T.ArrayType(T.StringType()))).otherwise(F.transform(raw, _unquote))
 
 
 # ------------------------------------------------------------- conversions

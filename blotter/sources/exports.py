@@ -26,10 +26,9 @@ def spread_records(records: DataFrame) -> DataFrame:
     Typing is the CPU-heavy step and one file cannot be split while it is
     read, so records are redistributed before they are typed: one export
     file holding a third of all records is then typed by every core, not by
-    the task that read it. The partition count is the session's parallelism.
+    the task that read it.
     """
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    return records.repartition(cores, FILE_KEY, "record_no")
+    return records.repartition(FILE_KEY, "record_no")
 
 
 def header_check(files: DataFrame, width: int = EXPORT_WIDTH) -> DataFrame:
@@ -37,10 +36,8 @@ def header_check(files: DataFrame, width: int = EXPORT_WIDTH) -> DataFrame:
 
     Field names are not compared; a byte-order mark does not change the width.
     """
-    with_records = files.select(FILE_KEY, "file_name", X.csv_records(F.col("body")).alias("__records"))
-    header = F.try_element_at(F.col("__records"), F.lit(1))
-    header_width = F.coalesce(F.size(X.csv_fields(header)), F.lit(0))
-    return with_records.select(
+    header_width = F.coalesce(F.size(X.csv_fields(X.first_record(F.col("body")))), F.lit(0))
+    return files.select(
         FILE_KEY, "file_name", header_width.cast("int").alias("header_width")
     ).withColumn("header_ok", F.col("header_width") == width)
 

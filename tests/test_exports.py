@@ -130,6 +130,10 @@ def test_folder_of_csv_files_reads_like_the_table(spark, files, tmp_path):
 # Made-up CSV shapes for the test: CRLF inside quotes, a space before an
 # opening quote, trailing commas, no final line break, header only.
 SHAPES = {
+    "blank last line": "a,b\n1,2\n\n",
+    "blank last line, CRLF": "a,b\r\n1,2\r\n\r\n",
+    "lone quote in a field": 'a,b\n1,5" KNIFE\n2,x\n3,"y"\n',
+    "text after a closing quote": 'a,b\n"1"x,"a""b"c"d\n2,\n',
     "crlf_in_quotes": HEADER + '\r\n1,"x\r\ny",z\r\n2,w\r\n',
     "space_before_quote": HEADER + '\n1, "abc",d\n2,"e""f",g\n',
     "trailing_commas": HEADER + "\n1,,,\n2,a,\n",
