@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.sources.tables import TableStore
+from blotter.sources.tables import CommitConflict, TableStore
 
 _FILE = "__file"
 
@@ -34,8 +34,20 @@ def merge_versions(
 
     A key absent from the table is inserted; a key whose stored row has a
     null or older version is replaced; otherwise the stored row stays.
-    Replaying the same ``latest`` finds nothing newer and commits nothing.
+    Replaying the same ``latest`` finds nothing newer and commits nothing. If
+    another writer commits meanwhile, the merge starts over on what it left.
     """
+    while True:
+        try:
+            return _merge_once(store, table, latest, key, version, columns, meta)
+        except CommitConflict:
+            continue
+
+
+def _merge_once(store: TableStore, table: str, latest: DataFrame, key: str, version: str, columns: Sequence[str],
+                meta: dict | None) -> int:
+    read = store.version(table)
+    names = store.listed_names(table)
     stored = store.read(table, with_file=_FILE).select(
         F.col(key).alias("__k"), F.col(version).alias("__bv"), _FILE
     )
@@ -47,8 +59,11 @@ def merge_versions(
     newer = F.col("__bv").isNull() | (F.col("__bv") < F.col("__nv"))
     replacing = matched.where(newer).select(F.col("__nk").alias(key), _FILE)
     inserted = incoming.join(matched.select(F.col("__nk").alias("__mk")), F.col("__nk") == F.col("__mk"), "left_anti")
-    wins = replacing.unionByName(inserted.select(F.col("__nk").alias(key), F.lit(None).cast("string").alias(_FILE)))
-    touched = [r[0] for r in wins.where(F.col(_FILE).isNotNull()).select(_FILE).distinct().collect()]
+    found = replacing.unionByName(inserted.select(F.col("__nk").alias(key), F.lit(None).cast("string").alias(_FILE)))
+    # Written once: it is read for the touched files, the new rows and the rows they replace.
+    wins = store.spark.read.schema(found.schema).parquet(store.write(found, store.data_path(table, "merged-keys")))
+    touched = [names[r[0].replace(":///", ":/", 1)]
+               for r in wins.where(F.col(_FILE).isNotNull()).select(_FILE).distinct().collect()]
     new_rows = latest.join(wins.select(key), key, "left_semi").select(*columns)
     if not touched and new_rows.isEmpty():
         return 0
@@ -58,8 +73,7 @@ def merge_versions(
         replaced = wins.where(F.col(_FILE).isNotNull()).select(F.col(key).alias("__rk"))
         kept = old.join(replaced, old[key] == replaced["__rk"], "left_anti").select(*columns)
         out = kept.unionByName(new_rows)
-    # The rewrite holds about as much as the files it replaces, so it is
-    # written as that many files: merges do not fragment the table.
-    path = store.write(out.coalesce(max(1, len(touched))), store.data_path(table, "merge"))
-    store.swap(table, touched, path, list(columns), meta or {})
+    # Adaptive execution sizes the files: few for a small merge, many tasks for a large one.
+    path = store.write(out.hint("rebalance"), store.data_path(table, "merge"))
+    store.swap(table, touched, path, list(columns), meta or {}, after=read)
     return len(touched)

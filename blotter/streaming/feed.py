@@ -136,19 +136,21 @@ class FeedApplier:
         self.monthly = monthly or cumulative
         self.cumulative = cumulative
         self.compact_every = compact_every
-
-    def _notes(self) -> dict[int, dict]:
-        # A batch's notes always follow the last compaction: compaction only
-        # happens right after a batch is marked done.
-        out: dict[int, dict] = {}
-        for c in self.store.commits(self.table, since_snapshot=True):
-            if c.op == "note" and c.meta.get("stream") == self.stream_name:
-                out.setdefault(c.meta["batch"], {}).update(c.meta)
-        return out
+        self.notes = f"{table}_{stream_name}_notes"
+
+    def _note(self, batch_id: int) -> dict:
+        """What an earlier run of this batch noted; notes have a log of their own."""
+        note: dict = {}
+        for commit in self.store.latest(self.notes):
+            if commit.meta["batch"] < batch_id:
+                break
+            if commit.meta["batch"] == batch_id:
+                note = {**commit.meta, **note}
+        return note
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store, table = self.store, self.table
-        note = self._notes().get(batch_id, {})
+        note = self._note(batch_id)
         if note.get("done"):
             return
         latest = to_landing(R.feed_latest_versions(batch))
@@ -158,7 +160,7 @@ class FeedApplier:
                     "cells": store.write(cells, store.data_path("_touched", f"cells-{batch_id}"))}
             if self.cumulative:
                 note["codes"] = store.write(codes, store.data_path("_touched", f"codes-{batch_id}"))
-            store.record(table, note)
+            store.record(self.notes, note)
         merge_versions(store, table, latest, R.KEY, R.VERSION, LANDING_NAMES,
                        {"stream": self.stream_name, "batch": batch_id})
         landing = store.read(table)
@@ -168,7 +170,7 @@ class FeedApplier:
             if self.cumulative:
                 refresh_label_sets(store, landing, spark.read.parquet(note["codes"]))
                 rebuild_cumulative(store)
-        store.record(table, {"stream": self.stream_name, "batch": batch_id, "done": True})
+        store.record(self.notes, {"stream": self.stream_name, "batch": batch_id, "done": True})
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             store.compact(table, {"stream": self.stream_name, "batch": batch_id})
 
