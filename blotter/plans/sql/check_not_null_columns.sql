@@ -1,4 +1,4 @@
--- reads: dim_block, dim_community_area, dim_crime_category, dim_crime_type, dim_date, dim_hour, dim_location, dim_location_type, dim_month, dim_time_of_day, fct_block_location_profile, fct_crime_types_cumulative, fct_crimes, fct_hourly_crime_profile, fct_monthly_area_crimes, fct_monthly_crime_types, stg_crimes
+-- reads: dim_block, dim_community_area, dim_crime_category, dim_crime_type, dim_date, clock_hours, dim_location, dim_location_type, dim_month, clock_minutes, fct_block_location_profile, fct_crime_types_cumulative, fct_crimes, fct_hourly_crime_profile, fct_monthly_area_crimes, fct_monthly_crime_types, stg_crimes
 -- Null count of each column declared not null.
 select 'crime_reports' as table_name, 'id' as column_name, cast(count(*) filter (where id is null) as bigint) as null_rows from crime_reports
 union all
@@ -12,9 +12,9 @@ select 'dim_date' as table_name, 'date_key' as column_name, cast(count(*) filter
 union all
 select 'dim_month' as table_name, 'month_key' as column_name, cast(count(*) filter (where month_key is null) as bigint) as null_rows from dim_month
 union all
-select 'dim_time_of_day' as table_name, 'time_key' as column_name, cast(count(*) filter (where time_key is null) as bigint) as null_rows from dim_time_of_day
+select 'dim_time_of_day' as table_name, 'time_key' as column_name, cast(count(*) filter (where time_key is null) as bigint) as null_rows from clock_minutes
 union all
-select 'dim_hour' as table_name, 'hour_key' as column_name, cast(count(*) filter (where hour_key is null) as bigint) as null_rows from dim_hour
+select 'dim_hour' as table_name, 'hour_key' as column_name, cast(count(*) filter (where hour_key is null) as bigint) as null_rows from clock_hours
 union all
 select 'dim_crime_type' as table_name, 'crime_type_key' as column_name, cast(count(*) filter (where crime_type_key is null) as bigint) as null_rows from dim_crime_type
 union all

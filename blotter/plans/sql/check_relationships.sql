@@ -1,10 +1,10 @@
--- reads: dim_block, dim_community_area, dim_crime_category, dim_crime_type, dim_date, dim_hour, dim_location, dim_location_type, dim_month, dim_time_of_day, fct_block_location_profile, fct_crime_types_cumulative, fct_crimes, fct_hourly_crime_profile, fct_monthly_area_crimes, fct_monthly_crime_types
+-- reads: dim_block, dim_community_area, dim_crime_category, dim_crime_type, dim_date, clock_hours, dim_location, dim_location_type, dim_month, clock_minutes, fct_block_location_profile, fct_crime_types_cumulative, fct_crimes, fct_hourly_crime_profile, fct_monthly_area_crimes, fct_monthly_crime_types
 -- Non-null foreign keys with no parent row in their dimension.
 select 'fct_crimes' as table_name, 'date_key' as column_name, cast(date_key as varchar) as value, count(*) as child_rows
 from fct_crimes where date_key is not null and date_key not in (select date_key from dim_date where date_key is not null) group by date_key
 union all
 select 'fct_crimes' as table_name, 'time_key' as column_name, cast(time_key as varchar) as value, count(*) as child_rows
-from fct_crimes where time_key is not null and time_key not in (select time_key from dim_time_of_day where time_key is not null) group by time_key
+from fct_crimes where time_key is not null and time_key not in (select time_key from clock_minutes where time_key is not null) group by time_key
 union all
 select 'fct_crimes' as table_name, 'crime_type_key' as column_name, cast(crime_type_key as varchar) as value, count(*) as child_rows
 from fct_crimes where crime_type_key is not null and crime_type_key not in (select crime_type_key from dim_crime_type where crime_type_key is not null) group by crime_type_key
@@ -40,7 +40,7 @@ select 'fct_monthly_area_crimes' as table_name, 'crime_category_key' as column_n
 from fct_monthly_area_crimes where crime_category_key is not null and crime_category_key not in (select crime_category_key from dim_crime_category where crime_category_key is not null) group by crime_category_key
 union all
 select 'fct_hourly_crime_profile' as table_name, 'hour_key' as column_name, cast(hour_key as varchar) as value, count(*) as child_rows
-from fct_hourly_crime_profile where hour_key is not null and hour_key not in (select hour_key from dim_hour where hour_key is not null) group by hour_key
+from fct_hourly_crime_profile where hour_key is not null and hour_key not in (select hour_key from clock_hours where hour_key is not null) group by hour_key
 union all
 select 'fct_hourly_crime_profile' as table_name, 'crime_type_key' as column_name, cast(crime_type_key as varchar) as value, count(*) as child_rows
 from fct_hourly_crime_profile where crime_type_key is not null and crime_type_key not in (select crime_type_key from dim_crime_type where crime_type_key is not null) group by crime_type_key

@@ -1,4 +1,4 @@
--- reads: dim_block, dim_community_area, dim_crime_category, dim_crime_type, dim_date, dim_hour, dim_location, dim_location_type, dim_month, dim_time_of_day, fct_crimes, stg_crimes
+-- reads: dim_block, dim_community_area, dim_crime_category, dim_crime_type, dim_date, clock_hours, dim_location, dim_location_type, dim_month, clock_minutes, fct_crimes, stg_crimes
 -- Values that occur more than once in each column declared unique.
 select 'crime_reports' as table_name, 'id' as column_name, cast(id as varchar) as value, count(*) as occurrences
 from crime_reports where id is not null group by id having count(*) > 1
@@ -16,10 +16,10 @@ select 'dim_month' as table_name, 'month_key' as column_name, cast(month_key as
 from dim_month where month_key is not null group by month_key having count(*) > 1
 union all
 select 'dim_time_of_day' as table_name, 'time_key' as column_name, cast(time_key as varchar) as value, count(*) as occurrences
-from dim_time_of_day where time_key is not null group by time_key having count(*) > 1
+from clock_minutes where time_key is not null group by time_key having count(*) > 1
 union all
 select 'dim_hour' as table_name, 'hour_key' as column_name, cast(hour_key as varchar) as value, count(*) as occurrences
-from dim_hour where hour_key is not null group by hour_key having count(*) > 1
+from clock_hours where hour_key is not null group by hour_key having count(*) > 1
 union all
 select 'dim_crime_type' as table_name, 'crime_type_key' as column_name, cast(crime_type_key as varchar) as value, count(*) as occurrences
 from dim_crime_type where crime_type_key is not null group by crime_type_key having count(*) > 1

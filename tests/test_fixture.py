@@ -15,6 +15,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators.checks import final_total_mismatch
 from blotter.plans import quality, reports
 from blotter.plans.warehouse import Warehouse
 from blotter.sources import exports as E
@@ -61,7 +62,14 @@ def test_dimensions(wh):
     days = {r.date_key: r.day_of_week for r in wh.dim_date.collect()}
     assert days == {20191103: 7, 20191130: 6, 20191231: 2, 20200115: 3, 20200308: 7}
     assert sorted(r.month_key for r in wh.dim_month.collect()) == [201911, 201912, 202001, 202003]
-    assert wh.dim_time_of_day.where("is_midnight_default").count() == 1
+    clock = {r.time_key: tuple(r)[1:] for r in wh.dim_time_of_day.collect()}
+    assert len(clock) == 1440
+    assert clock[0] == (0, 0, "00:00", 12, "AM", "LATE NIGHT", True)
+    assert clock[559] == (5, 59, "05:59", 5, "AM", "LATE NIGHT", False)
+    assert clock[600] == (6, 0, "06:00", 6, "AM", "MORNING", False)
+    assert clock[1205] == (12, 5, "12:05", 12, "PM", "AFTERNOON", False)
+    assert clock[1800] == (18, 0, "18:00", 6, "PM", "EVENING", False)
+    assert clock[2359] == (23, 59, "23:59", 11, "PM", "EVENING", False)
     assert wh.dim_hour.where("is_midnight_default").count() == 1
     types = {r.iucr: r.primary_type for r in wh.dim_crime_type.collect()}
     assert types == {"0281": "CRIMINAL SEXUAL ASSAULT", "0820": "THEFT"}
@@ -154,3 +162,12 @@ def test_reports_on_fixture(wh):
     assert 0 not in hours and sum(hours.values()) == 5
     parts = {r.day_part: r.hours for r in reports.day_part_profile(wh).collect()}
     assert parts["LATE NIGHT"] == 1
+
+
+def test_last_running_total_against_events(spark):
+    running = spark.createDataFrame(
+        [(202001, "a", 1), (202002, "a", 3), (202001, "b", 2), (202002, "b", 2), (202002, "c", 4), (202002, "d", 0)],
+        "month_key int, crime_type_key string, cumulative_crime_count long")
+    events = spark.createDataFrame([(k,) for k in ["a"] * 3 + ["b"] + ["e"] * 2 + [None]], "crime_type_key string")
+    got = final_total_mismatch(running, events, "crime_type_key", "month_key", "cumulative_crime_count", "crime_count")
+    assert {tuple(r) for r in got.collect()} == {("b", 2, 1), ("c", 4, None), ("e", None, 2), (None, None, 1)}
