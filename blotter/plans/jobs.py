@@ -256,6 +256,11 @@ def monthly_trend_by_area(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_trend_by_area(warehouse(spark, folder))
 
 
+def year_to_date_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-to-date events per area and category against the same months of the year before."""
+    return reports.year_to_date_change(warehouse(spark, folder))
+
+
 def area_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Violent-category share per community area."""
     return reports.area_mix(warehouse(spark, folder))

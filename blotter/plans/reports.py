@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import columns as C
@@ -179,6 +179,28 @@ def monthly_trend_by_area(wh: Warehouse) -> DataFrame:
     )
 
 
+def year_to_date_change(wh: Warehouse) -> DataFrame:
+    """Events per community area and category from January to the latest month, against the year before.
+
+    Cells with events in either period are listed, a null category as a group
+    of its own; the rate of change is null where the year before had none.
+    """
+    cells = wh.fct_monthly_area_crimes
+    latest = F.broadcast(cells.agg(F.max("month_key").alias("latest")))
+    to_date = cells.join(latest).where(F.col("month_key") % 100 <= F.col("latest") % 100).withColumn(
+        "years_ago", F.expr("latest div 100 - month_key div 100")).where("years_ago <= 1")
+
+    def total(years_ago: int) -> Column:
+        return F.sum(F.when(F.col("years_ago") == years_ago, F.col("crime_count")).otherwise(0))
+
+    counts = to_date.groupBy("community_area_key", "crime_category_key").agg(
+        total(0).alias("current_count"), total(1).alias("previous_count"))
+    change = F.col("current_count") - F.col("previous_count")
+    return counts.join(wh.dim_crime_category, "crime_category_key", "left").select(
+        "community_area_key", "crime_category_key", "primary_type", "current_count", "previous_count",
+        change.alias("change"), F.try_divide(change, F.col("previous_count")).alias("change_rate"))
+
+
 def area_mix(wh: Warehouse, categories: Sequence[str] = VIOLENT_CATEGORIES) -> DataFrame:
     """Share of each area's events whose current category is in ``categories``."""
     joined = wh.fct_monthly_area_crimes.join(wh.dim_crime_category, "crime_category_key", "left")
