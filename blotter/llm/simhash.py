@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -22,11 +23,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.common import stored
+from blotter.llm.common import broadcast_if_small, stored
 from blotter.llm.components import connected_components
 
 #: Distinct fingerprints that a subtree should hold.
 SUBTREE = 2_000
+#: Most distinct fingerprints of a subtree that a task takes.
+CROWDED = 20_000
 #: Node pairs that a task opens at once.
 FRONTIER = 1 << 19
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
@@ -96,21 +99,51 @@ def _shingles(text: str, size: int, block: int = 1 << 20) -> Iterator[Iterator[b
         yield iter([b" ".join(words)])
 
 
-def linked_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
+def linked_fingerprints(distinct: DataFrame, max_distance: int, subtree: int = SUBTREE, crowded: int = CROWDED) -> DataFrame:
     """Links ``a``, ``b`` that join all distinct fingerprints within ``max_distance`` bits.
 
-    The trie is cut at a depth that leaves about ``SUBTREE`` fingerprints in a
+    The trie is cut at a depth that leaves about ``subtree`` fingerprints in a
     subtree. A fingerprint goes to every pair of subtrees that its own belongs
-    to and whose prefixes differ in at most ``max_distance`` bits.
+    to and whose prefixes differ in at most ``max_distance`` bits. Near copies
+    crowd under few prefixes: pairs with a subtree of more than ``crowded``
+    fingerprints are cut deeper, with what is left of their error budget.
     """
-    depth = min(24, max(0, int(distinct.count() / SUBTREE).bit_length()))
-    masks = [sum(1 << bit for bit in bits) for n in range(min(max_distance, depth) + 1)
-             for bits in combinations(range(depth), n)]
-    own = F.shiftrightunsigned("fingerprint", 64 - depth) if depth else F.lit(0).cast("long")
-    pairs = distinct.select("fingerprint", own.alias("own")).select(
-        "fingerprint", "own", F.explode(F.array(*[F.lit(m).cast("long") for m in masks])).alias("mask")
-    ).select("fingerprint", F.least("own", F.col("own").bitwiseXOR(F.col("mask"))).alias("low"),
-             F.greatest("own", F.col("own").bitwiseXOR(F.col("mask"))).alias("high"))
+    pairs, depth, links = distinct.select("fingerprint", F.lit(0).cast("long").alias("other")), 0, []
+    bits = min(24, max(0, int(distinct.count() / subtree).bit_length()))
+    while True:
+        pairs, depth = _deeper(pairs, depth + bits, bits, max_distance), depth + bits
+        full = stored(
+            distinct.groupBy(_prefix(depth).alias("full")).count().where(F.col("count") > crowded).select("full"), "crowded")
+        if full.isEmpty():
+            return reduce(DataFrame.union, links, _joined_subtrees(pairs, depth, max_distance))
+        full = broadcast_if_small(full)
+        marked = stored(
+            pairs.withColumn("own", _prefix(depth))
+            .join(full.withColumnRenamed("full", "full_own"), F.col("own") == F.col("full_own"), "left")
+            .join(full.withColumnRenamed("full", "full_other"), F.col("other") == F.col("full_other"), "left")
+            .select("fingerprint", "other", F.coalesce("full_own", "full_other").isNotNull().alias("cut")), "subtree-pairs")
+        links.append(_joined_subtrees(marked.where("not cut"), depth, max_distance))
+        pairs, bits = marked.where("cut").drop("cut"), 6
+
+
+def _prefix(depth: int) -> Column:
+    """The first ``depth`` bits of a fingerprint."""
+    return F.shiftrightunsigned("fingerprint", 64 - depth) if depth else F.lit(0).cast("long")
+
+
+def _deeper(pairs: DataFrame, depth: int, bits: int, budget: int) -> DataFrame:
+    """Fingerprints with the ``other`` subtrees to compare them with, ``bits`` further down, at ``depth``."""
+    masks = [sum(1 << bit for bit in chosen) for n in range(min(budget, bits) + 1) for chosen in combinations(range(bits), n)]
+    last = _prefix(depth).bitwiseAND(F.lit((1 << bits) - 1)).bitwiseXOR(F.col("mask"))
+    return (
+        pairs.select("fingerprint", "other", F.explode(F.array(*[F.lit(m).cast("long") for m in masks])).alias("mask"))
+        .select("fingerprint", F.shiftleft("other", bits).bitwiseOR(last).alias("other"))
+        .where(F.bit_count(_prefix(depth).bitwiseXOR(F.col("other"))) <= budget)
+    )
+
+
+def _joined_subtrees(pairs: DataFrame, depth: int, max_distance: int) -> DataFrame:
+    """A spanning forest of the links within each pair of subtrees."""
 
     def join_subtrees(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         values = np.sort(rows["fingerprint"].to_numpy().view(np.uint64))
@@ -119,7 +152,11 @@ def linked_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
         a, b = spanning_forest(values, 0 if key[0] == key[1] else len(low), trie_join(low, high, max_distance))
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return pairs.groupBy("low", "high").applyInPandas(join_subtrees, "a long, b long")
+    own = _prefix(depth)
+    return (
+        pairs.select("fingerprint", F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high"))
+        .groupBy("low", "high").applyInPandas(join_subtrees, "a long, b long")
+    )
 
 
 def trie_join(left: np.ndarray, right: np.ndarray, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -74,12 +74,12 @@ def test_trie_join_finds_every_near_pair_once(budget):
     assert Counter(pairs) == Counter(zip(*map(np.ndarray.tolist, np.nonzero(near[::2, 1::2]))))
 
 
-def test_subtrees_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "SUBTREE", 8)
+def test_subtrees_lose_no_link(spark):
     rng = np.random.default_rng(5)
     values = rng.integers(-2 ** 63, 2 ** 63, 100)
     values = np.unique(np.concatenate([values, values ^ (np.int64(3) << 61), values ^ 1, values ^ (1 << 62)]))
-    links = simhash.linked_fingerprints(spark.createDataFrame([(int(v),) for v in values], "fingerprint long"), 2)
+    links = simhash.linked_fingerprints(
+        spark.createDataFrame([(int(v),) for v in values], "fingerprint long"), 2, subtree=8)
     roots = {r["node"]: r["root"] for r in connected_components(links).collect()}
     groups = defaultdict(set)
     for v in values.tolist():
@@ -87,6 +87,25 @@ def test_subtrees_lose_no_link(spark, monkeypatch):
     assert len(groups) == 100 and all(len(g) == 4 for g in groups.values())
 
 
+def test_crowded_subtrees_are_cut_deeper_and_lose_no_link(spark):
+    rng = np.random.default_rng(6)
+    bits = np.uint64(1) << rng.integers(0, 64, (250, 4)).astype(np.uint64)
+    near_copies = np.uint64(0x9E3779B97F4A7C15) ^ np.bitwise_xor.reduce(bits, axis=1)
+    values = np.unique(np.concatenate([near_copies, rng.integers(0, 2 ** 63, 100, dtype=np.uint64)]))
+    rows = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "fingerprint long")
+    found = simhash.linked_fingerprints(rows, 2, subtree=40, crowded=60)
+    got = {r["node"]: r["root"] for r in connected_components(found).collect()}
+    near = np.bitwise_count(values[:, None] ^ values) <= 2
+    root = np.arange(len(values))
+    while (root != (lower := np.where(near, root, len(values)).min(axis=1))).any():
+        root = lower
+    by_root = defaultdict(set)
+    for value, of in zip(values.view(np.int64).tolist(), root):
+        by_root[of].add(got.get(value, value))
+    assert len(set().union(*by_root.values())) == len(by_root) and all(len(g) == 1 for g in by_root.values())
+    assert len(by_root) < len(values) - 20
+
+
 def test_components_of_a_path_a_star_and_odd_links(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 200)] + [(7, 7), (None, 3), (5, 4), (5, 4)]
     got = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
