@@ -31,25 +31,6 @@ def repeated_values(df: DataFrame, table: str, col: str) -> DataFrame:
     )
 
 
-def tagged_values(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
-    """``(table_name, column_name, value)`` rows for the non-null values of ``cols``."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), C.as_text(c).alias("value")) for c in cols])
-    return df.select(F.lit(table).alias("table_name"), F.inline(pairs)).where(F.col("value").isNotNull())
-
-
-def repeated_values_of(tagged: DataFrame) -> DataFrame:
-    """Repeated values of many tested columns at once, from ``tagged_values`` rows.
-
-    All tables and columns share one group-by, so every uniqueness test of
-    a warehouse costs one shuffle, with partial aggregation on each side.
-    """
-    return (
-        tagged.groupBy("table_name", "column_name", "value")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-    )
-
-
 def null_counts(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
     """Null count of each of ``cols`` in one aggregate pass over ``df``."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)])

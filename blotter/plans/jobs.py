@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.plans import build, quality, reports, revisions
+from blotter.plans import build, closings, marts, quality, reports, revisions
 from blotter.plans.warehouse import Warehouse
-from blotter.session import new_workspace, read_table
+from blotter.session import lasting_workspace, new_workspace, read_table
 from blotter.sources import exports, loads
 from blotter.sources.tables import TableStore
 from blotter.streaming import exports as export_stream
@@ -132,19 +132,24 @@ def fct_block_location_profile(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- checks
 
 
+def _stored_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse with every relation written once, for jobs that read many of them."""
+    return build.materialize_all(_store(spark, "checks"), landing(spark, folder))
+
+
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Values repeated in any of the 16 columns declared unique."""
-    return quality.unique_violations(warehouse(spark, folder))
+    return quality.unique_violations(_stored_warehouse(spark, folder))
 
 
 def check_not_null_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Null count of each of the 34 columns declared not null."""
-    return quality.not_null_counts(warehouse(spark, folder))
+    return quality.not_null_counts(_stored_warehouse(spark, folder))
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """Orphan keys of the 17 foreign-key tests."""
-    return quality.relationship_orphans(warehouse(spark, folder))
+    return quality.relationship_orphans(_stored_warehouse(spark, folder))
 
 
 def check_monthly_grain(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,9 +193,7 @@ def check_report(spark: SparkSession, folder: str) -> DataFrame:
     Every relation is written once, then each test runs as its own small
     job over the stored relations, all submitted together.
     """
-    store = _store(spark, "checks")
-    wh = build.materialize_all(store, landing(spark, folder))
-    return quality.run_tests(wh, quality.all_tests())
+    return quality.run_tests(_stored_warehouse(spark, folder), quality.all_tests())
 
 
 # --------------------------------------------------------------- reports
@@ -323,10 +326,22 @@ def _store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, new_workspace(spark, purpose))
 
 
-def _declared_landing(spark: SparkSession, folder: str, purpose: str) -> TableStore:
-    """A new store whose landing table starts as the folder's crime_reports (not copied)."""
-    store = _store(spark, purpose)
-    loads.create_landing(store, LANDING_TABLE, f"{folder.rstrip('/')}/crime_reports.parquet")
+def _lasting_store(spark: SparkSession, folder: str, purpose: str) -> TableStore:
+    """The store that all runs of a job over this folder's landing table share."""
+    return TableStore(spark, lasting_workspace(spark, purpose, _landing_path(folder)))
+
+
+def _landing_path(folder: str) -> str:
+    return f"{folder.rstrip('/')}/crime_reports.parquet"
+
+
+def _declared_landing(spark: SparkSession, folder: str, purpose: str, lasting: bool = False) -> TableStore:
+    """A store whose landing table starts as the folder's crime_reports (not copied).
+
+    A lasting store is found again by the next run, which goes on from there.
+    """
+    store = _lasting_store(spark, folder, purpose) if lasting else _store(spark, purpose)
+    loads.create_landing(store, LANDING_TABLE, _landing_path(folder))
     return store
 
 
@@ -338,9 +353,10 @@ def load_exports_replace(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(LANDING_TABLE)
 
 
-def _append_exports(spark: SparkSession, folder: str, purpose: str) -> tuple[TableStore, loads.LoadOutcome]:
-    store = _declared_landing(spark, folder, purpose)
-    outcome = loads.load_append(store, LANDING_TABLE, export_files(spark, folder))
+def _append_exports(spark: SparkSession, folder: str, purpose: str, lasting: bool = False
+                    ) -> tuple[TableStore, loads.LoadOutcome]:
+    store = _declared_landing(spark, folder, purpose, lasting)
+    outcome = loads.load_append(store, LANDING_TABLE, export_files(spark, folder), run="append")
     loads.keep_outcome(store, outcome, "append")
     return store, outcome
 
@@ -359,14 +375,14 @@ def load_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Build and test all 17 relations over the landing table, reporting each."""
-    store = _store(spark, "build")
+    store = _lasting_store(spark, folder, "build")
     result, _ = build.build_warehouse(store, landing(spark, folder))
     return result
 
 
 def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Declare the landing table, append the export files, then build and test."""
-    store, _ = _append_exports(spark, folder, "refresh")
+    store, _ = _append_exports(spark, folder, "refresh", lasting=True)
     result, _ = build.build_warehouse(store, store.read(LANDING_TABLE))
     return result
 
@@ -407,10 +423,25 @@ def feed_changed_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_after_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed, then rebuild and test the whole warehouse."""
-    store = _declared_landing(spark, folder, "after-revisions")
+    store = _declared_landing(spark, folder, "after-revisions", lasting=True)
     return revisions.warehouse_after_revisions(store, LANDING_TABLE, report_feed(spark, folder))
 
 
+def month_end_closings(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly totals as known at each month's end, after that month's exports and revisions."""
+    store = _declared_landing(spark, folder, "closings", lasting=True)
+    return closings.close_months(store, LANDING_TABLE, export_files(spark, folder), report_feed(spark, folder))
+
+
+def event_detail_from_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event with its dimensions' labels, read by name from the published marts."""
+    store = _lasting_store(spark, folder, "build")
+    result, _ = build.build_warehouse(store, landing(spark, folder))
+    built = [r["relation_name"] for r in result.where("status = 'built' and kind = 'table'").collect()]
+    marts.publish(store, built, _landing_path(folder))
+    return marts.event_detail(spark)
+
+
 # ------------------------------------------------------------- streams
 
 
@@ -422,14 +453,14 @@ def _run_to_end(query) -> None:
 
 def stream_exports_append(spark: SparkSession, folder: str) -> DataFrame:
     """Export files streamed into the landing table, one all-or-nothing append per file."""
-    store = _declared_landing(spark, folder, "stream-exports")
+    store = _declared_landing(spark, folder, "stream-exports", lasting=True)
     source = export_stream.export_row_stream(spark, f"{folder.rstrip('/')}/export_files*.parquet")
     _run_to_end(export_stream.run_exports(spark, source, store, LANDING_TABLE, "exports"))
     return store.read(LANDING_TABLE)
 
 
 def _stream_feed(spark: SparkSession, folder: str, purpose: str, monthly: bool, cumulative: bool) -> TableStore:
-    store = _declared_landing(spark, folder, purpose)
+    store = _declared_landing(spark, folder, purpose, lasting=True)
     source = f"{folder.rstrip('/')}/report_feed*.parquet"
     _run_to_end(feed_stream.run_feed(spark, source, store, LANDING_TABLE, "feed", monthly, cumulative))
     return store
@@ -459,30 +490,16 @@ def load_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def replace_offenders(spark: SparkSession, folder: str) -> DataFrame:
     """Why a replace load was refused: every value error and key violation, one row each.
 
-    Empty when the batch would load; files with a bad header are named with
-    their width instead, since a header check stops the load before parsing.
+    Empty when the batch would load. Files with a bad header are named with
+    their width as well.
     """
     files = export_files(spark, folder)
     heads = exports.header_check(files).where("not header_ok").select(
         "file_id", F.lit(None).cast("bigint").alias("record_no"), F.lit("header").alias("kind"),
         F.lit("header_width").alias("detail"), F.col("header_width").cast("string").alias("value"),
     )
-    typed = exports.typed_fields(exports.csv_records(files))
-    errors = exports.value_errors(typed).select(
-        "file_id", "record_no", F.lit("value").alias("kind"), F.col("column_name").alias("detail"),
-        F.col("raw_value").alias("value"),
-    )
-    ids = typed.where("size(__errors) = 0 or id is null").select("file_id", "record_no", "id")
-    nulls = ids.where("id is null").select(
-        "file_id", "record_no", F.lit("key").alias("kind"), F.lit("null").alias("detail"),
-        F.lit(None).cast("string").alias("value"),
-    )
-    repeated_ids = ids.where("id is not null").groupBy("id").count().where("count > 1").select("id")
-    repeated = ids.join(repeated_ids, "id", "left_semi").select(
-        "file_id", "record_no", F.lit("key").alias("kind"), F.lit("repeated").alias("detail"),
-        F.col("id").cast("string").alias("value"),
-    )
-    return heads.unionByName(errors).unionByName(nulls).unionByName(repeated)
+    staged = loads.stage(_store(spark, "replace-offenders"), LANDING_TABLE, files)
+    return heads.unionByName(loads.offending_records(staged))
 
 
 def year_mismatches(spark: SparkSession, folder: str) -> DataFrame:
@@ -497,7 +514,7 @@ def staging_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_exports_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-file verdicts of the export stream, with the micro-batch that judged each file."""
-    store = _declared_landing(spark, folder, "stream-exports")
+    store = _declared_landing(spark, folder, "stream-exports", lasting=True)
     source = export_stream.export_row_stream(spark, f"{folder.rstrip('/')}/export_files*.parquet")
     _run_to_end(export_stream.run_exports(spark, source, store, LANDING_TABLE, "exports"))
     return store.read("load_verdicts")

@@ -129,9 +129,8 @@ def _by_table(tests) -> dict[str, list[str]]:
 
 
 def unique_violations(wh: Warehouse, tests=UNIQUE_TESTS) -> DataFrame:
-    """Repeated values of every uniqueness test, found in one shared group-by."""
-    tagged = _union([Q.tagged_values(_relation(wh, t), t, cols) for t, cols in _by_table(tests).items()])
-    return Q.repeated_values_of(tagged)
+    """Repeated values of every uniqueness test, each column grouped in its own type."""
+    return _union([Q.repeated_values(_relation(wh, t), t, c) for t, c in tests])
 
 
 def not_null_counts(wh: Warehouse, tests=NOT_NULL_TESTS) -> DataFrame:

@@ -17,6 +17,7 @@ from blotter.plans import build
 from blotter.plans.warehouse import fct_crimes, fct_monthly_crime_types, stg_crimes
 from blotter.sources.landing import LANDING_NAMES, to_landing
 from blotter.sources.merge import merge_versions
+from blotter.session import stored
 from blotter.sources.tables import TableStore
 
 KEY, VERSION, ARRIVAL = "id", "updated_on", "received_at"
@@ -67,15 +68,16 @@ def feed_changed_cells(landing: DataFrame, feed: DataFrame) -> DataFrame:
     replaced rows and the cells of their new versions. Those cells are found
     first (a small set), and the snapshot is recomputed for them alone on
     both sides, reading only the touched months and shuffling only the rows
-    of touched cells.
+    of touched cells. The new versions, the changed keys and the cells are
+    written once, since every later step reads them.
     """
     landing = to_landing(landing)
-    latest = to_landing(feed_latest_versions(feed))
-    changed = V.changed_keys(landing, latest, KEY, VERSION)
+    latest = stored(to_landing(feed_latest_versions(feed)), "latest-versions")
+    changed = stored(V.changed_keys(landing, latest, KEY, VERSION), "changed-keys")
     old_rows = landing.join(changed, KEY, "left_semi")
     new_rows = latest.join(changed, KEY, "left_semi")
-    cells = _cells_of(old_rows).unionByName(_cells_of(new_rows)).distinct()
-    merged = V.upsert(landing, latest, KEY, VERSION, LANDING_NAMES)
+    cells = stored(_cells_of(old_rows).unionByName(_cells_of(new_rows)).distinct(), "changed-cells")
+    merged = landing.join(changed, KEY, "left_anti").unionByName(new_rows).select(*LANDING_NAMES)
     # The touched months (one per month of history at most) become date
     # ranges, so both recomputations scan only those months of the table.
     months = within_months([r[0] for r in cells.select("month_key").distinct().collect()])

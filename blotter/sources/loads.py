@@ -39,6 +39,10 @@ SUMMARY_SCHEMA = (
 )
 
 
+#: Records of an export file that are stored in one data file.
+FILE_ROWS = 1_000_000
+
+
 @dataclass
 class LoadOutcome:
     """What a load did: the verdict per file and the one-row summary."""
@@ -84,7 +88,17 @@ def _summary(spark: SparkSession, files_total: int, files_loaded: int, rows_load
     )
 
 
-def _offenders(staged: DataFrame, existing: DataFrame | None) -> DataFrame:
+def judge(staged: DataFrame) -> tuple[int, bool]:
+    """The number of staged records, and whether all values convert and all ids are present and differ."""
+    stats = staged.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if((F.col("error_fields") > 0) | F.col("id").isNull()).alias("bad"),
+    ).first()
+    repeated = staged.where("id is not null").groupBy("id").count().where("count > 1")
+    return stats["rows"], stats["bad"] == 0 and repeated.isEmpty()
+
+
+def offending_records(staged: DataFrame) -> DataFrame:
     """Value errors and key violations of the staged records, in one frame."""
     errors = staged.select("file_id", "record_no", F.explode("__errors").alias("e")).select(
         "file_id", "record_no", F.lit("value").alias("kind"), F.col("e.column_name").alias("detail"),
@@ -97,14 +111,7 @@ def _offenders(staged: DataFrame, existing: DataFrame | None) -> DataFrame:
     repeated = ids.join(counts.select("id"), "id", "left_semi").select(
         "file_id", "record_no", F.lit("key").alias("kind"), F.lit("repeated").alias("detail"),
         F.col("id").cast("string").alias("value"))
-    out = errors.unionByName(nulls).unionByName(repeated)
-    if existing is not None:
-        present = keys_present(ids, "id", existing)
-        known = ids.join(present, "id", "left_semi").select(
-            "file_id", "record_no", F.lit("key").alias("kind"), F.lit("existing").alias("detail"),
-            F.col("id").cast("string").alias("value"))
-        out = out.unionByName(known)
-    return out
+    return errors.unionByName(nulls).unionByName(repeated)
 
 
 def load_replace(store: TableStore, table: str, files: DataFrame) -> LoadOutcome:
@@ -132,13 +139,7 @@ def load_replace(store: TableStore, table: str, files: DataFrame) -> LoadOutcome
         return LoadOutcome(verdicts, _summary(spark, files_total, 0, 0, rows_now, started))
 
     staged = stage(store, table, files)
-    stats = staged.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("error_fields") > 0).alias("error_records"),
-        F.count_if(F.col("id").isNull() & (F.col("error_fields") == 0)).alias("null_ids"),
-    ).first()
-    repeated = staged.where("id is not null").groupBy("id").count().where("count > 1").limit(1).count()
-    ok = stats["error_records"] == 0 and stats["null_ids"] == 0 and repeated == 0
+    rows, ok = judge(staged)
     per_file = staged.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
     status = F.lit("loaded" if ok else "rejected")
     reason = F.lit(None).cast("string") if ok else F.lit("batch has value or key errors")
@@ -149,12 +150,12 @@ def load_replace(store: TableStore, table: str, files: DataFrame) -> LoadOutcome
     if ok:
         path = staged.select("__staged_path").first()
         path = path[0] if path else store.write(spark.createDataFrame([], LANDING_SCHEMA), store.data_path(table))
-        store.replace(table, path, LANDING_NAMES, {"load": "replace", "rows": stats["rows"]})
-        loaded_files, loaded_rows, offenders = files_total, stats["rows"], None
+        store.replace(table, path, LANDING_NAMES, {"load": "replace", "rows": rows})
+        loaded_files, loaded_rows, offenders = files_total, rows, None
     else:
         store.record(table, {"load": "replace", "status": "rejected"})
         loaded_files, loaded_rows = 0, 0
-        offenders = _offenders(staged, None)
+        offenders = offending_records(staged)
     rows_now = store.read(table, LANDING_SCHEMA).count()
     return LoadOutcome(verdicts, _summary(spark, files_total, loaded_files, loaded_rows, rows_now, started), offenders)
 
@@ -184,10 +185,24 @@ def _file_facts(staged: DataFrame, heads: DataFrame, files: DataFrame, existing:
     )
 
 
-def load_append(store: TableStore, table: str, files: DataFrame, compact_after: int = 100) -> LoadOutcome:
+def _loaded_by(store: TableStore, table: str, run: str | None) -> set[int]:
+    """Files that the load ``run`` appended before it was stopped; only the last load can be run again."""
+    found: set[int] = set()
+    for commit in store.latest(table) if run else ():
+        label = commit.meta.get("load_run")
+        if label == run:
+            found.add(commit.meta["file_id"])
+        elif label is not None:
+            break
+    return found
+
+
+def load_append(store: TableStore, table: str, files: DataFrame, compact_after: int = 100,
+                run: str | None = None) -> LoadOutcome:
     """Append each export file, in export order, as one all-or-nothing run.
 
     A rerun on the same files appends nothing more: their ids are then known.
+    If the rerun names the same ``run``, files keep the verdict "loaded".
     Once more than ``compact_after`` commits follow the last full snapshot,
     the current files are committed as a new snapshot so reads stay short.
     """
@@ -198,9 +213,12 @@ def load_append(store: TableStore, table: str, files: DataFrame, compact_after:
     staged = stage(store, table, files)
     facts = _file_facts(staged, heads, files, existing).orderBy("exported_at", "file_id").collect()
 
+    before = _loaded_by(store, table, run)
     intrinsic = {}
     for f in facts:
-        if not f["header_ok"]:
+        if f["file_id"] in before:
+            intrinsic[f["file_id"]] = None
+        elif not f["header_ok"]:
             intrinsic[f["file_id"]] = "header width"
         elif f["error_records"]:
             intrinsic[f["file_id"]] = "value errors"
@@ -230,7 +248,7 @@ def load_append(store: TableStore, table: str, files: DataFrame, compact_after:
     for f in facts:
         fid = f["file_id"]
         reason = intrinsic[fid]
-        if reason is None and any(fid in s and any(a in s for a in accepted) for s in shared):
+        if reason is None and fid not in before and any(fid in s and any(a in s for a in accepted) for s in shared):
             reason = "id already in table"
         status = "loaded" if reason is None else "rejected"
         if reason is None:
@@ -239,16 +257,19 @@ def load_append(store: TableStore, table: str, files: DataFrame, compact_after:
                          f["rows"] if reason is None else 0))
 
     rows_loaded = sum(v[6] for v in verdicts)
-    with_rows = [v for v in verdicts if v[4] == "loaded" and v[6] > 0]
+    with_rows = [v for v in verdicts if v[4] == "loaded" and v[6] > 0 and v[0] not in before]
     if with_rows:
+        # One task, and so one data file, for each FILE_ROWS records of an export file.
+        accepted_rows = staged.where(F.col("file_id").isin([v[0] for v in with_rows])).repartition(
+            "file_id", F.floor(F.col("record_no") / FILE_ROWS))
         path = store.write(
-            staged.where(F.col("file_id").isin([v[0] for v in with_rows])).select("file_id", *LANDING_NAMES),
+            accepted_rows.select("file_id", *LANDING_NAMES),
             store.data_path(table, "append"),
             partition_by=["file_id"],
         )
         for v in with_rows:
             store.append(table, f"{path}/file_id={v[0]}", LANDING_NAMES,
-                         {"load": "append", "file_id": v[0], "file_name": v[1], "rows": v[6]})
+                         {"load": "append", "file_id": v[0], "file_name": v[1], "rows": v[6], "load_run": run})
     if compact_after and len(store.commits(table, since_snapshot=True)) > compact_after:
         store.compact(table, {"load": "append"})
     rows_now = store.read(table, LANDING_SCHEMA).count()
@@ -257,9 +278,13 @@ def load_append(store: TableStore, table: str, files: DataFrame, compact_after:
 
 
 def keep_outcome(store: TableStore, outcome: LoadOutcome, label: str) -> None:
-    """Write a load's verdicts, summary and offenders as tables beside the landing table."""
+    """Write a load's verdicts, summary and offenders as tables beside the landing table.
+
+    What the same load wrote before it was stopped and run again stays.
+    """
     for name, df in (("load_verdicts", outcome.verdicts), ("load_summary", outcome.summary),
                      ("load_offenders", outcome.offenders)):
-        if df is not None:
+        last = next(store.latest(name), None)
+        if df is not None and (last is None or last.meta.get("load_run") != label):
             path = store.write(df.withColumn("load_run", F.lit(label)), store.data_path(name, label))
             store.append(name, path, meta={"load_run": label})

@@ -55,8 +55,8 @@ class ExportAppender:
         self.store, self.table = store, table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        outcome = loads.load_append(self.store, self.table, batch)
-        loads.keep_outcome(self.store, outcome, f"stream-{batch_id}")
+        run = f"stream-{batch_id}"
+        loads.keep_outcome(self.store, loads.load_append(self.store, self.table, batch, run=run), run)
 
 
 def run_exports(
