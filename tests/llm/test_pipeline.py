@@ -26,3 +26,23 @@ def test_stages_take_empty_and_repeated_rows(spark, small):
         for _, stage in corpus_pipeline.STAGES:
             docs = stored(stage(spark, docs, small), "stage")
         assert docs.select("doc_id").distinct().count() == (2 if made_up else 0)
+
+
+def test_near_duplicates_with_null_and_repeated_ids(spark, small):
+    def text(topic: str) -> str:
+        return " ".join(f"{topic}{i}" for i in range(60))
+
+    rows = [(None, text("a")), (None, text("b")), (None, text("b")), (7, text("c")), (7, text("d")), (3, text("c")), (None, text("d"))]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], read_table(spark, small, "documents").schema)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, small)
+    assert kept.columns == docs.columns
+    assert sorted((r["text"][0], r["doc_id"]) for r in kept.collect()) == [("a", None), ("b", None), ("c", 3), ("d", 7)]
+
+
+def test_mix_takes_part_of_a_source_without_ids(spark, small):
+    rows = [(None, f"w{i} " * 50, "en", source, 5) for source, n in (("a", 20), ("b", 20), ("c", 400)) for i in range(n)]
+    docs = spark.createDataFrame(rows, read_table(spark, small, "documents").schema)
+    mixed = corpus_pipeline.mix_sources(spark, docs, small)
+    assert mixed.columns == docs.columns
+    # Sources a and b are taken twice; c fills up the rest of 1.5 times the whole.
+    assert {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()} == {"a": 40, "b": 40, "c": 580}
