@@ -10,6 +10,7 @@ exact distance where they lie, and only each bucket's nearest few travel on.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
     ``queries`` are rows of the same columns as ``vectors``. Returns
     ``query_id``, ``rank`` (from 1), the id and ``score``, the distance in
     double precision; ties go to the smaller id. A vector that is null, zero,
-    or holds a null or non-finite component takes no part. All vectors must
-    have the length of the longest; others take no part either.
+    or holds a null or non-finite component takes no part. Vectors are
+    compared with those of their own length; each length has buckets of its
+    own, over at least ``axes`` coordinates.
 
     Equal vectors are indexed once, with their ``k + 1`` smallest ids: no
     query can return more of them. Groups of buckets are cut into chunks,
@@ -42,9 +44,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
     """
     usable = stored(_usable(vectors, id_col, vector_col), "vectors")
     asked = stored(_usable(queries, id_col, vector_col), "query-vectors")
-    length = usable.agg(F.max(F.size("vector"))).first()[0] or 1
-    usable, asked = (x.where(F.size("vector") == length) for x in (usable, asked))
-    axes = max(axes, 1 << (length - 1).bit_length())
 
     alike = Window.partitionBy("vector").orderBy("id")
     schema = f"ids array<long>, vector {usable.schema['vector'].dataType.simpleString()}, cell int"
@@ -53,23 +52,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
         .groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("ids"))
     )
     indexed = distinct.select("ids", "vector").mapInArrow(_hasher(tables, axes, 1, seed), schema)
-    group = F.expr(f"cell div {BUCKETS}")
-    indexed = stored(indexed.withColumn("group", group), "vector-index")
-    sizes = indexed.groupBy("group").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("parts"))
-    indexed = indexed.join(sizes, "group").select(
-        "ids", "vector", "cell", "group", F.pmod(F.xxhash64("ids"), F.col("parts")).cast("int").alias("part"))
+    group = {"length": F.size("vector"), "group": F.expr(f"cell div {BUCKETS}")}
+    indexed = stored(indexed.withColumns(group), "vector-index")
+    sizes = indexed.groupBy(*group).agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("parts"))
+    indexed = indexed.join(sizes, [*group]).select(
+        "ids", "vector", "cell", *group, F.pmod(F.xxhash64("ids"), F.col("parts")).cast("int").alias("part"))
     probing = (
         asked.distinct().select(F.array("id").alias("ids"), "vector")
         .mapInArrow(_hasher(tables, axes, probes, seed), schema)
-        .withColumn("group", group)
-        .join(sizes.select(F.col("group").alias("group"), F.col("parts").alias("parts")), "group")
-        .select("ids", "vector", "cell", "group", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        .withColumns(group)
+        .join(sizes.select(*[F.col(c).alias(c) for c in sizes.columns]), [*group])
+        .select("ids", "vector", "cell", *group, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     )
 
     def compare(key: tuple, asking: pa.Table, held: pa.Table) -> pa.Table:
         return _compare(asking, held, k)
 
-    found = probing.groupBy("group", "part").cogroup(indexed.groupBy("group", "part")).applyInArrow(
+    found = probing.groupBy(*group, "part").cogroup(indexed.groupBy(*group, "part")).applyInArrow(
         compare, "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "id")
     return (
@@ -89,24 +88,42 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def _hasher(tables: int, axes: int, probes: int, seed: int):
-    """A mapper that repeats each row for its vector's nearest ``probes`` signed axes in every table."""
-    signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), (tables, 3, axes))
+    """A mapper that repeats each row for its vector's nearest ``probes`` signed axes in every table.
+
+    Vectors longer than ``axes`` get as many axes as the next power of two.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 1_000):
-                rows = batch.slice(start, 1_000)
+            for rows in _of_one_length(batch, 1_000):
                 unit = _matrix(rows["vector"])
+                own_axes = max(axes, 1 << (unit.shape[1] - 1).bit_length())
+                signs = _signs(seed, tables, own_axes)
                 unit /= np.abs(unit).max(axis=1, keepdims=True)
                 unit = (unit / np.linalg.norm(unit, axis=1, keepdims=True)).astype(np.float32)
                 repeated = rows.take(np.repeat(np.arange(len(rows)), probes))
                 for table in range(tables):
-                    cells = table * 2 * axes + nearest_axes(unit, signs[table], probes)
+                    cells = table * 2 * own_axes + nearest_axes(unit, signs[table], probes)
                     yield repeated.append_column("cell", pa.array(cells.ravel(), pa.int32()))
 
     return hashed
 
 
+@cache
+def _signs(seed: int, tables: int, axes: int) -> np.ndarray:
+    """The random signs of every table's three turns."""
+    return np.random.default_rng(seed).choice(np.float32([-1, 1]), (tables, 3, axes))
+
+
+def _of_one_length(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, up to ``most`` at a time, whose vectors have one length."""
+    lengths = pc.list_value_length(batch["vector"])
+    for length in pc.unique(lengths):
+        rows = batch.filter(pc.equal(lengths, length))
+        for start in range(0, len(rows), most):
+            yield rows.slice(start, most)
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as the rows of a matrix, in double precision."""
     whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors

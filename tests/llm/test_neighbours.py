@@ -35,3 +35,13 @@ def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0, 2.5]), (1, [1.0, 2.5])], "vec_id long, embedding array<double>")
     assert [(r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in nearest(table, table.where("vec_id = 0")).collect()] == [(0, 1, 1, 0.5)]
     assert nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_each_length_is_a_space_of_its_own(spark):
+    rng = np.random.default_rng(2)
+    lengths = {i: 24 if i < 300 else 300 for i in range(500)} | {500: 25}
+    rows = [(i, rng.normal(size=n).tolist()) for i, n in lengths.items()]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest(table, table.where("vec_id % 50 = 0")).collect()
+    assert {r["query_id"] for r in found} == set(range(0, 500, 50)) and len(found) == 100
+    assert all(lengths[r["query_id"]] == lengths[r["vec_id"]] for r in found)
