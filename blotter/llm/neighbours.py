@@ -5,6 +5,7 @@ spreads a unit vector over ``axes`` coordinates; its bucket is the nearest
 signed axis. Every vector is indexed once in each table, and a query looks
 into the buckets of its nearest signed axes. Candidates are compared by their
 exact distance where they lie, and only each bucket's nearest few travel on.
+A query that finds too few there looks into every bucket of one table.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
     double precision; ties go to the smaller id. A vector that is null, zero,
     or holds a null or non-finite component takes no part. Vectors are
     compared with those of their own length; each length has buckets of its
-    own, over at least ``axes`` coordinates.
+    own, over at least ``axes`` coordinates. A query has fewer than ``k`` rows
+    only if there are no more such vectors.
 
     Equal vectors are indexed once, with their ``k + 1`` smallest ids: no
     query can return more of them. Groups of buckets are cut into chunks,
@@ -57,25 +59,34 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
     sizes = indexed.groupBy(*group).agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("parts"))
     indexed = indexed.join(sizes, [*group]).select(
         "ids", "vector", "cell", *group, F.pmod(F.xxhash64("ids"), F.col("parts")).cast("int").alias("part"))
-    probing = (
-        asked.distinct().select(F.array("id").alias("ids"), "vector")
-        .mapInArrow(_hasher(tables, axes, probes, seed), schema)
-        .withColumns(group)
-        .join(sizes.select(*[F.col(c).alias(c) for c in sizes.columns]), [*group])
-        .select("ids", "vector", "cell", *group, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    )
+    parts = sizes.select(*[F.col(c).alias(c) for c in sizes.columns])
 
     def compare(key: tuple, asking: pa.Table, held: pa.Table) -> pa.Table:
         return _compare(asking, held, k)
 
-    found = probing.groupBy(*group, "part").cogroup(indexed.groupBy(*group, "part")).applyInArrow(
-        compare, "query_id long, id long, score double")
-    order = Window.partitionBy("query_id").orderBy("score", "id")
-    return (
-        found.groupBy("query_id", "id").agg(F.min("score").alias("score"))
-        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        .select("query_id", "rank", F.col("id").alias(id_col), "score")
-    )
+    def found(asking: DataFrame, tables: int, probes: int | None) -> DataFrame:
+        probing = (
+            asking.select(F.array("id").alias("ids"), "vector")
+            .mapInArrow(_hasher(tables, axes, probes, seed), schema)
+            .withColumns(group).join(parts, [*group])
+            .select("ids", "vector", "cell", *group, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        )
+        near = probing.groupBy(*group, "part").cogroup(indexed.groupBy(*group, "part")).applyInArrow(
+            compare, "query_id long, id long, score double")
+        order = Window.partitionBy("query_id").orderBy("score", "id")
+        return (
+            near.groupBy("query_id", "id").agg(F.min("score").alias("score"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("query_id", "rank", F.col("id").alias(id_col), "score")
+        )
+
+    asked = asked.distinct()
+    probed = stored(found(asked, tables, probes), "neighbours")
+    served = probed.where(F.col("rank") == k).select(F.col("query_id").alias("served"))
+    short = stored(asked.join(served, F.col("id") == F.col("served"), "left_anti"), "short-queries")
+    if short.isEmpty():
+        return probed
+    return probed.join(served, F.col("query_id") == F.col("served"), "left_semi").union(found(short, 1, None))
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -87,10 +98,11 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
         F.col("id").isNotNull() & F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False)))
 
 
-def _hasher(tables: int, axes: int, probes: int, seed: int):
+def _hasher(tables: int, axes: int, probes: int | None, seed: int):
     """A mapper that repeats each row for its vector's nearest ``probes`` signed axes in every table.
 
     Vectors longer than ``axes`` get as many axes as the next power of two.
+    Without ``probes``, rows are repeated for all signed axes.
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +113,7 @@ def _hasher(tables: int, axes: int, probes: int, seed: int):
                 signs = _signs(seed, tables, own_axes)
                 unit /= np.abs(unit).max(axis=1, keepdims=True)
                 unit = (unit / np.linalg.norm(unit, axis=1, keepdims=True)).astype(np.float32)
-                repeated = rows.take(np.repeat(np.arange(len(rows)), probes))
+                repeated = rows.take(np.repeat(np.arange(len(rows)), probes or 2 * own_axes))
                 for table in range(tables):
                     cells = table * 2 * own_axes + nearest_axes(unit, signs[table], probes)
                     yield repeated.append_column("cell", pa.array(cells.ravel(), pa.int32()))
@@ -130,8 +142,8 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return whole.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
 
 
-def nearest_axes(unit: np.ndarray, signs: np.ndarray, probes: int) -> np.ndarray:
-    """The signed axes nearest to each rotated vector, the nearest first."""
+def nearest_axes(unit: np.ndarray, signs: np.ndarray, probes: int | None) -> np.ndarray:
+    """The signed axes nearest to each rotated vector, the nearest first; all without ``probes``."""
     axes = signs.shape[1]
     turned = np.zeros((len(unit), axes), dtype=np.float32)
     turned[:, :unit.shape[1]] = unit

@@ -45,3 +45,16 @@ def test_each_length_is_a_space_of_its_own(spark):
     found = nearest(table, table.where("vec_id % 50 = 0")).collect()
     assert {r["query_id"] for r in found} == set(range(0, 500, 50)) and len(found) == 100
     assert all(lengths[r["query_id"]] == lengths[r["vec_id"]] for r in found)
+
+
+def test_few_vectors_are_all_found(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(size=64 if i < 11 else 400).tolist()) for i in range(18)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest(table, table).collect()
+    assert sorted((r["query_id"], r["rank"]) for r in found) == [
+        (i, rank) for i in range(18) for rank in range(1, 11 if i < 11 else 7)]
+    for query in range(18):
+        distance = {i: float(np.linalg.norm(np.subtract(v, rows[query][1])))
+                    for i, v in rows if i != query and len(v) == len(rows[query][1])}
+        assert [r["vec_id"] for r in sorted(found) if r["query_id"] == query] == sorted(distance, key=distance.get)
