@@ -36,7 +36,7 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     Returns the two ids, ``shared``, ``shingles`` (the item's) and
     ``containment``, each pair once. Case and punctuation don't count. Null
     texts and texts of fewer than ``shingle_words`` words match nothing. Items
-    with equal texts are all reported.
+    with equal texts are all reported. Document ids may be null or repeated.
     """
     listed = stored(
         items.select(F.col(item_id_col).alias("item"), words(F.col(item_text_col)).alias("words"))
@@ -49,15 +49,18 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     hashes = F.array_sort(F.transform("held", lambda s: F.xxhash64(*[F.get(F.split(s, " "), F.lit(k)) for k in range(shingle_words)])))
     sketches = stored(distinct.select("item_key", F.explode(F.slice(hashes, F.lit(1), length)).alias("hash")), "sketches")
 
-    shingled = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    shingled = texts.select("id", "text_hash", words(F.col("text")).alias("words"))
     candidates = stored(
-        shingled.select("id", F.explode(_shingles(F.col("words"), shingle_words, F.xxhash64)).alias("hash"))
-        .join(broadcast_if_small(sketches), "hash").select("id", "item_key").distinct(), "candidates")
-    to_verify = stored(candidates.groupBy("id").agg(F.collect_list("item_key").alias("item_keys")), "documents-to-verify")
+        shingled.select("id", "text_hash", F.explode(_shingles(F.col("words"), shingle_words, F.xxhash64)).alias("hash"))
+        .join(broadcast_if_small(sketches), "hash").select("id", "text_hash", "item_key").distinct(), "candidates")
+    to_verify = stored(
+        candidates.groupBy(F.col("id").alias("found_id"), F.col("text_hash").alias("found_hash"))
+        .agg(F.collect_list("item_key").alias("item_keys")), "documents-to-verify")
+    same_text = F.col("id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
 
     held = (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .join(broadcast_if_small(to_verify), "id").withColumn("words", words(F.col("text")))
+        texts.join(broadcast_if_small(to_verify), same_text).withColumn("words", words(F.col("text")))
         .select("id", "item_keys", F.array_distinct(
             _shingles(F.col("words"), shingle_words, lambda *w: F.concat_ws(" ", *w))).alias("doc_held"))
         .select("id", F.explode("item_keys").alias("item_key"), "doc_held")

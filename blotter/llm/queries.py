@@ -63,9 +63,10 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the lines that ten or more documents share."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     row = ["doc_id", "text_hash"]
-    bitmaps = stored(lines.keep_bitmaps(docs, row, min_docs=10), "bitmaps")
+    bitmaps = stored(lines.keep_bitmaps(docs, row, min_docs=10), "bitmaps").withColumnsRenamed({c: f"_{c}" for c in row})
+    same_row = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash"))
     kept = lines.kept_text(F.col("text"), F.col("keep"))
-    return docs.join(lines.broadcast_if_small(bitmaps, 200_000), row, "left").select(
+    return docs.join(lines.broadcast_if_small(bitmaps, 200_000), same_row, "left").select(
         "doc_id", F.size(lines.split_lines(F.col("text"))).cast("long").alias("n_lines"),
         F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"), F.sha2(kept, 256).alias("kept_sha256"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from blotter.llm import decontamination, queries
 from blotter.llm.common import stored
 from blotter.session import read_table
 
@@ -46,3 +47,20 @@ def test_mix_takes_part_of_a_source_without_ids(spark, small):
     assert mixed.columns == docs.columns
     # Sources a and b are taken twice; c fills up the rest of 1.5 times the whole.
     assert {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()} == {"a": 40, "b": 40, "c": 580}
+
+
+def test_benchmark_items_in_documents_with_null_and_repeated_ids(spark, small):
+    item = read_table(spark, small, "benchmark").where("size(split(text, ' ')) > 9").first()["text"]
+    rows = [(None, f"before {item} after"), (None, "clean a"), (5, f"{item} again"), (5, "clean b")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], read_table(spark, small, "documents").schema)
+    found = decontamination.contained_items(docs, read_table(spark, small, "benchmark"))
+    assert {r["doc_id"] for r in found.collect()} == {None, 5}
+    kept = corpus_pipeline.drop_contaminated(spark, docs, small)
+    assert sorted(r["text"] for r in kept.collect()) == ["clean a", "clean b"]
+
+
+def test_shared_lines_of_documents_without_ids_go(spark, small, tmp_path):
+    rows = [(None, f"own {i}\nshared", "en", "s", 5) for i in range(12)]
+    docs = spark.createDataFrame(rows, read_table(spark, small, "documents").schema)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert [r["n_dropped"] for r in queries.repeated_lines(spark, str(tmp_path)).collect()] == [1] * 12
