@@ -51,7 +51,10 @@ def _table(counts: dict[int, Counter]) -> pd.DataFrame:
 
 
 def sample_rows(rows: DataFrame, bound: int, total: int) -> DataFrame:
-    """About ``bound`` of ``total`` rows, or all if there are fewer; the same ones each time."""
+    """About ``bound`` of ``total`` rows, or all if there are fewer; the same ones each time.
+
+    Rows are picked by all their columns, so an id thins out null and repeated texts too.
+    """
     if total <= bound:
         return rows
-    return rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int((1 << 30) * bound / total))
+    return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 30)) < int((1 << 30) * bound / total))

@@ -69,10 +69,11 @@ def fit_quality(labelled: DataFrame, max_ngrams: int = 50_000, min_docs: int = 3
 
     Class counts cover all rows. The support vector model is fitted on about
     ``fit_rows`` of them; the ``max_ngrams`` most common n-grams found in at
-    least ``min_docs`` texts have weights. If a class has no rows, every text
-    scores the share of good rows, or 0.5 without any.
+    least ``min_docs`` texts have weights. Null or equal texts are sampled like
+    others if a further column, such as an id, tells them apart. If a class has
+    no rows, every text scores the share of good rows, or 0.5 without any.
     """
-    labelled = labelled.where(F.col("label").isin(0, 1)).select("text", F.col("label").cast("int").alias("label"))
+    labelled = labelled.where(F.col("label").isin(0, 1)).withColumn("label", F.col("label").cast("int"))
     totals = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     if len(totals) < 2:
         share = 0.5 if not totals else float(*totals)

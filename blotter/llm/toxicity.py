@@ -53,10 +53,11 @@ def fit_severity(labelled: DataFrame, max_features: int = 200, fit_rows: int = 1
     so a text without known words is clean, and no length hides an insult. Labels say whether a text
     is toxic, not how much: toxic texts are graded 1 to ``GRADES`` by how many
     word beginnings they have that are all but confined to toxic texts. The regression is
-    fitted on about ``fit_rows`` rows. If a class has no rows, no text is
-    toxic, or every text if all rows are.
+    fitted on about ``fit_rows`` rows. Null or equal texts are sampled like
+    others if a further column, such as an id, tells them apart. If a class has
+    no rows, no text is toxic, or every text if all rows are.
     """
-    labelled = labelled.where(F.col("label").isin(0, 1)).select("text", F.col("label").cast("int").alias("label"))
+    labelled = labelled.where(F.col("label").isin(0, 1)).withColumn("label", F.col("label").cast("int"))
     totals = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     if len(totals) < 2:
         return SeverityModel({}, (-30.0 if 1 in totals else 30.0,) * GRADES)

@@ -283,6 +283,17 @@ def test_severity_is_ordered(spark):
     assert toxicity.fit_severity(spark.createDataFrame([], "text string, label int")).above("a")[0] < 0.01
 
 
+@pytest.mark.parametrize("module, fit, solver", [
+    (quality, quality.fit_quality, "hinge_descent"), (toxicity, toxicity.fit_severity, "cumulative_link")])
+def test_null_texts_are_sampled_like_others(spark, monkeypatch, module, fit, solver):
+    rows = spark.range(4_000).select(F.col("id").alias("doc_id"), F.expr("if(id % 4 = 0, concat('word ', id), null)").alias("text"),
+                                     (F.col("id") % 2).cast("int").alias("label"))
+    fitted, solve = [], getattr(module, solver)
+    monkeypatch.setattr(module, solver, lambda found, *rest: fitted.append(len(found)) or solve(found, *rest))
+    fit(rows, fit_rows=400)
+    assert 300 < fitted[0] < 500
+
+
 def test_ordinal_model_separates_grades():
     rng = np.random.default_rng(12)
     grades = rng.integers(0, 4, 600)
