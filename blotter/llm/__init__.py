@@ -12,6 +12,9 @@ Each module holds one operator that takes DataFrames and column names:
 * ``decontamination`` -- test items contained in documents.
 * ``sharding``        -- documents cut into shards of near equal size.
 * ``licenses``        -- licence notices by phrase and by set similarity.
+* ``overlap``         -- documents that share most of their word shingles.
+* ``divergence``      -- how sources differ in the words that they use.
+* ``phrases``         -- phrases whose words stand together more often than apart.
 
 ``queries`` applies them to a folder of tables. Nothing else in the library
 imports this package.

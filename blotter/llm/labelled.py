@@ -36,7 +36,8 @@ def feature_counts(rows: DataFrame, features: Callable[[str | None], Iterable[st
                 if sum(map(len, counts.values())) > HELD:
                     yield _table(counts)
                     counts = {0: Counter(), 1: Counter()}
-        yield _table(counts)
+        if any(counts.values()):  # A task may have no rows.
+            yield _table(counts)
 
     return (
         rows.select("text", "label").mapInPandas(count, "feature string, positive long, negative long")

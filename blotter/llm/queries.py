@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import decontamination, language, licenses, lines, mixing, neighbours, quality, sharding, simhash, toxicity
+from blotter.llm import (
+    decontamination, divergence, language, licenses, lines, mixing, neighbours, overlap, phrases, quality, sharding, simhash,
+    toxicity,
+)
 from blotter.llm.common import broadcast_if_small, stored, word_count
 from blotter.session import read_table
 
@@ -130,3 +133,18 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_union(labels("places"), labels("notices"))), ",").alias("labels"),
         F.when(F.size("places") > 0, 1.0).otherwise(
             F.coalesce(F.array_max(F.col("notices.containment")), F.lit(0.0))).alias("score"))
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.8 or more over five-word shingles."""
+    return overlap.overlapping_documents(read_table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in their words, and the words that mark them."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words of each language."""
+    return phrases.collocations(read_table(spark, folder, "documents"))

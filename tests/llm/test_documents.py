@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from blotter.llm import decontamination, language, licenses, lines, mixing, quality, sharding, simhash, toxicity
 from blotter.llm.common import stored, word_count
 from blotter.llm.components import connected_components
+from blotter.llm.labelled import feature_counts
 
 SPACES = r"[\x20\x09-\x0D]"
 #: Made up: no words, white space only, control and no-break characters, one long word, non-ASCII capitals.
@@ -322,3 +323,10 @@ def test_ngram_counts_are_exact():
     codes, counts = language.count_ngrams("Ab, ab")
     decoded = {"".join(chr(c >> s & 0x1FFFFF) for s in (42, 21, 0) if c >> s & 0x1FFFFF): n for c, n in zip(codes.tolist(), counts.tolist())}
     assert decoded == {"a": 2, "b": 2, " a": 2, "ab": 2, "b ": 2, " ab": 2, "ab ": 2, "b a": 1}
+
+
+def test_counts_of_tasks_without_rows(spark):
+    rows = spark.createDataFrame([("good text", 1), ("Bad!", 0)], "text string, label int").repartition(6)
+    found = feature_counts(rows, str.split).collect()
+    assert sorted(tuple(r) for r in found) == [("Bad!", 0, 1), ("good", 1, 0), ("text", 1, 0)]
+    assert quality.fit_quality(rows).score("good text") >= 0 and toxicity.fit_severity(rows).above("x")[0] < 0.5
