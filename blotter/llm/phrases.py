@@ -1,12 +1,13 @@
 """Phrases whose words stand together more often than apart.
 
 Counts are kept as stripes: each prefix has a counter of the words that follow
-it. Tasks fill stripes of their own, which are then merged entry by entry. The
-stripes of one prefix length come from one reading of the texts and only hold
-prefixes and words that are frequent themselves. From the merged stripes come
-the longer phrases, the totals of each phrase's parts, and how much of a phrase
-is taken up by a longer one. An entry is a row, so a common prefix with very
-many next words never has to fit in one place.
+it. Tasks fill stripes of their own, which are then merged entry by entry. From
+the merged stripes come the longer phrases, the totals of each phrase's parts,
+and how much of a phrase is taken up by a longer one. An entry is a row, so a
+common prefix with very many next words never has to fit in one place.
+
+A first reading of the texts adds up small counters, each shared by several
+words and pairs of words. Stripes leave out what a counter shows to be rare.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,14 +27,15 @@ from blotter.llm.common import stored
 #: Stripe entries that a task holds before it passes them on, and bytes of text that it splits at once.
 HELD = 500_000
 BLOCK = 1 << 22
-#: Bits of the filter that tells tasks which phrases may be frequent. Its size is fixed; when it fills up,
-#: tasks count more phrases than needed, and the exact counts still decide.
-FILTER_BITS = 24
+#: Least and greatest number of counters, as powers of two. A corpus that fills the greatest number has more
+#: phrases counted than needed; the exact counts decide all the same.
+FEWEST, MOST = 20, 27
+#: Counters that are added up together, as a power of two.
+SLICE = 16
 
 #: Punctuation and line ends part phrases; a byte that no UTF-8 text has stands for them.
 _CUT = b"\xff"
 _BYTES = bytes(255 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
-_STRIPES = "lang string, prefix string, word string, n long"
 
 
 def collocations(docs: DataFrame, max_words: int = 4, min_count: int = 30, absorbed: int = 80, top: int = 2000,
@@ -52,17 +55,11 @@ def collocations(docs: DataFrame, max_words: int = 4, min_count: int = 30, absor
     the more frequent phrase, then to byte order. Null and empty texts add nothing.
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    words = stored(_merged(texts, 1, {}), "word-counts")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    found, filters = [words.where(F.col("n") >= min_count)], {}
-    for length in range(2, max_words + 1):
-        filters[length - 1] = _phrase_filter(found[-1])
-        found.append(stored(_merged(texts, length, filters).where(F.col("n") >= min_count), "phrase-stripes"))
-    stripes = found[0]
-    for longer in found[1:]:
-        stripes = stripes.unionByName(longer)
+    stripes = stored(_merged(texts, max_words, _common(texts, min_count)).where(
+        (F.col("n") >= min_count) | F.col("word").isNull()), "phrase-stripes")
+    totals = stripes.where("word is null").select("lang", "n")
     phrase = F.concat_ws(" ", F.when(F.col("prefix") != "", F.col("prefix")), "word")
-    counts = stored(stripes.select("lang", phrase.alias("phrase"), F.col("n").alias("a")), "phrase-counts")
+    counts = stored(stripes.where("word is not null").select("lang", phrase.alias("phrase"), F.col("n").alias("a")), "phrase-counts")
 
     split = F.split("phrase", " ")
     phrases = counts.withColumn("words", split).where(F.size("words") > 1)
@@ -88,25 +85,27 @@ def _big(number: int) -> str:
     return f"cast({number} as decimal(19,0))"
 
 
-def _merged(texts: DataFrame, length: int, filters: dict[int, np.ndarray]) -> DataFrame:
-    """Stripes of phrases of ``length`` words, all tasks' merged; ``filters`` tell which shorter ones are frequent."""
+def _merged(texts: DataFrame, max_words: int, common: np.ndarray) -> DataFrame:
+    """Stripes of phrases of up to ``max_words`` words, all tasks' merged.
+
+    Single words have an empty prefix; the row without a word counts all words.
+    """
 
     def stripes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[str, _Stripes] = {}
         for frame in frames:
             for lang, of_lang in frame.groupby("lang")["text"]:
-                own = found.setdefault(lang, _Stripes(lang, length, filters))
+                own = found.setdefault(lang, _Stripes(lang))
                 for block in _blocks(of_lang):
-                    own.add(block)
-                    if len(own.counts) > HELD:
+                    own.add(block, max_words, common)
+                    if len(own) + len(own.counts) > HELD:
                         yield own.table()
-                        own = found[lang] = _Stripes(lang, length, filters)
+                        own = found[lang] = _Stripes(lang)
         for own in found.values():
-            if own.counts:
-                yield own.table()
+            yield own.table()
 
-    return texts.where("text is not null").mapInPandas(stripes, _STRIPES).groupBy("lang", "prefix", "word").agg(
-        F.sum("n").alias("n"))
+    return texts.where("text is not null").mapInPandas(stripes, "lang string, prefix string, word string, n long").groupBy(
+        "lang", "prefix", "word").agg(F.sum("n").alias("n"))
 
 
 def _blocks(texts: pd.Series) -> Iterator[list[bytes]]:
@@ -130,84 +129,101 @@ def _words(pieces: list[bytes]) -> list[bytes]:
     return _CUT.join(pieces).replace(_CUT, b" \xff ").split()
 
 
-class _Stripes(dict):
-    """A task's stripes of one language; as a dict, the number of each word (0: not frequent)."""
+class _Words(dict):
+    """The number of each word that a task has met in a language, and the words' hashes; 0 parts pieces."""
 
-    def __init__(self, lang: str, length: int, filters: dict[int, np.ndarray]):
+    def __init__(self, lang: str):
         super().__init__({_CUT: 0})
-        self.lang, self.length, self.filters = lang, length, filters
-        self.counts: Counter = Counter()
-        self.words, self.hashes = [_CUT], [0]
+        self.lang, self.seed, self.hashes = lang, xxhash.xxh32_intdigest(lang.encode()), [0]
 
     def __missing__(self, word: bytes) -> int:
-        value = _word_hash(self.lang, word)
-        number = len(self.words) if _may_hold(self.filters[1], _phrase_hash([np.array([value], np.uint64)]))[0] else 0
-        if number:
-            self.words.append(word)
-            self.hashes.append(value)
-        self[word] = number
+        self[word] = number = len(self.hashes)
+        self.hashes.append(xxhash.xxh64_intdigest(word, self.seed))
         return number
 
-    def add(self, words: list[bytes]) -> None:
-        """Count the phrases of a run of words."""
-        if self.length == 1:
-            self.counts.update(words)
-            del self.counts[_CUT]
-            return
+    def numbered(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's number and hash, and the hash of each word with the next; 0 across a cut."""
         numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        starts = len(numbers) - self.length + 1
-        if starts < 1:
-            return
-        at = np.flatnonzero(np.logical_and.reduce([numbers[i:starts + i] > 0 for i in range(self.length)]))
-        if self.length > 2:
-            hashes = np.array(self.hashes, np.uint64)[numbers]
-            for first in (0, 1):
-                shorter = _phrase_hash([hashes[at + first + i] for i in range(self.length - 1)])
-                at = at[_may_hold(self.filters[self.length - 1], shorter)]
-        self.counts.update(zip(*(numbers[at + i].tolist() for i in range(self.length))))
+        hashes = np.array(self.hashes, np.uint64)[numbers]
+        pairs = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ (hashes[1:] >> np.uint64(7))
+        pairs = (pairs ^ (pairs >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
+        return numbers, hashes, np.where((numbers[:-1] > 0) & (numbers[1:] > 0), pairs, np.uint64(0))
 
-    def table(self) -> pd.DataFrame:
-        if self.length == 1:
-            return pd.DataFrame({"lang": self.lang, "prefix": "", "word": [w.decode() for w in self.counts],
-                                 "n": list(self.counts.values())})
-        text = [w.decode(errors="replace") for w in self.words]
-        prefixes = [" ".join([text[i] for i in phrase[:-1]]) for phrase in self.counts]
-        return pd.DataFrame({"lang": self.lang, "prefix": prefixes, "word": [text[p[-1]] for p in self.counts],
-                             "n": list(self.counts.values())})
 
+class _Stripes(_Words):
+    """A task's stripes of one language."""
 
-def _word_hash(lang: str, word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word, xxhash.xxh32_intdigest(lang.encode()))
+    def __init__(self, lang: str):
+        super().__init__(lang)
+        self.counts: Counter = Counter()
+        self.total = 0
+
+    def add(self, words: list[bytes], max_words: int, common: np.ndarray) -> None:
+        """Count the phrases of a run of words that may be frequent."""
+        numbers, hashes, pairs = self.numbered(words)
+        self.total += int(np.count_nonzero(numbers))
+        self.counts.update(zip(numbers[(numbers > 0) & _is_common(common, hashes)].tolist()))
+        joined = (pairs > 0) & _is_common(common, pairs)
+        starts = joined
+        for length in range(2, max_words + 1):
+            at = np.flatnonzero(starts)
+            self.counts.update(zip(*(numbers[at + i].tolist() for i in range(length))))
+            starts = starts[:-1] & joined[length - 1:]
 
+    def table(self) -> pd.DataFrame:
+        words = [word.decode(errors="replace") for word in self]
+        return pd.DataFrame({
+            "lang": self.lang, "prefix": ["", *(" ".join([words[i] for i in phrase[:-1]]) for phrase in self.counts)],
+            "word": [None, *(words[phrase[-1]] for phrase in self.counts)], "n": [self.total, *self.counts.values()]})
 
-def _phrase_hash(words: list[np.ndarray]) -> np.ndarray:
-    """One hash for each row of word hashes."""
-    value = np.zeros(len(words[0]), np.uint64)
-    for word in words:
-        value = (value ^ word) * np.uint64(0x9E3779B97F4A7C15)
-        value ^= value >> np.uint64(29)
-    return value
 
+def _is_common(common: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the counters of these hashes reach the wanted count; ``common`` has a bit for each."""
+    place = hashes >> np.uint64(64 - 3 - int(len(common)).bit_length() + 1)
+    return (common[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
-def _may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes >> np.uint64(64 - FILTER_BITS)
-    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
+def _common(texts: DataFrame, min_count: int) -> np.ndarray:
+    """A bit for each counter that reaches ``min_count`` over all words and pairs of words.
 
-def _phrase_filter(phrases: DataFrame) -> np.ndarray:
-    """A bit for each phrase's hash. Tasks set bits of their own filter; only filters reach the driver, one by one."""
+    There is about one counter for 16 bytes of text. Tasks count up to 255;
+    their counters are added up slice by slice, and only bits reach the driver.
+    """
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    bits = min(max(FEWEST, (size // 16).bit_length()), MOST)
+    enough = min(min_count, 255)
 
-    def set_bits(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.zeros(1 << FILTER_BITS, bool)
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters, words = np.zeros(1 << bits, np.uint8), {}
         for frame in frames:
-            for lang, prefix, word in zip(frame["lang"], frame["prefix"], frame["word"]):
-                words = [*(prefix.encode().split(b" ") if prefix else []), word.encode()]
-                value = _phrase_hash([np.array([_word_hash(lang, w)], np.uint64) for w in words])
-                bits[value >> np.uint64(64 - FILTER_BITS)] = True
-        yield pd.DataFrame({"bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    filters = phrases.select("lang", "prefix", "word").coalesce(16).mapInPandas(set_bits, "bits binary")
-    whole = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    for row in filters.toLocalIterator():
-        whole |= np.frombuffer(row["bits"], np.uint8)
-    return whole
+            for lang, of_lang in frame.groupby("lang")["text"]:
+                for block in _blocks(of_lang):
+                    own = words.setdefault(lang, _Words(lang))
+                    numbers, hashes, pairs = own.numbered(block)
+                    places, counts = np.unique(
+                        np.concatenate([hashes[numbers > 0], pairs[pairs > 0]]) >> np.uint64(64 - bits), return_counts=True)
+                    counters[places] = np.minimum(counters[places] + counts, 255)
+                    if len(own) > HELD:
+                        del words[lang]
+        slices = counters.reshape(-1, 1 << SLICE)
+        for i in np.flatnonzero(slices.any(axis=1)).tolist():
+            yield pd.DataFrame({"slice": [i], "part": [TaskContext.get().partitionId() % 64], "counters": [slices[i].tobytes()]})
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        whole = np.zeros(1 << SLICE, np.int64)
+        for counters in rows["counters"]:
+            whole += np.frombuffer(counters, np.uint8)
+        return pd.DataFrame({"slice": rows["slice"][:1], "counters": [np.minimum(whole, 255).astype(np.uint8).tobytes()]})
+
+    def reached(rows: pd.DataFrame) -> pd.DataFrame:
+        whole = np.frombuffer(add_up(rows)["counters"][0], np.uint8)
+        return pd.DataFrame({"slice": rows["slice"][:1], "bits": [np.packbits(whole >= enough, bitorder="little").tobytes()]})
+
+    # Added up in two steps, so that no task gets the counters of all others.
+    parts = texts.where("text is not null").mapInPandas(count, "slice int, part int, counters binary")
+    slices = parts.groupBy("slice", "part").applyInPandas(add_up, "slice int, counters binary").groupBy(
+        "slice").applyInPandas(reached, "slice int, bits binary")
+    common = np.zeros((1 << bits - SLICE, 1 << SLICE - 3), np.uint8)
+    for row in slices.toLocalIterator():
+        common[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
+    return common.ravel()
