@@ -12,7 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +23,8 @@ _LOWER = {upper: upper + 32 for upper in range(65, 91)}
 #: Probabilities are whole numbers of this many parts.
 PARTS = 1_000_000_000
 #: Counts that a task holds before it passes them on.
-HELD = 500_000
+HELD = 1_000_000
+_COUNTS = ["lang", "source", "term", "n", "docs"]
 
 
 def source_divergence(docs: DataFrame, min_docs: int = 3, top: int = 200, text_col: str = "text", lang_col: str = "lang",
@@ -75,35 +76,37 @@ def _term_counts(texts: DataFrame) -> DataFrame:
         "lang", "digest").agg(F.min("text").alias("text")).join(small, ["lang", "digest"])
     return (
         alone.unionByName(one_of_each.select("lang", "text", "sources"))
-        .mapInPandas(_count_terms, "lang string, source string, term string, n long, docs long")
+        .mapInArrow(_count_terms, "lang string, source string, term string, n long, docs long")
         .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     )
 
 
-def _count_terms(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of each task's texts, weighted by how often each source holds them."""
     counts: dict[tuple[str, str], tuple[Counter, Counter]] = {}
     held = 0
 
-    def table() -> pd.DataFrame:
-        rows = [(lang, source, term, n, docs[term])
-                for (lang, source), (terms, docs) in counts.items() for term, n in terms.items()]
-        return pd.DataFrame(rows, columns=["lang", "source", "term", "n", "docs"])
+    def tables() -> Iterator[pa.RecordBatch]:
+        for (lang, source), (terms, docs) in counts.items():
+            names = [pa.repeat(pa.scalar(name, pa.string()), len(terms)) for name in (lang, source)]
+            yield pa.record_batch([*names, pa.array(list(terms), pa.string()), pa.array(list(terms.values()), pa.int64()),
+                                   pa.array([docs[term] for term in terms], pa.int64())], _COUNTS)
 
-    for frame in frames:
-        for lang, text, sources in zip(frame["lang"], frame["text"], frame["sources"]):
+    for batch in batches:
+        for lang, text, sources in zip(*(batch[name].to_pylist() for name in ("lang", "text", "sources"))):
             found = Counter(_TERM.findall(text.translate(_LOWER)))
-            for source, copies in sources.items():
+            if not found:
+                continue
+            for source, copies in sources:
                 terms, docs = counts.setdefault((lang, source), (Counter(), Counter()))
                 held -= len(terms)
                 terms.update(found if copies == 1 else {t: n * copies for t, n in found.items()})
                 docs.update(found.keys() if copies == 1 else dict.fromkeys(found, copies))
                 held += len(terms)
             if held > HELD:
-                yield table()
+                yield from tables()
                 counts, held = {}, 0
-    if held:
-        yield table()
+    yield from tables()
 
 
 def _probability(count: str, total: str, terms: str) -> Column:
