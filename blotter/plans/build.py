@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from blotter.plans import quality
 from blotter.plans.concurrency import run_all
 from blotter.plans.warehouse import Warehouse
-from blotter.sources.tables import TableStore
+from blotter.sources.tables import Changes, TableStore
 
 BUILD_SCHEMA = "relation_name string, kind string, status string, row_count bigint, failed_tests bigint"
 
@@ -74,7 +74,7 @@ def waves() -> list[list[str]]:
     return [[n for n in BUILD_ORDER if level[n] == d] for d in sorted(set(level.values()))]
 
 
-def _store_relation(store: TableStore, wh: Warehouse, name: str) -> int:
+def _store_relation(changes: Changes, wh: Warehouse, name: str) -> int:
     """Write (or, for the view, declare) one relation and return its row count."""
     df = wh[name]
     if name in VIEWS:
@@ -82,19 +82,20 @@ def _store_relation(store: TableStore, wh: Warehouse, name: str) -> int:
         return df.count()
     if name in SORTED_WITHIN_FILES:
         df = df.sortWithinPartitions(*SORTED_WITHIN_FILES[name])
-    path = store.write(df, store.data_path(name))
-    store.replace(name, path, df.columns, {"relation": name})
-    stored = store.read(name)
+    stored = changes.replace(name, df)
     wh.materialize(name, stored)
     return stored.count()
 
 
 def materialize_all(store: TableStore, landing: DataFrame, workers: int = 8) -> Warehouse:
     """Write every relation once, wave by wave, and return the warehouse over the stored copies."""
-    wh = Warehouse(landing)
-    for wave in waves():
-        run_all([lambda n=n: _store_relation(store, wh, n) for n in wave], workers)
-    return wh
+    def write(changes: Changes) -> Warehouse:
+        wh = Warehouse(landing)
+        for wave in waves():
+            run_all([lambda n=n: _store_relation(changes, wh, n) for n in wave], workers)
+        return wh
+
+    return store.change(write)
 
 
 def build_warehouse(store: TableStore, landing: DataFrame, workers: int = 8) -> tuple[DataFrame, DataFrame]:
@@ -102,10 +103,14 @@ def build_warehouse(store: TableStore, landing: DataFrame, workers: int = 8) ->
 
     Relations of one wave are independent and are built together, then
     tested together; a relation is skipped when any relation it reads,
-    directly or transitively, failed a test. Tables are replaced atomically
-    in ``store``, so a rerun after a stop rebuilds the same tables.
+    directly or transitively, failed a test. All tables of a build are
+    published together, so nobody reads parts of two builds.
     """
-    spark = store.spark
+    store.change(lambda changes: _build(changes, landing, workers))
+    return store.read("build_report"), store.read("check_report")
+
+
+def _build(changes: Changes, landing: DataFrame, workers: int) -> None:
     wh = Warehouse(landing)
     results: dict[str, tuple] = {}
     reports: list[DataFrame] = []
@@ -123,7 +128,7 @@ def build_warehouse(store: TableStore, landing: DataFrame, workers: int = 8) ->
                 results[name] = (name, kind, "skipped", None, None)
             else:
                 todo.append(name)
-        counts = run_all([lambda n=n: _store_relation(store, wh, n) for n in todo], workers)
+        counts = run_all([lambda n=n: _store_relation(changes, wh, n) for n in todo], workers)
         tests = [t for n in todo for t in quality.tests_of(n)]
         report = quality.run_tests(wh, tests, workers) if tests else None
         per_relation: dict[str, int] = {}
@@ -140,9 +145,5 @@ def build_warehouse(store: TableStore, landing: DataFrame, workers: int = 8) ->
     check_report = reports[0]
     for r in reports[1:]:
         check_report = check_report.unionByName(r)
-    path = store.write(check_report, store.data_path("check_report"))
-    store.replace("check_report", path, meta={"relation": "check_report"})
-    build = spark.createDataFrame([results[n] for n in BUILD_ORDER], BUILD_SCHEMA)
-    path = store.write(build, store.data_path("build_report"))
-    store.replace("build_report", path, meta={"relation": "build_report"})
-    return store.read("build_report"), store.read("check_report")
+    changes.replace("check_report", check_report)
+    changes.replace("build_report", changes.store.spark.createDataFrame([results[n] for n in BUILD_ORDER], BUILD_SCHEMA))

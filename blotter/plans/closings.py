@@ -1,8 +1,8 @@
 """Month-end closings: each month's exports and revisions, then the totals as known.
 
-The landing table lasts from one closing to the next. A closing's totals are
-committed last, so a rerun after a stop repeats the open closing, whose loads
-and merges then find their rows in place, and skips those that are done.
+The landing table lasts from one closing to the next. A closing's loads, merge
+and totals are published in one step, so a rerun after a stop does the open
+closing from its start and skips those that are done.
 """
 
 from __future__ import annotations
@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.plans.revisions import merge_into
+from blotter.plans.revisions import KEY, VERSION, feed_latest_versions
 from blotter.sources import loads
-from blotter.sources.tables import TableStore
+from blotter.sources.landing import to_landing
+from blotter.sources.merge import merge_versions
+from blotter.sources.tables import Changes, TableStore
 
 CLOSINGS = "month_end_closings"
 COUNTS = ["crime_count", "arrest_count", "domestic_count"]
@@ -25,33 +27,27 @@ def _month(stamp: str) -> Column:
 def close_months(store: TableStore, table: str, files: DataFrame, feed: DataFrame) -> DataFrame:
     """Close every month in which files were exported or versions received, in order."""
     months = files.select(_month("exported_at").alias("m")).union(feed.select(_month("received_at"))).distinct()
-    done = {c.meta["closing_month"] for c in store.commits(CLOSINGS)}
-    if not done:
-        _keep(store, table, 0, None)
-    last = max(done, default=0)
     for month in sorted(r["m"] for r in months.where("m is not null").collect()):
-        if month in done:
-            continue
-        run = f"closing-{month}"
-        loads.keep_outcome(
-            store, loads.load_append(store, table, files.where(_month("exported_at") == month), run=run), run)
-        merge_into(store, table, feed.where(_month("received_at") == month))
-        _keep(store, table, month, last)
-        last = month
-    return store.read(CLOSINGS).where("closing_month > 0")
-
-
-def _keep(store: TableStore, table: str, month: int, previous: int | None) -> None:
-    """Store the table's monthly totals beside those of the previous closing; 0 is the opening state."""
-    totals = store.read(table).where("crime_date is not null").groupBy(_month("crime_date").alias("month_key")).agg(
+        store.change(lambda changes: _close(changes, table, files, feed, month))
+    return store.read(CLOSINGS)
+
+
+def _close(changes: Changes, table: str, files: DataFrame, feed: DataFrame, month: int) -> None:
+    if changes.marks.get(CLOSINGS, 0) >= month:
+        return
+    before = _totals(changes.read(table))
+    loads.append_files(changes, table, files.where(_month("exported_at") == month), f"closing-{month}")
+    latest = to_landing(feed_latest_versions(feed.where(_month("received_at") == month)))
+    merge_versions(changes, table, latest, KEY, VERSION)
+    after = _totals(changes.read(table))
+    both = before.select("month_key", F.col("crime_count").alias("crime_count_before")).join(after, "month_key", "full")
+    changes.append(CLOSINGS, both.select(
+        F.lit(month).alias("closing_month"), "month_key",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("crime_count_before", *COUNTS)]).coalesce(1))
+    changes.marks[CLOSINGS] = month
+
+
+def _totals(landing: DataFrame) -> DataFrame:
+    return landing.where("crime_date is not null").groupBy(_month("crime_date").alias("month_key")).agg(
         F.count("*").alias("crime_count"), F.count_if("arrest").alias("arrest_count"),
         F.count_if("domestic").alias("domestic_count"))
-    if previous is None:
-        both = totals.withColumn("crime_count_before", F.lit(0).cast("long"))
-    else:
-        before = store.read(CLOSINGS).where((F.col("closing_month") == previous) & (F.col("crime_count") > 0)).select(
-            "month_key", F.col("crime_count").alias("crime_count_before"))
-        both = before.join(totals, "month_key", "full")
-    rows = both.select(F.lit(month).alias("closing_month"), "month_key",
-                       *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("crime_count_before", *COUNTS)])
-    store.append(CLOSINGS, store.write(rows.coalesce(1), store.data_path(CLOSINGS)), meta={"closing_month": month})

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.plans import build, closings, marts, quality, reports, revisions
+from blotter.plans import build, closings, history, marts, places, quality, reports, revisions
 from blotter.plans.warehouse import Warehouse
 from blotter.session import lasting_workspace, new_workspace, read_table
-from blotter.sources import exports, loads
+from blotter.sources import archive, exports, loads
 from blotter.sources.tables import TableStore
 from blotter.streaming import exports as export_stream
 from blotter.streaming import feed as feed_stream
@@ -284,6 +284,21 @@ def busiest_block_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return reports.busiest_block_breakdown(warehouse(spark, folder))
 
 
+def area_crime_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly crimes per 1,000 residents by community area and category."""
+    return places.area_crime_rates(warehouse(spark, folder), read_table(spark, folder, "census_blocks"))
+
+
+def area_trend_recovered(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly counts per community area, where events without an area take their block's."""
+    return places.area_trend_recovered(warehouse(spark, folder))
+
+
+def unusual_block_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks with a more violent mix than chance explains."""
+    return places.unusual_block_mix(warehouse(spark, folder))
+
+
 # ---------------------------------------------------------------- exports
 
 
@@ -348,31 +363,35 @@ def _declared_landing(spark: SparkSession, folder: str, purpose: str, lasting: b
 def load_exports_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the landing table with all export files, all or nothing."""
     store = _declared_landing(spark, folder, "load-replace")
-    outcome = loads.load_replace(store, LANDING_TABLE, export_files(spark, folder))
-    loads.keep_outcome(store, outcome, "replace")
+    loads.load_replace(store, LANDING_TABLE, export_files(spark, folder))
     return store.read(LANDING_TABLE)
 
 
-def _append_exports(spark: SparkSession, folder: str, purpose: str, lasting: bool = False
-                    ) -> tuple[TableStore, loads.LoadOutcome]:
+def _append_exports(spark: SparkSession, folder: str, purpose: str, lasting: bool = False) -> TableStore:
     store = _declared_landing(spark, folder, purpose, lasting)
-    outcome = loads.load_append(store, LANDING_TABLE, export_files(spark, folder), run="append")
-    loads.keep_outcome(store, outcome, "append")
-    return store, outcome
+    loads.load_append(store, LANDING_TABLE, export_files(spark, folder))
+    return store
 
 
 def load_exports_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append each export file, in export order, as one all-or-nothing run."""
-    store, _ = _append_exports(spark, folder, "load-append")
+    store = _append_exports(spark, folder, "load-append")
     return store.read(LANDING_TABLE)
 
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One-row report of an append load over the export files."""
-    store, _ = _append_exports(spark, folder, "load-append")
+    store = _append_exports(spark, folder, "load-append")
     return store.read("load_summary").drop("load_run")
 
 
+def rebuild_from_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing table rebuilt from all archived exports; unusable records are quarantined."""
+    store = _declared_landing(spark, folder, "rebuild")
+    archive.rebuild(store, LANDING_TABLE, read_table(spark, folder, "export_archive"))
+    return store.read(LANDING_TABLE)
+
+
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Build and test all 17 relations over the landing table, reporting each."""
     store = _lasting_store(spark, folder, "build")
@@ -382,7 +401,7 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Declare the landing table, append the export files, then build and test."""
-    store, _ = _append_exports(spark, folder, "refresh", lasting=True)
+    store = _append_exports(spark, folder, "refresh", lasting=True)
     result, _ = build.build_warehouse(store, store.read(LANDING_TABLE))
     return result
 
@@ -411,6 +430,11 @@ def revisions_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return revisions.merge_into(store, LANDING_TABLE, report_feed(spark, folder))
 
 
+def report_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every report with its period of validity and what changed."""
+    return history.report_history(landing(spark, folder), report_feed(spark, folder))
+
+
 def feed_stale_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries that arrived after a newer version had arrived."""
     return revisions.feed_stale_arrivals(report_feed(spark, folder))
@@ -483,7 +507,7 @@ def stream_crime_types_cumulative(spark: SparkSession, folder: str) -> DataFrame
 
 def load_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict, reason and row count per export file of an append load."""
-    store, _ = _append_exports(spark, folder, "load-append")
+    store = _append_exports(spark, folder, "load-append")
     return store.read("load_verdicts").drop("load_run")
 
 
@@ -498,7 +522,7 @@ def replace_offenders(spark: SparkSession, folder: str) -> DataFrame:
         "file_id", F.lit(None).cast("bigint").alias("record_no"), F.lit("header").alias("kind"),
         F.lit("header_width").alias("detail"), F.col("header_width").cast("string").alias("value"),
     )
-    staged = loads.stage(_store(spark, "replace-offenders"), LANDING_TABLE, files)
+    staged, _ = loads.stage(_store(spark, "replace-offenders").begin(), LANDING_TABLE, files)
     return heads.unionByName(loads.offending_records(staged))
 
 

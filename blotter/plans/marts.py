@@ -19,12 +19,12 @@ MARTS, STAGING = "dw_marts", "dw_staging"
 
 def publish(store: TableStore, relations: list[str], landing_path: str) -> None:
     """Point the names of ``relations`` to their last build, and staging to the landing table."""
-    spark = store.spark
+    spark, built = store.spark, store.begin()
     for schema in (MARTS, STAGING):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
     spark.sql(f"CREATE OR REPLACE VIEW {STAGING}.stg_crimes AS {staging_sql(landing_path)}")
     for name in relations:
-        table, location = f"{MARTS}.{name}", next(store.latest(name)).paths[0].replace("'", "\\'")
+        table, location = f"{MARTS}.{name}", built.folders(name)[0].replace("'", "\\'")
         if spark.catalog.tableExists(table):
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
             spark.catalog.refreshTable(table)
@@ -44,18 +44,24 @@ def staging_sql(landing_path: str) -> str:
 
 
 def event_detail(spark: SparkSession) -> DataFrame:
-    """One row per published event with the labels of its six dimensions; missing members give nulls."""
+    """One row per published event with the labels of its six dimensions; missing members give nulls.
+
+    A place that is literally named like the unknown member shares its key;
+    its events count as events without a known place.
+    """
 
     def labels(name: str, key: str, *columns: str) -> DataFrame:
         return spark.table(f"{MARTS}.{name}").select(key, *columns)
 
+    places = spark.table(f"{MARTS}.dim_location_type").groupBy("location_type_key").agg(
+        F.when(F.count_if(F.col("location_type").isNull()) == 0, F.min("location_type")).alias("location_type"))
     return (
         spark.table(f"{MARTS}.fct_crimes")
         .join(labels("dim_date", "date_key", "full_date", "day_name", "is_weekend"), "date_key", "left")
         .join(labels("dim_time_of_day", "time_key", "time_label", "day_part", "is_midnight_default"), "time_key", "left")
         .join(labels("dim_crime_type", "crime_type_key", "iucr", "primary_type", "description"), "crime_type_key", "left")
         .join(labels("dim_location", "location_key", "beat", "district", "ward", "community_area"), "location_key", "left")
-        .join(labels("dim_location_type", "location_type_key", "location_type"), "location_type_key", "left")
+        .join(places, "location_type_key", "left")
         .join(labels("dim_block", "block_key", "block"), "block_key", "left")
         .select("crime_id", "case_number", "full_date", "day_name", "is_weekend", "time_label", "day_part",
                 "is_midnight_default", "iucr", "primary_type", "description", "beat", "district",

@@ -102,11 +102,10 @@ def feed_changed_cells(landing: DataFrame, feed: DataFrame) -> DataFrame:
 def merge_into(store: TableStore, table: str, feed: DataFrame) -> DataFrame:
     """Merge the feed into the stored landing table and return the new rows.
 
-    Only the data files holding replaced reports are rewritten, and the
-    result is published in one commit.
+    Only the folders that hold replaced reports are rewritten.
     """
     latest = to_landing(feed_latest_versions(feed))
-    merge_versions(store, table, latest, KEY, VERSION, LANDING_NAMES, {"merge": "report_feed"})
+    store.change(lambda changes: merge_versions(changes, table, latest, KEY, VERSION))
     return store.read(table)
 
 

@@ -20,7 +20,7 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 # Input tables: read directly, never inlined.
-BASE_TABLES = {"crime_reports", "report_feed", "export_files"}
+BASE_TABLES = {"crime_reports", "report_feed", "export_files", "census_blocks"}
 
 
 @cache

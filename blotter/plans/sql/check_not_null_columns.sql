@@ -1,4 +1,4 @@
--- reads: dim_block, dim_community_area, dim_crime_category, dim_crime_type, dim_date, clock_hours, dim_location, dim_location_type, dim_month, clock_minutes, fct_block_location_profile, fct_crime_types_cumulative, fct_crimes, fct_hourly_crime_profile, fct_monthly_area_crimes, fct_monthly_crime_types, stg_crimes
+-- reads: dim_block, dim_community_area, dim_crime_category, dim_crime_type, dim_date, clock_hours, dim_location, dim_location_type, dim_month, clock_minutes, fct_block_location_profile, crime_type_month_grid, fct_crimes, fct_hourly_crime_profile, fct_monthly_area_crimes, fct_monthly_crime_types, stg_crimes
 -- Null count of each column declared not null.
 select 'crime_reports' as table_name, 'id' as column_name, cast(count(*) filter (where id is null) as bigint) as null_rows from crime_reports
 union all
@@ -50,9 +50,9 @@ select 'fct_monthly_crime_types' as table_name, 'month_key' as column_name, cast
 union all
 select 'fct_monthly_crime_types' as table_name, 'crime_type_key' as column_name, cast(count(*) filter (where crime_type_key is null) as bigint) as null_rows from fct_monthly_crime_types
 union all
-select 'fct_crime_types_cumulative' as table_name, 'month_key' as column_name, cast(count(*) filter (where month_key is null) as bigint) as null_rows from fct_crime_types_cumulative
+select 'fct_crime_types_cumulative' as table_name, 'month_key' as column_name, cast(count(*) filter (where month_key is null) as bigint) as null_rows from crime_type_month_grid
 union all
-select 'fct_crime_types_cumulative' as table_name, 'crime_type_key' as column_name, cast(count(*) filter (where crime_type_key is null) as bigint) as null_rows from fct_crime_types_cumulative
+select 'fct_crime_types_cumulative' as table_name, 'crime_type_key' as column_name, cast(count(*) filter (where crime_type_key is null) as bigint) as null_rows from crime_type_month_grid
 union all
 select 'fct_monthly_area_crimes' as table_name, 'month_key' as column_name, cast(count(*) filter (where month_key is null) as bigint) as null_rows from fct_monthly_area_crimes
 union all

@@ -1,4 +1,4 @@
--- reads: dim_block, dim_community_area, dim_crime_category, dim_crime_type, dim_date, clock_hours, dim_location, dim_location_type, dim_month, clock_minutes, fct_block_location_profile, fct_crime_types_cumulative, fct_crimes, fct_hourly_crime_profile, fct_monthly_area_crimes, fct_monthly_crime_types
+-- reads: dim_block, dim_community_area, dim_crime_category, dim_crime_type, dim_date, clock_hours, dim_location, dim_location_type, dim_month, clock_minutes, fct_block_location_profile, crime_type_month_grid, fct_crimes, fct_hourly_crime_profile, fct_monthly_area_crimes, fct_monthly_crime_types
 -- Non-null foreign keys with no parent row in their dimension.
 select 'fct_crimes' as table_name, 'date_key' as column_name, cast(date_key as varchar) as value, count(*) as child_rows
 from fct_crimes where date_key is not null and date_key not in (select date_key from dim_date where date_key is not null) group by date_key
@@ -25,10 +25,10 @@ select 'fct_monthly_crime_types' as table_name, 'crime_type_key' as column_name,
 from fct_monthly_crime_types where crime_type_key is not null and crime_type_key not in (select crime_type_key from dim_crime_type where crime_type_key is not null) group by crime_type_key
 union all
 select 'fct_crime_types_cumulative' as table_name, 'month_key' as column_name, cast(month_key as varchar) as value, count(*) as child_rows
-from fct_crime_types_cumulative where month_key is not null and month_key not in (select month_key from dim_month where month_key is not null) group by month_key
+from crime_type_month_grid where month_key is not null and month_key not in (select month_key from dim_month where month_key is not null) group by month_key
 union all
 select 'fct_crime_types_cumulative' as table_name, 'crime_type_key' as column_name, cast(crime_type_key as varchar) as value, count(*) as child_rows
-from fct_crime_types_cumulative where crime_type_key is not null and crime_type_key not in (select crime_type_key from dim_crime_type where crime_type_key is not null) group by crime_type_key
+from crime_type_month_grid where crime_type_key is not null and crime_type_key not in (select crime_type_key from dim_crime_type where crime_type_key is not null) group by crime_type_key
 union all
 select 'fct_monthly_area_crimes' as table_name, 'month_key' as column_name, cast(month_key as varchar) as value, count(*) as child_rows
 from fct_monthly_area_crimes where month_key is not null and month_key not in (select month_key from dim_month where month_key is not null) group by month_key

@@ -1,4 +1,4 @@
--- reads: check_unique_keys, check_not_null_columns, check_relationships, check_monthly_grain, check_monthly_reconciles, check_area_reconciles, check_hourly_reconciles, check_block_reconciles, check_shares_sum_to_one, fct_crime_types_cumulative, fct_crimes
+-- reads: check_unique_keys, check_not_null_columns, check_relationships, check_monthly_grain, check_monthly_reconciles, check_area_reconciles, check_hourly_reconciles, check_block_reconciles, check_shares_sum_to_one, crime_type_month_grid, fct_crimes
 -- Every test with its failure count and verdict.
 select check_kind, table_name, column_name, cast(failures as bigint) as failures, failures = 0 as passed from (
 select 'unique' as check_kind, 'crime_reports' as table_name, 'id' as column_name, (select count(*) from check_unique_keys where table_name = 'crime_reports' and column_name = 'id') as failures
@@ -151,7 +151,7 @@ select 'check_cumulative_total', 'fct_crime_types_cumulative', cast(null as varc
   -- Running totals never fall, so a type's largest one is its last.
   select count(*) from (
     select crime_type_key from (
-      select crime_type_key, max(cumulative_crime_count) as n from fct_crime_types_cumulative group by crime_type_key
+      select crime_type_key, sum(crime_count) as n from crime_type_month_grid group by crime_type_key
       union all
       select crime_type_key, -count(*) from fct_crimes group by crime_type_key
     ) both_sides group by crime_type_key having sum(n) <> 0

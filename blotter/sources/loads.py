@@ -12,8 +12,8 @@ Two modes, both validating before they publish:
 
 The records of all files are parsed and typed once and staged to storage;
 every check then reads the staged rows with distributed aggregates. Only
-file-level facts (one row per file) come back to the driver, to decide each
-file's verdict in export order.
+file-level facts (one row per file) come back to the driver. A load publishes
+its rows, verdicts and summary in one step, so a stopped load leaves nothing.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from blotter.operators.versions import keys_present
 from blotter.sources import exports as E
 from blotter.sources.landing import LANDING_NAMES, LANDING_SCHEMA
-from blotter.sources.tables import TableStore
+from blotter.sources.tables import Changes, TableStore
 
 VERDICT_SCHEMA = (
     "file_id bigint, file_name string, exported_at timestamp_ntz, header_width int, "
@@ -39,10 +39,6 @@ SUMMARY_SCHEMA = (
 )
 
 
-#: Records of an export file that are stored in one data file.
-FILE_ROWS = 1_000_000
-
-
 @dataclass
 class LoadOutcome:
     """What a load did: the verdict per file and the one-row summary."""
@@ -53,30 +49,30 @@ class LoadOutcome:
 
 
 def create_landing(store: TableStore, table: str, existing: str | None = None) -> bool:
-    """Declare the landing table if absent; adopt ``existing`` Parquet rows without copying.
+    """Declare the landing table if absent; take in ``existing`` Parquet rows without copying them.
 
     Returns True when the table was created. An existing table is left alone.
     """
-    if store.exists(table):
-        return False
-    if existing is not None:
-        store.adopt(table, existing, LANDING_NAMES, {"source": existing})
-    else:
-        path = store.write(store.spark.createDataFrame([], LANDING_SCHEMA), store.data_path(table, "empty"))
-        store.replace(table, path, LANDING_NAMES, {"source": "empty"})
-    return True
-
-
-def stage(store: TableStore, table: str, files: DataFrame) -> DataFrame:
-    """Parse and type every record of every file once, write it, and read it back."""
+
+    def create(changes: Changes) -> bool:
+        if changes.exists(table):
+            return False
+        changes.put(table, [existing] if existing else [], LANDING_SCHEMA)
+        return True
+
+    return store.change(create)
+
+
+def stage(changes: Changes, table: str, files: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Parse and type every record of every file once, write it, and read it back; also the folders written."""
     records = E.csv_records(files, keep=("file_name", "exported_at"))
     typed = E.typed_fields(records, keep=("file_name", "exported_at"))
     staged = typed.select(
         "file_id", "file_name", "exported_at", "record_no", *LANDING_NAMES,
         F.size("__errors").alias("error_fields"), "__errors",
     )
-    path = store.write(staged, store.data_path(table, "staged"))
-    return store.spark.read.parquet(path).withColumn("__staged_path", F.lit(path))
+    folders = changes.write(staged, f"{table}-staged")
+    return changes.store.spark.read.schema(staged.schema).parquet(*folders), folders
 
 
 def _summary(spark: SparkSession, files_total: int, files_loaded: int, rows_loaded: int, rows_in_table: int,
@@ -115,49 +111,36 @@ def offending_records(staged: DataFrame) -> DataFrame:
 
 
 def load_replace(store: TableStore, table: str, files: DataFrame) -> LoadOutcome:
-    """Replace the landing table with all export files, or change nothing.
+    """Replace the landing table with all export files, or change nothing but the load's report.
 
     Order: every header is checked before anything is written; then the
     records are staged; values and keys are validated on the staged rows;
-    only then is the staged folder published in one commit.
+    only then do the staged rows become the table.
     """
-    spark = store.spark
-    started = time.time()
-    heads = E.header_check(files)
-    meta = files.select("file_id", "exported_at")
-    bad_headers = heads.where(~F.col("header_ok")).count()
-    files_total = heads.count()
-    if bad_headers:
-        verdicts = heads.join(meta, "file_id").select(
-            "file_id", "file_name", "exported_at", "header_width",
-            F.lit("rejected").alias("status"),
+
+    def load(changes: Changes) -> LoadOutcome:
+        started = time.time()
+        heads = E.header_check(files).join(files.select("file_id", "exported_at"), "file_id")
+        files_total, bad_headers = heads.agg(F.count("*"), F.count_if(~F.col("header_ok"))).first()
+        counts, offenders, ok, rows = None, None, False, 0
+        if not bad_headers:
+            staged, folders = stage(changes, table, files)
+            rows, ok = judge(staged)
+            counts = staged.groupBy("file_id").agg(F.count("*").alias("rows"))
+            if ok:
+                changes.put(table, folders, LANDING_SCHEMA)
+            else:
+                offenders = offending_records(staged)
+        verdicts = (heads.join(counts, "file_id", "left") if counts is not None else heads.withColumn("rows", F.lit(0))).select(
+            "file_id", "file_name", "exported_at", "header_width", F.lit("loaded" if ok else "rejected").alias("status"),
+            F.lit(None if ok else "batch has value or key errors").cast("string").alias("reason") if not bad_headers else
             F.when(~F.col("header_ok"), F.lit("header width")).otherwise(F.lit("batch rejected")).alias("reason"),
-            F.lit(0).cast("bigint").alias("rows"),
-        )
-        store.record(table, {"load": "replace", "status": "rejected", "reason": f"{bad_headers} bad headers"})
-        rows_now = store.read(table, LANDING_SCHEMA).count()
-        return LoadOutcome(verdicts, _summary(spark, files_total, 0, 0, rows_now, started))
-
-    staged = stage(store, table, files)
-    rows, ok = judge(staged)
-    per_file = staged.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
-    status = F.lit("loaded" if ok else "rejected")
-    reason = F.lit(None).cast("string") if ok else F.lit("batch has value or key errors")
-    verdicts = heads.join(meta, "file_id").join(per_file, "file_id", "left").select(
-        "file_id", "file_name", "exported_at", "header_width", status.alias("status"), reason.alias("reason"),
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-    )
-    if ok:
-        path = staged.select("__staged_path").first()
-        path = path[0] if path else store.write(spark.createDataFrame([], LANDING_SCHEMA), store.data_path(table))
-        store.replace(table, path, LANDING_NAMES, {"load": "replace", "rows": rows})
-        loaded_files, loaded_rows, offenders = files_total, rows, None
-    else:
-        store.record(table, {"load": "replace", "status": "rejected"})
-        loaded_files, loaded_rows = 0, 0
-        offenders = offending_records(staged)
-    rows_now = store.read(table, LANDING_SCHEMA).count()
-    return LoadOutcome(verdicts, _summary(spark, files_total, loaded_files, loaded_rows, rows_now, started), offenders)
+            F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+        rows_now = changes.read(table).count()
+        summary = _summary(store.spark, files_total, files_total if ok else 0, rows if ok else 0, rows_now, started)
+        return _keep_outcome(changes, LoadOutcome(verdicts, summary, offenders), None)
+
+    return store.change(load)
 
 
 def _file_facts(staged: DataFrame, heads: DataFrame, files: DataFrame, existing: DataFrame) -> DataFrame:
@@ -185,106 +168,69 @@ def _file_facts(staged: DataFrame, heads: DataFrame, files: DataFrame, existing:
     )
 
 
-def _loaded_by(store: TableStore, table: str, run: str | None) -> set[int]:
-    """Files that the load ``run`` appended before it was stopped; only the last load can be run again."""
-    found: set[int] = set()
-    for commit in store.latest(table) if run else ():
-        label = commit.meta.get("load_run")
-        if label == run:
-            found.add(commit.meta["file_id"])
-        elif label is not None:
-            break
-    return found
-
-
-def load_append(store: TableStore, table: str, files: DataFrame, compact_after: int = 100,
-                run: str | None = None) -> LoadOutcome:
+def load_append(store: TableStore, table: str, files: DataFrame, run: str | None = None) -> LoadOutcome:
     """Append each export file, in export order, as one all-or-nothing run.
 
     A rerun on the same files appends nothing more: their ids are then known.
-    If the rerun names the same ``run``, files keep the verdict "loaded".
-    Once more than ``compact_after`` commits follow the last full snapshot,
-    the current files are committed as a new snapshot so reads stay short.
+    Every run stores its verdicts and summary, under the name ``run`` or one of its own.
     """
-    spark = store.spark
-    started = time.time()
-    existing = store.read(table, LANDING_SCHEMA)
-    heads = E.header_check(files)
-    staged = stage(store, table, files)
-    facts = _file_facts(staged, heads, files, existing).orderBy("exported_at", "file_id").collect()
-
-    before = _loaded_by(store, table, run)
-    intrinsic = {}
-    for f in facts:
-        if f["file_id"] in before:
-            intrinsic[f["file_id"]] = None
-        elif not f["header_ok"]:
-            intrinsic[f["file_id"]] = "header width"
-        elif f["error_records"]:
-            intrinsic[f["file_id"]] = "value errors"
-        elif f["null_ids"]:
-            intrinsic[f["file_id"]] = "null id"
-        elif f["repeated_ids"]:
-            intrinsic[f["file_id"]] = "id repeated in file"
-        elif f["known_ids"]:
-            intrinsic[f["file_id"]] = "id already in table"
-        else:
-            intrinsic[f["file_id"]] = None
-    candidates = [fid for fid, why in intrinsic.items() if why is None]
-
-    # Ids shared by two or more otherwise-valid files: only the sets of files
-    # that share an id come back, never the ids themselves.
-    shared: list[set[int]] = []
-    if len(candidates) > 1:
-        groups = (
-            staged.where(F.col("file_id").isin(candidates) & F.col("id").isNotNull())
-            .groupBy("id").agg(F.array_sort(F.collect_set("file_id")).alias("files"))
-            .where(F.size("files") > 1).select("files").distinct().collect()
-        )
-        shared = [set(g["files"]) for g in groups]
-
-    accepted: list[int] = []
-    verdicts = []
-    for f in facts:
-        fid = f["file_id"]
-        reason = intrinsic[fid]
-        if reason is None and fid not in before and any(fid in s and any(a in s for a in accepted) for s in shared):
-            reason = "id already in table"
-        status = "loaded" if reason is None else "rejected"
-        if reason is None:
-            accepted.append(fid)
-        verdicts.append((fid, f["file_name"], f["exported_at"], f["header_width"], status, reason,
-                         f["rows"] if reason is None else 0))
+    return store.change(lambda changes: append_files(changes, table, files, run))
+
 
+def append_files(changes: Changes, table: str, files: DataFrame, run: str | None = None) -> LoadOutcome:
+    """``load_append`` as a part of larger changes."""
+    spark = changes.store.spark
+    started = time.time()
+    staged, _ = stage(changes, table, files)
+    facts = _file_facts(staged, E.header_check(files), files, changes.read(table)).orderBy("exported_at", "file_id").collect()
+    defects = [("error_records", "value errors"), ("null_ids", "null id"), ("repeated_ids", "id repeated in file"),
+               ("known_ids", "id already in table")]
+    reasons = {f["file_id"]: "header width" if not f["header_ok"] else next((why for name, why in defects if f[name]), None)
+               for f in facts}
+    sound = [file_id for file_id, why in reasons.items() if why is None]
+    reasons |= dict.fromkeys(_overtaken(changes, staged, sound), "id already in table")
+
+    verdicts = [(f["file_id"], f["file_name"], f["exported_at"], f["header_width"],
+                 "rejected" if reasons[f["file_id"]] else "loaded", reasons[f["file_id"]],
+                 0 if reasons[f["file_id"]] else f["rows"]) for f in facts]
     rows_loaded = sum(v[6] for v in verdicts)
-    with_rows = [v for v in verdicts if v[4] == "loaded" and v[6] > 0 and v[0] not in before]
-    if with_rows:
-        # One task, and so one data file, for each FILE_ROWS records of an export file.
-        accepted_rows = staged.where(F.col("file_id").isin([v[0] for v in with_rows])).repartition(
-            "file_id", F.floor(F.col("record_no") / FILE_ROWS))
-        path = store.write(
-            accepted_rows.select("file_id", *LANDING_NAMES),
-            store.data_path(table, "append"),
-            partition_by=["file_id"],
-        )
-        for v in with_rows:
-            store.append(table, f"{path}/file_id={v[0]}", LANDING_NAMES,
-                         {"load": "append", "file_id": v[0], "file_name": v[1], "rows": v[6], "load_run": run})
-    if compact_after and len(store.commits(table, since_snapshot=True)) > compact_after:
-        store.compact(table, {"load": "append"})
-    rows_now = store.read(table, LANDING_SCHEMA).count()
-    summary = _summary(spark, len(facts), len(accepted), rows_loaded, rows_now, started)
-    return LoadOutcome(spark.createDataFrame(verdicts, VERDICT_SCHEMA), summary)
+    if rows_loaded:
+        accepted = spark.createDataFrame([(v[0],) for v in verdicts if v[6]], "file_id bigint")
+        changes.append(table, staged.join(accepted, "file_id", "left_semi").select(*LANDING_NAMES))
+        changes.put(table, changes.folders(table), LANDING_SCHEMA)
+    summary = _summary(spark, len(facts), len(facts) - sum(1 for v in verdicts if v[5]), rows_loaded, changes.read(table).count(), started)
+    return _keep_outcome(changes, LoadOutcome(spark.createDataFrame(verdicts, VERDICT_SCHEMA), summary), run)
 
 
-def keep_outcome(store: TableStore, outcome: LoadOutcome, label: str) -> None:
-    """Write a load's verdicts, summary and offenders as tables beside the landing table.
+def _overtaken(changes: Changes, staged: DataFrame, in_order: list[int]) -> set[int]:
+    """The files of ``in_order`` that hold an id of an earlier file which is loaded.
 
-    What the same load wrote before it was stopped and run again stays.
+    Settled in rounds: a file that comes first for each of its ids is loaded,
+    and the others with such an id are rejected. Ids stay in Spark.
     """
-    for name, df in (("load_verdicts", outcome.verdicts), ("load_summary", outcome.summary),
-                     ("load_offenders", outcome.offenders)):
-        last = next(store.latest(name), None)
-        if df is not None and (last is None or last.meta.get("load_run") != label):
-            path = store.write(df.withColumn("load_run", F.lit(label)), store.data_path(name, label))
-            store.append(name, path, meta={"load_run": label})
+    spark, rejected = changes.store.spark, set()
+    places = spark.createDataFrame([(f, i) for i, f in enumerate(in_order)], "file_id bigint, place int")
+    held = staged.where("id is not null").select("id", "file_id").join(places, "file_id")
+    shared = held.groupBy("id").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a < b").select("id")
+    found = held.join(shared, "id").select("id", "place")
+    waiting = spark.read.schema(found.schema).parquet(*changes.write(found, "shared-ids"))
+    while not waiting.isEmpty():
+        first = waiting.join(waiting.groupBy("id").agg(F.min("place").alias("first")), "id")
+        loaded = first.groupBy("place").agg(F.max("first").alias("first"), F.max(F.col("place") > F.col("first")).alias("waits")).where(
+            "not waits").select(F.col("place").alias("loaded"))
+        lost = {r[0] for r in first.where("place > first").join(loaded, F.col("first") == F.col("loaded"), "left_semi")
+                .select("place").distinct().collect()}
+        rejected |= lost
+        settled = lost | {r[0] for r in loaded.collect()}
+        waiting = waiting.join(spark.createDataFrame([(p,) for p in settled], "place int"), "place", "left_anti").select("id", "place")
+        waiting = spark.read.schema(found.schema).parquet(*changes.write(waiting, "shared-ids"))
+    return {in_order[place] for place in rejected}
+
+
+def _keep_outcome(changes: Changes, outcome: LoadOutcome, run: str | None) -> LoadOutcome:
+    """Add a load's verdicts, summary and offenders to the tables of that name beside the landing table."""
+    run = run or f"load-{changes.version + 1}"
+    for name, df in (("load_verdicts", outcome.verdicts), ("load_summary", outcome.summary), ("load_offenders", outcome.offenders)):
+        if df is not None:
+            changes.append(name, df.withColumn("load_run", F.lit(run)))
+    return outcome

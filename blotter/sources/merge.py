@@ -1,79 +1,54 @@
 """Merging newer versions into a stored table, rewriting only what changes.
 
-The merge joins the incoming keys with the stored keys and versions only
-(a narrow columnar scan), finds which data files hold a key that a newer
-version replaces, rewrites just those files without the replaced rows, and
-adds the new versions -- all published in one ``swap`` commit. The cost of a
-merge therefore follows the number of changed keys and the files they live
-in, not the size of the table. Only file names (one per touched file) reach
-the driver.
+The table is kept in folders by range of the key. A merge joins the incoming
+keys with the stored keys and versions only (a narrow columnar scan) and
+rewrites the folders that hold a replaced row. Keys that rise with time keep
+most revisions in the last few folders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.sources.tables import CommitConflict, TableStore
+from blotter.sources.tables import Changes
 
-_FILE = "__file"
+#: Keys per folder.
+RANGE = 5_000_000
 
 
-def merge_versions(
-    store: TableStore,
-    table: str,
-    latest: DataFrame,
-    key: str,
-    version: str,
-    columns: Sequence[str],
-    meta: dict | None = None,
-) -> int:
-    """Merge ``latest`` (one row per key) into ``table``; return the number of files rewritten.
+def merge_versions(changes: Changes, table: str, latest: DataFrame, key: str, version: str, width: int = RANGE) -> int:
+    """Merge ``latest`` (one row per key) into ``table``; return the number of folders rewritten.
 
     A key absent from the table is inserted; a key whose stored row has a
-    null or older version is replaced; otherwise the stored row stays.
-    Replaying the same ``latest`` finds nothing newer and commits nothing. If
-    another writer commits meanwhile, the merge starts over on what it left.
+    null or older version is replaced; otherwise the stored row stays. Merging
+    the same ``latest`` again changes nothing.
     """
-    while True:
-        try:
-            return _merge_once(store, table, latest, key, version, columns, meta)
-        except CommitConflict:
-            continue
-
-
-def _merge_once(store: TableStore, table: str, latest: DataFrame, key: str, version: str, columns: Sequence[str],
-                meta: dict | None) -> int:
-    read = store.version(table)
-    names = store.listed_names(table)
-    stored = store.read(table, with_file=_FILE).select(
-        F.col(key).alias("__k"), F.col(version).alias("__bv"), _FILE
-    )
+    held = changes.read(table, folder_name="__folder")
+    schema = changes.read(table).schema
+    stored = held.select(F.col(key).alias("__k"), F.col(version).alias("__bv"), "__folder")
     incoming = latest.select(F.col(key).alias("__nk"), F.col(version).alias("__nv"))
     # Inner join first: the incoming side is small and may be broadcast, so
     # the stored keys are scanned in place. New keys are found afterwards
     # among the incoming keys alone.
-    matched = incoming.join(stored, incoming["__nk"] == stored["__k"], "inner")
+    matched = incoming.join(stored, incoming["__nk"] == stored["__k"])
     newer = F.col("__bv").isNull() | (F.col("__bv") < F.col("__nv"))
-    replacing = matched.where(newer).select(F.col("__nk").alias(key), _FILE)
-    inserted = incoming.join(matched.select(F.col("__nk").alias("__mk")), F.col("__nk") == F.col("__mk"), "left_anti")
-    found = replacing.unionByName(inserted.select(F.col("__nk").alias(key), F.lit(None).cast("string").alias(_FILE)))
-    # Written once: it is read for the touched files, the new rows and the rows they replace.
-    wins = store.spark.read.schema(found.schema).parquet(store.write(found, store.data_path(table, "merged-keys")))
-    touched = [names[r[0].replace(":///", ":/", 1)]
-               for r in wins.where(F.col(_FILE).isNotNull()).select(_FILE).distinct().collect()]
-    new_rows = latest.join(wins.select(key), key, "left_semi").select(*columns)
-    if not touched and new_rows.isEmpty():
+    known = matched.select(F.col("__nk").alias("__mk"))
+    found = matched.where(newer).select(F.col("__nk").alias(key), "__folder").unionByName(
+        incoming.join(known, F.col("__nk") == F.col("__mk"), "left_anti")
+        .select(F.col("__nk").alias(key), F.lit(None).cast("string").alias("__folder")))
+    # Written once: it is read for the touched folders, the new rows and the rows that they replace.
+    wins = changes.store.spark.read.schema(found.schema).parquet(*changes.write(found, f"{table}-merged-keys"))
+    names = {r[0] for r in wins.select("__folder").distinct().collect()}
+    if not names:
         return 0
-    out = new_rows
-    old = store.read_files(table, touched)
-    if old is not None:
-        replaced = wins.where(F.col(_FILE).isNotNull()).select(F.col(key).alias("__rk"))
-        kept = old.join(replaced, old[key] == replaced["__rk"], "left_anti").select(*columns)
-        out = kept.unionByName(new_rows)
-    # Adaptive execution sizes the files: few for a small merge, many tasks for a large one.
-    path = store.write(out.hint("rebalance"), store.data_path(table, "merge"))
-    store.swap(table, touched, path, list(columns), meta or {}, after=read)
+    touched = [f for name, folders in changes.by_folder_name(table).items() if name in names for f in folders]
+    rows = latest.join(wins.select(key), key, "left_semi").select(*schema.names)
+    if touched:
+        replaced = wins.where("__folder is not null").select(F.col(key).alias("__rk"))
+        old = changes.read(table, touched)
+        rows = old.join(replaced, old[key] == replaced["__rk"], "left_anti").unionByName(rows)
+    ranged = rows.withColumn("range", F.floor(F.col(key) / width))
+    written = changes.write(ranged.hint("rebalance", F.col("range")), table, partition="range")
+    changes.put(table, [f for f in changes.folders(table) if f not in touched] + written, schema)
     return len(touched)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.sources import exports, loads
 from blotter.sources.landing import EXPORT_WIDTH, LANDING_NAMES, LANDING_SCHEMA
-from blotter.sources.tables import TableStore
+from blotter.sources.tables import Changes, TableStore
 
 
 class LoadRefused(ValueError):
@@ -48,9 +48,13 @@ def load_raw_csv(store: TableStore, table: str, path: str) -> dict[str, int]:
     if wrong or not widths:
         raise LoadRefused(f"{len(wrong)} of {len(widths)} files lack a header of {EXPORT_WIDTH} fields: {wrong[:5]}")
     typed = exports.typed_fields(exports.spread_records(read_records(store.spark, path)))
-    written = store.write(typed.withColumn("error_fields", F.size("__errors")), store.data_path(table, "raw"))
-    rows, ok = loads.judge(store.spark.read.parquet(written))
-    if not ok:
-        raise LoadRefused("values do not convert, or ids are missing or repeated")
-    store.replace(table, written, LANDING_NAMES, {"load": "raw csv", "rows": rows})
-    return {"rows_loaded": rows, "rows_in_table": store.read(table, LANDING_SCHEMA).count()}
+
+    def load(changes: Changes) -> int:
+        written = changes.write(typed.withColumn("error_fields", F.size("__errors")), table)
+        rows, ok = loads.judge(store.spark.read.parquet(*written))
+        if not ok:
+            raise LoadRefused("values do not convert, or ids are missing or repeated")
+        changes.put(table, written, LANDING_SCHEMA)
+        return rows
+
+    return {"rows_loaded": store.change(load), "rows_in_table": store.read(table).count()}

@@ -10,8 +10,8 @@ Two kinds of landing folder are supported:
 
 Each micro-batch is handed to the append load, which judges every file in
 export order against the table as it stands. The stream checkpoint records
-which files were processed; a batch replayed after a crash finds its files'
-ids already in the table and appends nothing twice.
+which files were processed; the last batch is marked in the same step that
+publishes its rows, so a batch replayed after a crash is not applied twice.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.sources import loads
-from blotter.sources.tables import TableStore
+from blotter.sources.tables import Changes, TableStore
 
 EXPORT_FILE_SCHEMA = "file_id bigint, file_name string, exported_at timestamp_ntz, body string"
 
@@ -51,12 +51,16 @@ def csv_file_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 class ExportAppender:
     """``foreachBatch`` function: append the batch's files, each all or nothing."""
 
-    def __init__(self, store: TableStore, table: str):
-        self.store, self.table = store, table
+    def __init__(self, store: TableStore, table: str, stream_name: str):
+        self.store, self.table, self.mark = store, table, f"stream {stream_name}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        run = f"stream-{batch_id}"
-        loads.keep_outcome(self.store, loads.load_append(self.store, self.table, batch, run=run), run)
+        def append(changes: Changes) -> None:
+            if changes.marks.get(self.mark, -1) < batch_id:
+                loads.append_files(changes, self.table, batch, f"stream-{batch_id}")
+                changes.marks[self.mark] = batch_id
+
+        self.store.change(append)
 
 
 def run_exports(
@@ -69,7 +73,7 @@ def run_exports(
 ) -> StreamingQuery:
     """Start appending the export files of ``stream`` to ``table``."""
     writer = (
-        stream.writeStream.foreachBatch(ExportAppender(store, table))
+        stream.writeStream.foreachBatch(ExportAppender(store, table, stream_name))
         .option("checkpointLocation", f"{store.root}/_streams/{stream_name}")
         .queryName(stream_name)
     )

@@ -5,21 +5,17 @@ Structured Streaming tracks which files were processed in its checkpoint;
 each micro-batch is applied by ``FeedApplier`` in ``foreachBatch``:
 
 1. the batch is reduced to the newest version per report id;
-2. the snapshot cells and offence codes the batch can change are computed
-   against the current landing table and recorded under the batch id,
-   *before* the merge, so a replay after a crash still knows them;
+2. the snapshot cells and offence codes that it can change are found;
 3. the landing table is merged (newer versions replace, new ids insert,
-   older versions are ignored): only the data files holding replaced
-   reports are rewritten, and the change is one commit;
+   older versions are ignored);
 4. the monthly snapshot is recomputed for the touched cells only -- a
    revised report leaves its old cell and joins its new one, and distinct
    blocks stay exact -- and, when asked, the label sets of the touched codes
    and the cumulative snapshot are refreshed;
-5. the batch is marked done.
+5. all of this and the batch's number are published in one step.
 
-Every step is idempotent (the merge ignores versions it already holds and
-the refresh recomputes cells from the merged rows), so the at-least-once
-replay of ``foreachBatch`` after a restart neither loses nor double-counts.
+A batch that is replayed after a crash is either not published at all or
+marked as done, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -33,9 +29,10 @@ from blotter.functions import columns as C
 from blotter.operators import versions as V
 from blotter.plans import revisions as R
 from blotter.plans import warehouse as W
-from blotter.sources.landing import LANDING_NAMES, LANDING_SCHEMA, to_landing
+from blotter.session import stored
+from blotter.sources.landing import LANDING_SCHEMA, to_landing
 from blotter.sources.merge import merge_versions
-from blotter.sources.tables import TableStore
+from blotter.sources.tables import Changes, TableStore
 
 FEED_SCHEMA = T.StructType([*LANDING_SCHEMA.fields, T.StructField("received_at", T.TimestampNTZType(), True)])
 MONTHLY = "fct_monthly_crime_types"
@@ -66,20 +63,18 @@ def touched(landing: DataFrame, latest: DataFrame) -> tuple[DataFrame, DataFrame
     return cells, codes
 
 
-def _replace_keyed(store: TableStore, name: str, fresh: DataFrame, touched_keys: DataFrame, keys: list[str]) -> None:
+def _replace_keyed(changes: Changes, name: str, fresh: DataFrame, touched_keys: DataFrame, keys: list[str]) -> None:
     """Replace the rows of ``name`` whose ``keys`` are in ``touched_keys`` by ``fresh``."""
-    current = store.read(name)
+    current = changes.read(name)
     t = touched_keys.select(*[F.col(k).alias(f"__{k}") for k in keys])
     cond = None
     for k in keys:
         c = current[k].eqNullSafe(t[f"__{k}"])
         cond = c if cond is None else cond & c
-    kept = current.join(t, cond, "left_anti")
-    path = store.write(kept.unionByName(fresh.select(*current.columns)), store.data_path(name))
-    store.replace(name, path, current.columns, {"refresh": "touched"})
+    changes.replace(name, current.join(t, cond, "left_anti").unionByName(fresh.select(*current.columns)))
 
 
-def refresh_monthly(store: TableStore, landing: DataFrame, cells: DataFrame) -> None:
+def refresh_monthly(changes: Changes, landing: DataFrame, cells: DataFrame) -> None:
     """Recompute the monthly snapshot for ``cells`` from the landing rows of their months.
 
     The touched months (at most one per month of history) are read first, so
@@ -87,92 +82,63 @@ def refresh_monthly(store: TableStore, landing: DataFrame, cells: DataFrame) ->
     """
     months = [r[0] for r in cells.select("month_key").distinct().collect()]
     fresh = R.snapshot_at(landing.where(C.within_months(months)), cells)
-    _replace_keyed(store, MONTHLY, fresh, cells, ["month_key", "crime_type_key"])
+    _replace_keyed(changes, MONTHLY, fresh, cells, ["month_key", "crime_type_key"])
 
 
-def refresh_label_sets(store: TableStore, landing: DataFrame, codes: DataFrame) -> None:
+def refresh_label_sets(changes: Changes, landing: DataFrame, codes: DataFrame) -> None:
     """Recompute the label sets of the offence codes in ``codes``."""
     staged = W.stg_crimes(landing).join(codes, "iucr", "left_semi")
-    _replace_keyed(store, LABEL_SETS, W.crime_type_label_sets(staged), codes, ["iucr"])
+    _replace_keyed(changes, LABEL_SETS, W.crime_type_label_sets(staged), codes, ["iucr"])
 
 
-def rebuild_cumulative(store: TableStore) -> None:
+def rebuild_cumulative(changes: Changes) -> None:
     """Running totals over the dense grid of the current monthly snapshot.
 
     The grid is months times codes, so this costs the size of the
     dimensions, not of the events.
     """
-    monthly = store.read(MONTHLY)
+    monthly = changes.read(MONTHLY)
     months = monthly.select("month_key").distinct().select(
         "month_key", C.rollup_key("month_key").alias("year")
     )
-    types = store.read(LABEL_SETS).where("is_current").select(C.hash_key("iucr").alias("crime_type_key"))
-    cumulative = W.fct_crime_types_cumulative(W.crime_type_month_grid(monthly, months, types))
-    path = store.write(cumulative, store.data_path(CUMULATIVE))
-    store.replace(CUMULATIVE, path, cumulative.columns, {"refresh": "rebuild"})
+    types = changes.read(LABEL_SETS).where("is_current").select(C.hash_key("iucr").alias("crime_type_key"))
+    changes.replace(CUMULATIVE, W.fct_crime_types_cumulative(W.crime_type_month_grid(monthly, months, types)))
 
 
-def initialize_snapshots(store: TableStore, table: str, with_cumulative: bool) -> None:
+def initialize_snapshots(changes: Changes, table: str, with_cumulative: bool) -> None:
     """Build the snapshots once from the landing table if they are absent."""
-    landing = store.read(table)
-    wh = W.Warehouse(landing)
-    if not store.exists(MONTHLY):
-        path = store.write(wh.fct_monthly_crime_types, store.data_path(MONTHLY))
-        store.replace(MONTHLY, path, wh.fct_monthly_crime_types.columns, {"refresh": "initial"})
-    if with_cumulative and not store.exists(LABEL_SETS):
-        sets = wh.label_sets()
-        path = store.write(sets, store.data_path(LABEL_SETS))
-        store.replace(LABEL_SETS, path, sets.columns, {"refresh": "initial"})
-    if with_cumulative and not store.exists(CUMULATIVE):
-        rebuild_cumulative(store)
+    wh = W.Warehouse(changes.read(table))
+    if not changes.exists(MONTHLY):
+        changes.replace(MONTHLY, wh.fct_monthly_crime_types)
+    if with_cumulative and not changes.exists(LABEL_SETS):
+        changes.replace(LABEL_SETS, wh.label_sets())
+    if with_cumulative and not changes.exists(CUMULATIVE):
+        rebuild_cumulative(changes)
 
 
 class FeedApplier:
     """``foreachBatch`` function that applies feed batches to the landing table."""
 
-    def __init__(self, store: TableStore, table: str, stream_name: str,
-                 monthly: bool = False, cumulative: bool = False, compact_every: int = 50):
-        self.store, self.table, self.stream_name = store, table, stream_name
-        self.monthly = monthly or cumulative
-        self.cumulative = cumulative
-        self.compact_every = compact_every
-        self.notes = f"{table}_{stream_name}_notes"
-
-    def _note(self, batch_id: int) -> dict:
-        """What an earlier run of this batch noted; notes have a log of their own."""
-        note: dict = {}
-        for commit in self.store.latest(self.notes):
-            if commit.meta["batch"] < batch_id:
-                break
-            if commit.meta["batch"] == batch_id:
-                note = {**commit.meta, **note}
-        return note
+    def __init__(self, store: TableStore, table: str, stream_name: str, monthly: bool = False, cumulative: bool = False):
+        self.store, self.table, self.mark = store, table, f"stream {stream_name}"
+        self.monthly, self.cumulative = monthly or cumulative, cumulative
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store, table = self.store, self.table
-        note = self._note(batch_id)
-        if note.get("done"):
+        self.store.change(lambda changes: self.apply(changes, batch, batch_id))
+
+    def apply(self, changes: Changes, batch: DataFrame, batch_id: int) -> None:
+        if changes.marks.get(self.mark, -1) >= batch_id:
             return
         latest = to_landing(R.feed_latest_versions(batch))
-        if self.monthly and "cells" not in note:
-            cells, codes = touched(store.read(table), latest)
-            note = {"stream": self.stream_name, "batch": batch_id,
-                    "cells": store.write(cells, store.data_path("_touched", f"cells-{batch_id}"))}
-            if self.cumulative:
-                note["codes"] = store.write(codes, store.data_path("_touched", f"codes-{batch_id}"))
-            store.record(self.notes, note)
-        merge_versions(store, table, latest, R.KEY, R.VERSION, LANDING_NAMES,
-                       {"stream": self.stream_name, "batch": batch_id})
-        landing = store.read(table)
         if self.monthly:
-            spark = store.spark
-            refresh_monthly(store, landing, spark.read.parquet(note["cells"]))
-            if self.cumulative:
-                refresh_label_sets(store, landing, spark.read.parquet(note["codes"]))
-                rebuild_cumulative(store)
-        store.record(self.notes, {"stream": self.stream_name, "batch": batch_id, "done": True})
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            store.compact(table, {"stream": self.stream_name, "batch": batch_id})
+            cells, codes = (stored(df, "touched") for df in touched(changes.read(self.table), latest))
+        merge_versions(changes, self.table, latest, R.KEY, R.VERSION)
+        if self.monthly:
+            refresh_monthly(changes, changes.read(self.table), cells)
+        if self.cumulative:
+            refresh_label_sets(changes, changes.read(self.table), codes)
+            rebuild_cumulative(changes)
+        changes.marks[self.mark] = batch_id
 
 
 def run_feed(
@@ -192,7 +158,7 @@ def run_feed(
     otherwise it keeps running and picks up new files as they arrive.
     """
     if monthly or cumulative:
-        initialize_snapshots(store, table, cumulative)
+        store.change(lambda changes: initialize_snapshots(changes, table, cumulative))
     applier = FeedApplier(store, table, stream_name, monthly, cumulative)
     writer = (
         feed_stream(spark, source, max_files_per_trigger)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("crime_reports", "export_files", "report_feed")
+TABLES = ("crime_reports", "export_files", "report_feed", "census_blocks")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -162,6 +162,16 @@ def test_reports_on_fixture(wh):
     assert 0 not in hours and sum(hours.values()) == 5
     parts = {r.day_part: r.hours for r in reports.day_part_profile(wh).collect()}
     assert parts["LATE NIGHT"] == 1
+    running = {tuple(r) for r in reports.cumulative_by_month(wh).collect()}
+    assert running == {(201911, 3, 2, 3, 2), (201912, 4, 2, 4, 2), (202001, 5, 2, 1, 0), (202003, 7, 3, 3, 1)}
+    rates = {(r.year, r.primary_type): (r.crime_count, r.arrest_count, r.domestic_count, r.arrest_rate)
+             for r in reports.arrest_rate_by_category_year(wh).collect()}
+    assert rates == {(2019, "CRIMINAL SEXUAL ASSAULT"): (2, 1, 1, 0.5), (2020, "CRIMINAL SEXUAL ASSAULT"): (1, 0, 0, 0.0),
+                     (2019, "THEFT"): (2, 1, 0, 0.5), (2020, "THEFT"): (2, 1, 1, 0.5)}
+    mix = {r.block: (r.crime_count, r.set_count) for r in reports.block_mix(wh, ["THEFT"]).collect()}
+    assert mix == {"001XX A ST": (5, 3), "002XX B ST": (2, 1)}
+    top = [(r.location_type, r.crime_count) for r in reports.busiest_block_breakdown(wh).collect()]
+    assert sorted(top, key=str) == [("APARTMENT", 2), ("STREET", 1), (None, 2)]
 
 
 def test_last_running_total_against_events(spark):

@@ -148,8 +148,21 @@ def test_catalog_landing_table_is_declared_once(spark, tmp_path):
     assert table.count() == 1
 
 
-def test_append_log_is_compacted(spark, store):
-    before = ids_of(store)
-    loads.load_append(store, "landing", files_frame(spark, [(30, 0, body(40)), (31, 1, body(41))]), compact_after=1)
-    assert len(store.commits("landing", since_snapshot=True)) == 1
-    assert ids_of(store) == sorted(before + [40, 41])
+def test_files_that_overlap_in_a_chain(spark, store):
+    # Each file shares an id with the next: every second one is loaded.
+    specs = [(20 + i, i, body(100 + i, 101 + i)) for i in range(5)]
+    out = loads.load_append(store, "landing", files_frame(spark, specs))
+    assert {r.file_id for r in out.verdicts.collect() if r.status == "loaded"} == {20, 22, 24}
+    assert ids_of(store) == [1, 2, 3, *range(100, 106)]
+
+
+def test_every_run_stores_its_verdicts(spark, store):
+    first = [(30, 0, body(40)), (31, 1, body(41))]
+    loads.load_append(store, "landing", files_frame(spark, first))
+    loads.load_append(store, "landing", files_frame(spark, [*first, (32, 2, body(42))]))
+    runs = {}
+    for r in store.read("load_verdicts").where("file_id >= 30").collect():
+        runs.setdefault(r.load_run, {})[r.file_id] = r.status
+    assert sorted(map(sorted, (v.items() for v in runs.values()))) == [
+        [(30, "loaded"), (31, "loaded")], [(30, "rejected"), (31, "rejected"), (32, "loaded")]]
+    assert store.read("load_summary").count() == 3

@@ -83,25 +83,22 @@ def test_feed_stream_with_restart_matches_batch(spark, expected):
                                              "domestic_count", "distinct_blocks")
     assert rows_of_spark(monthly) == expected["monthly"]
     assert rows_of_spark(store.read(FS.CUMULATIVE)) == expected["cumulative"]
-    batches = {c.meta.get("batch") for c in store.commits("landing_feed_notes") if c.meta.get("done")}
-    assert len(batches) == 4
+    assert store.begin().marks == {"stream feed": 3}
 
 
 def test_replay_after_a_crash_between_merge_and_refresh(spark, expected, monkeypatch):
     folder = data_dir(SCALE)
     pieces = split_feed(spark, folder, 3)
     store = new_store(spark, folder)
-    FS.initialize_snapshots(store, "landing", True)
-    apply = FS.FeedApplier(store, "landing", "feed", monthly=True, cumulative=True, compact_every=2)
+    store.change(lambda changes: FS.initialize_snapshots(changes, "landing", True))
+    apply = FS.FeedApplier(store, "landing", "feed", monthly=True, cumulative=True)
     apply(pieces[0], 0)
-    # The job stops after the merge and before the snapshots are refreshed, and
-    # the table is compacted before the batch comes again: the replay finds
-    # nothing new to merge and must still refresh the cells noted before it.
+    # The job stops after the merge and before the snapshots are refreshed.
     with monkeypatch.context() as crash:
         crash.setattr(FS, "refresh_monthly", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             apply(pieces[1], 1)
-    assert store.compact("landing") is not None
+    assert store.begin().marks == {"stream feed": 0}
     apply(pieces[1], 1)
     apply(pieces[2], 2)
     apply(pieces[2], 2)

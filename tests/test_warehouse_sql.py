@@ -13,7 +13,7 @@ RELATIONS = [
     "stg_crimes", "fct_crimes", "dim_date", "dim_month",
     "dim_crime_type", "dim_crime_category", "dim_location", "dim_location_type", "dim_block",
     "dim_community_area", "fct_monthly_crime_types", "crime_type_month_grid",
-    "fct_crime_types_cumulative", "fct_monthly_area_crimes", "fct_hourly_crime_profile",
+    "fct_monthly_area_crimes", "fct_hourly_crime_profile",
     "fct_block_location_profile",
 ]
 
