@@ -48,7 +48,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of every document."""
     sizes = stored(document_sizes(read_table(spark, folder, "documents")), "sizes")
     targets = mixing.source_targets(sizes)
-    taken = mixing.mix(sizes, targets, ["doc_id", "row"]).groupBy("row").agg(F.sum("n_words").alias("taken"))
+    taken = mixing.mix(sizes, targets, ["row"]).groupBy("row").agg(F.sum("n_words").alias("taken"))
     by_source = F.broadcast(targets.table.withColumnRenamed("source", "_source"))
     return (
         sizes.join(taken, "row", "left").join(by_source, F.col("source").eqNullSafe(F.col("_source")))
@@ -57,9 +57,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """Documents with their sizes in words and a number for each row; store it before using the number."""
-    return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                       F.monotonically_increasing_id().alias("row"))
+    """Documents with their sizes in words, and a ``row`` key made from what they hold.
+
+    Only exact repeats are numbered. So the keys are the same however the files are read.
+    """
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash"))
+    counted = sized.groupBy("doc_id", "source", "size", "text_hash").agg(F.count("*").alias("copies"))
+    return counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
+        "doc_id", "source", "size", F.struct("doc_id", "source", "text_hash", "copy").alias("row"))
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
