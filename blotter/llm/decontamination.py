@@ -25,7 +25,7 @@ def _shingles(found: Column, size: int, of: callable) -> Column:
     """``of`` applied to every run of ``size`` words; no runs if there are fewer words."""
     return F.when(F.size(found) >= size, F.transform(
         F.sequence(F.lit(0), F.size(found) - size), lambda i: of(*[F.get(found, i + k) for k in range(size)]))
-    ).otherwise(F.array())
+    ).otherwise(F.array().cast("array<bigint>"))
 
 
 def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -34,42 +34,40 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     """Pairs of a document and an item of whose distinct shingles it holds at least ``threshold``.
 
     Returns the two ids, ``shared``, ``shingles`` (the item's) and
-    ``containment``, each pair once. Case and punctuation don't count. Null
-    texts and texts of fewer than ``shingle_words`` words match nothing. Items
-    with equal texts are all reported. Document ids may be null or repeated.
+    ``containment``, each pair once. Case and punctuation don't count. An item
+    of fewer than ``shingle_words`` words is one shingle: its whole sequence.
+    Null texts and texts without words match nothing. Items with equal texts
+    are all reported. Document ids may be null or repeated.
     """
-    listed = stored(
-        items.select(F.col(item_id_col).alias("item"), words(F.col(item_text_col)).alias("words"))
-        .select("item", F.array_distinct(_shingles(F.col("words"), shingle_words, lambda *w: F.concat_ws(" ", *w))).alias("held"))
-        .where(F.size("held") > 0).withColumn("item_key", F.xxhash64("held")), "items")
+    worded = items.select(F.col(item_id_col).alias("item"), words(F.col(item_text_col)).alias("words")).where(F.size("words") > 0)
+    length = F.least(F.size("words"), F.lit(shingle_words))
+    lengths = sorted(r[0] for r in worded.select(length).distinct().collect()) or [shingle_words]
+    own = F.concat(*[F.when(length == n, _shingles(F.col("words"), n, F.xxhash64)).otherwise(F.array().cast("array<bigint>"))
+                     for n in lengths])
+    listed = stored(worded.select("item", F.array_sort(F.array_distinct(own)).alias("held")).withColumn(
+        "item_key", F.xxhash64("held")), "items")
     distinct = listed.select("item_key", "held").dropDuplicates(["item_key"])
     # The largest size of an item's partition: the next power of two.
     largest = F.pow(F.lit(2), F.ceil(F.log2(F.size("held"))))
-    length = (F.floor(largest * (1 - threshold) + 1e-9) + 1).cast("int")
-    hashes = F.array_sort(F.transform("held", lambda s: F.xxhash64(*[F.get(F.split(s, " "), F.lit(k)) for k in range(shingle_words)])))
-    sketches = stored(distinct.select("item_key", F.explode(F.slice(hashes, F.lit(1), length)).alias("hash")), "sketches")
+    sketch = (F.floor(largest * (1 - threshold) + 1e-9) + 1).cast("int")
+    sketches = stored(distinct.select(F.explode(F.slice("held", F.lit(1), sketch)).alias("hash")).distinct(), "sketches")
 
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
-    shingled = texts.select("id", "text_hash", words(F.col("text")).alias("words"))
-    candidates = stored(
-        shingled.select("id", "text_hash", F.explode(_shingles(F.col("words"), shingle_words, F.xxhash64)).alias("hash"))
-        .join(broadcast_if_small(sketches), "hash").select("id", "text_hash", "item_key").distinct(), "candidates")
-    to_verify = stored(
-        candidates.groupBy(F.col("id").alias("found_id"), F.col("text_hash").alias("found_hash"))
-        .agg(F.collect_list("item_key").alias("item_keys")), "documents-to-verify")
-    same_text = F.col("id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), words(F.col(text_col)).alias("words"))
+    shingles = F.explode(F.concat(*[_shingles(F.col("words"), n, F.xxhash64) for n in lengths])).alias("hash")
+    candidates = stored(texts.select("id", "text_hash", shingles).join(broadcast_if_small(sketches), "hash").select(
+        F.col("id").alias("found_id"), F.col("text_hash").alias("found_hash")).distinct(), "documents-to-verify")
 
+    # Each candidate's shingles are looked up once in those of all items.
+    in_items = distinct.select("item_key", F.size("held").alias("shingles"), F.explode("held").alias("hash"))
+    same_text = F.col("id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
     held = (
-        texts.join(broadcast_if_small(to_verify), same_text).withColumn("words", words(F.col("text")))
-        .select("id", "item_keys", F.array_distinct(
-            _shingles(F.col("words"), shingle_words, lambda *w: F.concat_ws(" ", *w))).alias("doc_held"))
-        .select("id", F.explode("item_keys").alias("item_key"), "doc_held")
+        texts.join(broadcast_if_small(candidates), same_text, "left_semi").select("id", "text_hash", shingles)
+        .join(broadcast_if_small(stored(in_items, "item-shingles")), "hash").distinct()
+        .groupBy("id", "text_hash", "item_key", "shingles").agg(F.count("*").cast("int").alias("shared"))
+        .withColumn("containment", F.col("shared") / F.col("shingles")).where(F.col("containment") >= threshold)
     )
     return (
-        held.join(broadcast_if_small(listed, 20_000), "item_key")
-        .withColumn("shared", F.size(F.array_intersect("held", "doc_held")))
-        .withColumn("shingles", F.size("held")).withColumn("containment", F.col("shared") / F.col("shingles"))
-        .where(F.col("containment") >= threshold)
+        held.join(listed.select("item", "item_key"), "item_key")
         .groupBy(F.col("id").alias(id_col), F.col("item").alias(item_id_col))
         .agg(F.max_by(F.struct("shared", "shingles", "containment"), "containment").alias("best"))
         .select(id_col, item_id_col, "best.*")
