@@ -8,6 +8,7 @@ sum, over the text's own profile, of how far apart the two ranks are.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 
 from blotter.llm.labelled import blocks
 
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Signs such as fractions and raised digits count as word characters in patterns, but are no letters.
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+_NOT_LETTERS = re.compile(rf"[\W\d_{_NUMBER_SIGNS}]+")
 PROFILE = 400
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.llm import decontamination, language, licenses, lines, mixing, quality, sharding, simhash, toxicity
+from blotter.llm import decontamination, language, licenses, lines, mixing, quality, queries, sharding, simhash, toxicity
 from blotter.llm.common import stored, word_count
 from blotter.llm.components import connected_components
 from blotter.llm.labelled import feature_counts
@@ -144,7 +144,7 @@ def test_lines_shared_by_documents_go(spark, keep_first):
 
 def test_contained_items_match_brute_force(spark):
     rng = random.Random(3)
-    items = [prose(rng, n) for n in (5, 6, 9, 14, 30, 64, 65)] + [None, "", "only four words here"]
+    items = [prose(rng, n) for n in (5, 6, 9, 14, 30, 64, 65)] + [None, "", "only four words here", "Tor7 mel3", "straße"]
     items.append(items[3])
     texts = list(ODD)
     for item in items[:7]:
@@ -153,15 +153,20 @@ def test_contained_items_match_brute_force(spark):
             for k in rng.sample(range(len(words)), changed):
                 words[k] = "changed"
             texts.append(f"{prose(rng, 300)}\n{' '.join(words).upper()}! {prose(rng, 50)}")
+    texts += ["here are only four words here", "only four", "x tor7, MEL3 y", " / ".join(filter(None, items))]
     held = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = {(r["doc_id"], r["item_id"]): r["shared"] for r in decontamination.contained_items(made_up_docs(spark, texts), held).collect()}
 
     def shingles(text):
         words = re.findall(r"[^\W_]+", (text or "").lower())
-        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+        return lambda n: {tuple(words[i:i + n]) for i in range(len(words) - n + 1)} if n else set()
 
-    want = {(d, i): len(shingles(t) & shingles(x)) for d, t in enumerate(texts) for i, x in enumerate(items)
-            if shingles(x) and len(shingles(t) & shingles(x)) >= 0.8 * len(shingles(x))}
+    def shared(text, item):
+        n = min(5, len(re.findall(r"[^\W_]+", item or "")))
+        return len(shingles(text)(n) & shingles(item)(n)), len(shingles(item)(n))
+
+    want = {(d, i): shared(t, x)[0] for d, t in enumerate(texts) for i, x in enumerate(items)
+            if shared(t, x)[1] and shared(t, x)[0] >= 0.8 * shared(t, x)[1]}
     assert got == want and len(want) > 10
 
 
@@ -330,3 +335,20 @@ def test_counts_of_tasks_without_rows(spark):
     found = feature_counts(rows, str.split).collect()
     assert sorted(tuple(r) for r in found) == [("Bad!", 0, 1), ("good", 1, 0), ("text", 1, 0)]
     assert quality.fit_quality(rows).score("good text") >= 0 and toxicity.fit_severity(rows).above("x")[0] < 0.5
+
+
+def test_mix_does_not_depend_on_how_files_are_read(spark, tmp_path):
+    rng = random.Random(12)
+    rows = [(i if i % 9 else None, rng.choice("abc"), prose(rng, rng.randrange(1, 90))) for i in range(300)]
+    docs = spark.createDataFrame(rows + rows[:20] * 2, "doc_id long, source string, text string")
+    found = []
+    for parts in (1, 16):
+        folder = str(tmp_path / str(parts))
+        docs.repartition(parts).write.parquet(f"{folder}/documents.parquet")
+        found.append(Counter(tuple(r) for r in queries.source_mix(spark, folder).collect()))
+    assert found[0] == found[1] and sum(found[0].values()) == 340
+
+
+def test_number_signs_are_no_letters():
+    assert all(len(language.count_ngrams(text)[0]) == 0 for text in ("² ½ 12", "Ⅳ ①", "_", "٣", None))
+    assert len(language.count_ngrams("x²")[0]) == len(language.count_ngrams("x")[0]) == 4
