@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from blotter.llm.common import broadcast_if_small, stored
 
-_TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
-_LOWER = {upper: upper + 32 for upper in range(65, 91)}
+#: A run of letters a-z and non-ASCII characters in lower-cased UTF-8.
+_TERM = re.compile(rb"[a-z\x80-\xFF]+")
 #: Probabilities are whole numbers of this many parts.
 PARTS = 1_000_000_000
 #: Counts that a task holds before it passes them on.
@@ -89,12 +89,12 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def tables() -> Iterator[pa.RecordBatch]:
         for (lang, source), (terms, docs) in counts.items():
             names = [pa.repeat(pa.scalar(name, pa.string()), len(terms)) for name in (lang, source)]
-            yield pa.record_batch([*names, pa.array(list(terms), pa.string()), pa.array(list(terms.values()), pa.int64()),
+            yield pa.record_batch([*names, pa.array(list(terms), pa.binary()).cast(pa.string()), pa.array(list(terms.values()), pa.int64()),
                                    pa.array([docs[term] for term in terms], pa.int64())], _COUNTS)
 
     for batch in batches:
         for lang, text, sources in zip(*(batch[name].to_pylist() for name in ("lang", "text", "sources"))):
-            found = Counter(_TERM.findall(text.translate(_LOWER)))
+            found = Counter(_TERM.findall(text.encode().lower()))
             if not found:
                 continue
             for source, copies in sources:
