@@ -7,11 +7,14 @@ and how much of a phrase is taken up by a longer one. An entry is a row, so a
 common prefix with very many next words never has to fit in one place.
 
 A first reading of the texts adds up small counters, each shared by several
-words and pairs of words. Stripes leave out what a counter shows to be rare.
+phrases of any length. Stripes leave out what a counter shows to be rare.
 """
 
 from __future__ import annotations
 
+import math
+import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -26,7 +29,7 @@ from blotter.llm.common import stored
 
 #: Stripe entries that a task holds before it passes them on, and bytes of text that it splits at once.
 HELD = 500_000
-BLOCK = 1 << 22
+BLOCK = 1 << 20
 #: Least and greatest number of counters, as powers of two. A corpus that fills the greatest number has more
 #: phrases counted than needed; the exact counts decide all the same.
 FEWEST, MOST = 20, 27
@@ -55,7 +58,7 @@ def collocations(docs: DataFrame, max_words: int = 4, min_count: int = 30, absor
     the more frequent phrase, then to byte order. Null and empty texts add nothing.
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    stripes = stored(_merged(texts, max_words, _common(texts, min_count)).where(
+    stripes = stored(_merged(texts, max_words, _common(texts, max_words, min_count)).where(
         (F.col("n") >= min_count) | F.col("word").isNull()), "phrase-stripes")
     totals = stripes.where("word is null").select("lang", "n")
     phrase = F.concat_ws(" ", F.when(F.col("prefix") != "", F.col("prefix")), "word")
@@ -134,20 +137,24 @@ class _Words(dict):
 
     def __init__(self, lang: str):
         super().__init__({_CUT: 0})
-        self.lang, self.seed, self.hashes = lang, xxhash.xxh32_intdigest(lang.encode()), [0]
+        self.lang, self.seed, self.hashes = lang, xxhash.xxh32_intdigest(lang.encode()), array("Q", [0])
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self.hashes)
-        self.hashes.append(xxhash.xxh64_intdigest(word, self.seed))
+        self.hashes.append(xxhash.xxh64_intdigest(word, self.seed) | 1)
         return number
 
-    def numbered(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's number and hash, and the hash of each word with the next; 0 across a cut."""
+    def phrases(self, words: list[bytes], max_words: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each word's number, and per length the hashes of the phrases that begin at each word; 0 across a cut."""
         numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        hashes = np.array(self.hashes, np.uint64)[numbers]
-        pairs = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ (hashes[1:] >> np.uint64(7))
-        pairs = (pairs ^ (pairs >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
-        return numbers, hashes, np.where((numbers[:-1] > 0) & (numbers[1:] > 0), pairs, np.uint64(0))
+        single = np.frombuffer(self.hashes, np.uint64)[numbers]
+        hashes = [single]
+        for length in range(2, max_words + 1):
+            shorter, last = hashes[-1][:-1], single[length - 1:]
+            longer = (shorter * np.uint64(0x9E3779B97F4A7C15)) ^ (last >> np.uint64(7))
+            longer = (longer ^ (longer >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F) | np.uint64(1)
+            hashes.append(np.where((shorter > 0) & (last > 0), longer, np.uint64(0)))
+        return numbers, hashes
 
 
 class _Stripes(_Words):
@@ -159,16 +166,16 @@ class _Stripes(_Words):
         self.total = 0
 
     def add(self, words: list[bytes], max_words: int, common: np.ndarray) -> None:
-        """Count the phrases of a run of words that may be frequent."""
-        numbers, hashes, pairs = self.numbered(words)
+        """Count the phrases of a run of words that may be frequent: so may be both phrases of one word less."""
+        numbers, hashes = self.phrases(words, max_words)
         self.total += int(np.count_nonzero(numbers))
-        self.counts.update(zip(numbers[(numbers > 0) & _is_common(common, hashes)].tolist()))
-        joined = (pairs > 0) & _is_common(common, pairs)
-        starts = joined
-        for length in range(2, max_words + 1):
-            at = np.flatnonzero(starts)
+        frequent = np.ones(len(numbers) + 1, bool)
+        for length, of_length in enumerate(hashes, 1):
+            at = np.flatnonzero(frequent[:-1] & frequent[1:] & (of_length > 0))
+            at = at[_is_common(common, of_length[at])]
             self.counts.update(zip(*(numbers[at + i].tolist() for i in range(length))))
-            starts = starts[:-1] & joined[length - 1:]
+            frequent = np.zeros(len(of_length), bool)
+            frequent[at] = True
 
     def table(self) -> pd.DataFrame:
         words = [word.decode(errors="replace") for word in self]
@@ -183,15 +190,18 @@ def _is_common(common: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (common[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _common(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A bit for each counter that reaches ``min_count`` over all words and pairs of words.
+def _common(texts: DataFrame, max_words: int, min_count: int) -> np.ndarray:
+    """A bit for each counter that reaches ``min_count`` over all phrases of up to ``max_words`` words.
 
-    There is about one counter for 16 bytes of text. Tasks count up to 255;
-    their counters are added up slice by slice, and only bits reach the driver.
+    There is about one counter for 16 bytes of text. Tasks count no further
+    than needed; their counters are added up slice by slice, and only bits
+    reach the driver.
     """
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     bits = min(max(FEWEST, (size // 16).bit_length()), MOST)
     enough = min(min_count, 255)
+    # Added up in two steps, so that no task gets the counters of all others: first by about the root of all tasks.
+    parts = 1 + math.isqrt(size >> 24)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters, words = np.zeros(1 << bits, np.uint8), {}
@@ -199,30 +209,34 @@ def _common(texts: DataFrame, min_count: int) -> np.ndarray:
             for lang, of_lang in frame.groupby("lang")["text"]:
                 for block in _blocks(of_lang):
                     own = words.setdefault(lang, _Words(lang))
-                    numbers, hashes, pairs = own.numbered(block)
+                    hashes = np.concatenate(own.phrases(block, max_words)[1])
                     places, counts = np.unique(
-                        np.concatenate([hashes[numbers > 0], pairs[pairs > 0]]) >> np.uint64(64 - bits), return_counts=True)
-                    counters[places] = np.minimum(counters[places] + counts, 255)
+                        (hashes[hashes > 0] >> np.uint64(64 - bits)).astype(np.uint32), return_counts=True)
+                    counters[places] = np.minimum(counters[places] + counts, enough)
                     if len(own) > HELD:
                         del words[lang]
         slices = counters.reshape(-1, 1 << SLICE)
         for i in np.flatnonzero(slices.any(axis=1)).tolist():
-            yield pd.DataFrame({"slice": [i], "part": [TaskContext.get().partitionId() % 64], "counters": [slices[i].tobytes()]})
+            yield pd.DataFrame({"slice": [i], "part": [TaskContext.get().partitionId() % parts],
+                                "counters": [zlib.compress(slices[i].tobytes(), 1)]})
 
-    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    def add_up(rows: pd.DataFrame) -> np.ndarray:
         whole = np.zeros(1 << SLICE, np.int64)
         for counters in rows["counters"]:
-            whole += np.frombuffer(counters, np.uint8)
-        return pd.DataFrame({"slice": rows["slice"][:1], "counters": [np.minimum(whole, 255).astype(np.uint8).tobytes()]})
+            whole += np.frombuffer(zlib.decompress(counters), np.uint8)
+        return np.minimum(whole, enough).astype(np.uint8)
+
+    def partly(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"slice": rows["slice"][:1], "counters": [zlib.compress(add_up(rows).tobytes(), 1)]})
 
     def reached(rows: pd.DataFrame) -> pd.DataFrame:
-        whole = np.frombuffer(add_up(rows)["counters"][0], np.uint8)
-        return pd.DataFrame({"slice": rows["slice"][:1], "bits": [np.packbits(whole >= enough, bitorder="little").tobytes()]})
+        return pd.DataFrame({"slice": rows["slice"][:1], "bits": [np.packbits(add_up(rows) >= enough, bitorder="little").tobytes()]})
 
-    # Added up in two steps, so that no task gets the counters of all others.
-    parts = texts.where("text is not null").mapInPandas(count, "slice int, part int, counters binary")
-    slices = parts.groupBy("slice", "part").applyInPandas(add_up, "slice int, counters binary").groupBy(
-        "slice").applyInPandas(reached, "slice int, bits binary")
+    slices = (
+        texts.where("text is not null").mapInPandas(count, "slice int, part int, counters binary")
+        .groupBy("slice", "part").applyInPandas(partly, "slice int, counters binary")
+        .groupBy("slice").applyInPandas(reached, "slice int, bits binary")
+    )
     common = np.zeros((1 << bits - SLICE, 1 << SLICE - 3), np.uint8)
     for row in slices.toLocalIterator():
         common[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
