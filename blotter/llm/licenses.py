@@ -1,10 +1,12 @@
-"""Licence notices in texts, by exact phrases and by set similarity.
-
-A notice is found where a block of consecutive words holds at least the wanted
-share of the notice's distinct words. Notices' words are ordered by how many
-documents of the whole corpus have them, the rarest first. A block that
-reaches the share must hold one of a notice's first few words (its prefix), so
-only the blocks around those words are compared, and no such block is missed.
+"""Licence notices in texts, by exact phrases and by a set-similarity join.
+
+A notice is found where a block of as many words as the notice has holds at
+least the wanted share of the notice's distinct words. Words are ordered by
+how many documents of the whole corpus have them, the rarest first. A block
+that reaches the share must hold one of the first few of a notice's words (its
+prefix), so texts and notices are joined on prefix words alone, and no such
+block is missed. Notices are rows of a table: more of them cost no more
+passes over the texts.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.common import ascii_lower
+from blotter.llm.common import ascii_lower, broadcast_if_small, stored
 
 #: Phrases that name a licence, by label.
 PHRASES = {
@@ -42,31 +44,86 @@ def license_words(text: Column) -> Column:
         ascii_lower(text), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), 0), F.array().cast("array<string>"))
 
 
-def words_by_rarity(docs: DataFrame, text_col: str, vocabulary: list[str]) -> list[str]:
-    """``vocabulary`` ordered by the number of documents that have each word, the rarest first."""
-    words = F.filter(F.array_distinct(license_words(F.col(text_col))), lambda w: w.isin(vocabulary))
-    counts = {r["word"]: r["count"] for r in docs.select(F.explode(words).alias("word")).groupBy("word").count().collect()}
-    return sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
-
-
 def find_licenses(docs: DataFrame, text_col: str = "text", phrases: dict[str, str] = PHRASES,
                   notices: list[tuple[str, str]] = NOTICES, threshold: float = 0.9) -> DataFrame:
-    """Add ``n_words``, ``places`` and ``notices`` to every row.
+    """Every row without its text, but with ``n_words``, ``places`` and ``notices``.
 
     ``places`` lists each place of a phrase as a struct of ``label`` and
-    ``word``, its first word's number from 0. ``notices`` lists each block
-    that reaches ``threshold`` as a struct of ``label``, ``word`` (the rare
-    word it was found by) and ``containment``. A block reaches as many words
-    to either side as the notice has. Null and empty texts have empty lists.
+    ``word``, its first word's number from 0. ``notices`` has a struct of
+    ``label``, ``word`` and ``containment`` for each label of which
+    ``notice_blocks`` finds a block: the best one, the first of equals. Null
+    and empty texts have empty lists. Columns of these names are replaced.
     """
-    found = docs.withColumn("_words", license_words(F.col(text_col)))
-    words = F.col("_words")
+    words, vocabulary = F.col("_words"), sorted({w for _, notice in notices for w in notice.split()})
     places = [labelled_places(words, label, phrase.split()) for label, phrase in phrases.items()]
-    rarity = words_by_rarity(docs, text_col, sorted({w for _, notice in notices for w in notice.split()}))
-    blocks = [notice_blocks(words, label, sorted(set(notice.split()), key=rarity.index), threshold)
-              for label, notice in notices]
-    return found.withColumns({
-        "n_words": F.size(words).cast("long"), "places": F.concat(*places), "notices": F.concat(*blocks)}).drop("_words")
+    found = stored(
+        docs.withColumns({"_text": F.xxhash64(text_col), "_words": license_words(F.col(text_col))}).drop(text_col).withColumns({
+            "n_words": F.size(words).cast("long"), "places": F.concat(*places),
+            "_known": F.array_intersect(words, F.array(*map(F.lit, vocabulary)).cast("array<string>"))}).drop("_words", "notices"),
+        "license-words")
+    table = notice_table(found, notices, threshold)
+    # Texts that hold enough of a notice's words anywhere; only these are read again.
+    likely = stored(
+        found.select("_text", "_known", F.explode("_known").alias("rare")).join(F.broadcast(table), "rare")
+        .where(F.size(F.array_intersect("notice", "_known")) >= F.col("needed")).select("_text").distinct(), "license-texts")
+    texts = docs.select(F.xxhash64(text_col).alias("_text"), F.col(text_col).alias("text")).join(
+        broadcast_if_small(likely), "_text", "left_semi")
+    best = notice_blocks(texts, table).groupBy("_text", "label").agg(
+        F.max(F.struct("containment", (-F.col("word")).alias("place"))).alias("best"))
+    by_text = stored(best.groupBy("_text").agg(F.sort_array(F.collect_list(F.struct(
+        "label", (-F.col("best.place")).alias("word"), "best.containment"))).alias("notices")), "license-notices")
+    none = F.array().cast(by_text.schema["notices"].dataType)
+    return found.join(broadcast_if_small(by_text), "_text", "left").withColumn(
+        "notices", F.coalesce("notices", none)).drop("_text", "_known")
+
+
+def notice_table(found: DataFrame, notices: list[tuple[str, str]], threshold: float) -> DataFrame:
+    """One row per notice and prefix word (``rare``), by the document counts of the words in ``_known``."""
+    counts = {r["word"]: r["count"] for r in found.select(F.explode("_known").alias("word")).groupBy("word").count().collect()}
+    rows = []
+    for label, notice in notices:
+        words = sorted(set(notice.split()), key=lambda w: (counts.get(w, 0), w))
+        needed = max(1, math.ceil(threshold * len(words) - 1e-9))
+        # From rank r on, a notice has only size - r words left, so a block that reaches the share begins before that.
+        prefix = words[:len(words) - needed + 1]
+        rows += [(word, label, words, prefix, needed, len(notice.split())) for word in prefix]
+    return found.sparkSession.createDataFrame(
+        rows, "rare string, label string, notice array<string>, prefix array<string>, needed int, length int")
+
+
+def notice_blocks(texts: DataFrame, table: DataFrame) -> DataFrame:
+    """Every block of a text that holds enough of a notice's words.
+
+    ``texts`` has a ``text`` and a key ``_text``; ``table`` comes from
+    ``notice_table``. Returns ``_text``, ``label``, ``word`` (the number of the
+    block's first word) and ``containment``. A shorter text is one block.
+    """
+    bounds = table.agg(F.coalesce(F.max("length"), F.lit(0)), F.collect_set("rare")).first()
+    reach, rare = bounds[0], sorted(bounds[1])
+    words = F.col("_words")
+
+    def around(word: Column, i: Column) -> Column:
+        start = F.greatest(i - reach + 1, F.lit(0))
+        return F.when(word.isin(rare), F.struct(
+            word.alias("rare"), i.alias("at"), start.alias("start"), F.size(words).alias("n_words"),
+            F.slice(words, start + 1, F.lit(2 * reach)).alias("near")))
+
+    hits = texts.select("_text", license_words(F.col("text")).alias("_words")).select(
+        "_text", F.explode(F.filter(F.transform(words, around), lambda hit: hit.isNotNull())).alias("hit")).select("_text", "hit.*")
+    pairs = hits.join(F.broadcast(table), "rare").where(F.size(F.array_intersect("notice", "near")) >= F.col("needed"))
+
+    first = F.greatest(F.col("at") - F.col("length") + 1, F.lit(0))
+    last = F.least(F.col("at"), F.greatest(F.col("n_words") - F.col("length"), F.lit(0)))
+
+    def block(word: Column) -> Column:
+        begin = word - F.col("start") + 1
+        # A block with several prefix words is found by the first of them alone.
+        earlier = F.arrays_overlap("prefix", F.slice("near", begin, F.col("at") - word))
+        shared = F.size(F.array_intersect("notice", F.slice("near", begin, F.col("length"))))
+        return F.struct(word.alias("word"), F.when(~earlier, shared).otherwise(0).alias("shared"))
+
+    return pairs.select("_text", "label", "notice", "needed", F.inline(F.transform(F.sequence(first, last), block))).where(
+        "shared >= needed").select("_text", "label", "word", (F.col("shared") / F.size("notice")).alias("containment"))
 
 
 def labelled_places(words: Column, label: str, phrase: list[str]) -> Column:
@@ -87,23 +144,3 @@ def phrase_places(words: Column, phrase: list[str]) -> Column:
         has_all &= F.array_contains(words, word)
     return F.when(has_all, F.filter(F.sequence(F.lit(0), F.size(words) - len(phrase)), begins)).otherwise(
         F.array().cast("array<int>"))
-
-
-def notice_blocks(words: Column, label: str, notice: list[str], threshold: float) -> Column:
-    """Blocks that hold enough of a notice's words, which come rarest first."""
-    size = len(notice)
-    needed = math.ceil(threshold * size - 1e-9)
-    # At rank r of the notice at most size - r words are still to come, so later words need no look.
-    prefix = notice[:size - needed + 1]
-    empty = F.array().cast("array<struct<label:string,word:int,containment:double>>")
-    rare = F.filter(F.transform(words, lambda w, i: F.when(w.isin(prefix), i)), lambda i: i.isNotNull())
-
-    def block(i: Column) -> Column:
-        around = F.slice(words, F.greatest(i - size, F.lit(0)) + 1, F.lit(2 * size + 1))
-        shared = F.size(F.array_intersect(F.array(*map(F.lit, notice)), around))
-        return F.struct(F.lit(label).alias("label"), i.alias("word"), (shared / size).alias("containment"))
-
-    # A text without enough of the words, or shorter than that, has no such block.
-    enough = F.size(F.array_intersect(F.array(*map(F.lit, notice)), words)) >= needed
-    return F.when(F.arrays_overlap(words, F.array(*map(F.lit, prefix))) & enough,
-                  F.filter(F.transform(rare, block), lambda b: b["containment"] >= threshold - 1e-9)).otherwise(empty)

@@ -246,16 +246,52 @@ def test_licences_by_phrase_and_notice(spark):
 
 def test_notice_blocks_match_a_walk_over_all_blocks(spark):
     rng = random.Random(9)
-    notice = "tor mel ap sin ona ver quil und das ist"
-    texts = [" ".join(rng.choice((notice + " x y z").split()) for _ in range(rng.choice([5, 12, 40]))) for _ in range(150)]
+    # Made up: a plain notice, two that repeat words, one of a single word, an empty one, and one label twice.
+    notices = [("n", "tor mel ap sin ona ver quil und das ist"), ("rep", "x a a a a a y"), ("rep", "tor tor y"), ("one", "z"), ("no", "")]
+    texts = [" ".join(rng.choice("tor mel ap sin ona ver quil und das ist x y a a a b c".split()) for _ in range(rng.choice([2, 5, 12, 40])))
+             for _ in range(150)] + ["x a a a a a y", "b x a a a a a b y", "z", *ODD]
+    docs = made_up_docs(spark, texts)
     got = {r["doc_id"]: r["notices"] for r in licenses.find_licenses(
-        made_up_docs(spark, texts), phrases={"p": "tor mel"}, notices=[("n", notice)], threshold=0.8).collect()}
-    wanted = set(notice.split())
+        docs, phrases={"p": "tor mel"}, notices=notices, threshold=0.8).collect()}
+    known = docs.select(F.array_distinct(licenses.license_words(F.col("text"))).alias("_known"))
+    blocks = licenses.notice_blocks(docs.select(F.col("doc_id").alias("_text"), "text"), licenses.notice_table(known, notices, 0.8))
+    found = Counter((r["_text"], r["label"], r["word"], r["containment"]) for r in blocks.collect())
+
+    def walk(i, text):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text or ""))
+        for label, notice in notices:
+            wanted, length = set(notice.split()), len(notice.split())
+            for k in range(max(1, len(words) - length + 1)):
+                shared = len(wanted & set(words[k:k + length]))
+                if shared and shared >= 0.8 * len(wanted):
+                    yield i, label, k, shared / len(wanted)
+
+    want = Counter(block for i, text in enumerate(texts) for block in walk(i, text))
+    assert found == want and {label for _, label, *_ in want} == {"n", "rep", "one"}
+    for i in range(len(texts)):
+        best = {}
+        for _, label, k, share in sorted((b for b in want if b[0] == i), key=lambda b: (b[3], -b[2])):
+            best[label] = (label, k, share)
+        assert [tuple(n) for n in got[i]] == sorted(best.values())
+
+
+def test_licence_phrases_of_every_document(spark, tmp_path):
+    rng = random.Random(15)
+    parts = ["Under the MIT-license", "apache License, version 2", "CC by/nc", "cc by", "É", "under", "the", "\n", "2.0"]
+    texts = ["  ".join(rng.choices(parts, k=rng.choice([1, 4, 30]))) for _ in range(60)] + ODD
+    made_up_docs(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r["doc_id"]: r for r in queries.document_licenses(spark, str(tmp_path)).collect()}
+    assert len(got) == len(texts)
     for i, text in enumerate(texts):
-        words = text.split()
-        tight = any(len(wanted & set(words[k:k + 10])) >= 8 for k in range(len(words)))
-        loose = any(len(wanted & set(words[max(0, k - 10):k + 11])) >= 8 for k in range(len(words)))
-        assert tight <= bool(got[i]) <= loose
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text or ""))
+        at = [(k, label) for label, phrase in licenses.PHRASES.items() for k in range(len(words))
+              if words[k:k + len(phrase.split())] == phrase.split()]
+        first, last = (min(at)[0], max(at)[0]) if at else (None, None)
+        labels = ",".join(sorted({label for _, label in at}))
+        row = got[i]
+        assert (row["n_words"], row["n_base"], row["first_word"], row["last_word"], row["base_labels"]) == (
+            len(words), len(at), first, last, labels)
+        assert set(labels.split(",")) - {""} <= set(row["labels"].split(",")) and 0 <= row["score"] <= 1
 
 
 def test_quality_is_learned(spark):
