@@ -1,8 +1,8 @@
 """Documents cut into shards: minimax contiguous partition of atomic groups.
 
 Documents with equal texts form a group that no cut may split. Groups are put
-in the order of a hash and gathered into at most ``UNITS`` atomic units, whose
-sizes are all that the driver sees. It searches the smallest capacity at which
+in the order of a hash and gathered into atomic units, whose sizes are all that the
+driver sees; their number depends on the number of shards alone. It searches the smallest capacity at which
 a greedy pass over the units fits the shards, and cuts there.
 """
 
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from blotter.llm.common import running_total
 
-#: Atomic units, the bound on what reaches the driver.
+#: Least number of atomic units, and the least number for each shard. They bound what reaches the driver.
 UNITS = 1 << 16
+SHARD_UNITS = 256
 #: Rows that are numbered together.
 CELL_ROWS = 1_000
 
@@ -28,7 +29,7 @@ def assign_shards(docs: DataFrame, n_shards: int, group: Column, size: Column, i
     fewer units than shards some shards stay empty. Columns of ``docs`` with
     the names of the new ones are replaced.
     """
-    unit = F.pmod(F.xxhash64(group), F.lit(UNITS)).cast("int")
+    unit = F.pmod(F.xxhash64(group), F.lit(max(UNITS, SHARD_UNITS * n_shards))).cast("int")
     rows = docs.drop("size", "shard", "slot").withColumns({"size": size.cast("long"), "_unit": unit})
     units = rows.groupBy("_unit").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).orderBy("_unit").collect()
     cuts = minimax_cuts(np.array([u["bytes"] for u in units], dtype=np.int64), n_shards)
@@ -36,7 +37,7 @@ def assign_shards(docs: DataFrame, n_shards: int, group: Column, size: Column, i
     plan = docs.sparkSession.createDataFrame(
         [(u["_unit"], int(s), 1 + u["rows"] // CELL_ROWS) for u, s in zip(units, shards)],
         "_unit int, shard int, _cells long")
-    # The plan has a row for each of at most UNITS units.
+    # The plan has a row for each unit.
     placed = rows.join(F.broadcast(plan), "_unit").withColumn(
         "_cell", F.struct("_unit", F.pmod(F.xxhash64(id_col), "_cells").alias("part")))
     numbered = running_total(placed, ["shard"], "_cell", [id_col, "size"], F.lit(1), "slot")

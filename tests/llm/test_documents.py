@@ -218,6 +218,13 @@ def test_shards_are_even_and_keep_groups_whole(spark):
     assert sharding.assign_shards(docs.limit(0), 7, F.col("text"), F.lit(1)).count() == 0
 
 
+def test_units_grow_with_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "UNITS", 64)
+    docs = spark.range(40_000).withColumnRenamed("id", "doc_id")
+    got = sharding.assign_shards(docs, 100, F.col("doc_id"), F.lit(10)).groupBy("shard").count().collect()
+    assert len(got) == 100 and max(r["count"] for r in got) < 1.1 * 400
+
+
 def test_cuts_have_the_smallest_capacity():
     rng = np.random.default_rng(8)
     for _ in range(60):
