@@ -1,10 +1,11 @@
 """Phrases whose words stand together more often than apart.
 
 Counts are kept as stripes: each prefix has a counter of the words that follow
-it. Tasks fill stripes of their own, which are then merged entry by entry. From
-the merged stripes come the longer phrases, the totals of each phrase's parts,
-and how much of a phrase is taken up by a longer one. An entry is a row, so a
-common prefix with very many next words never has to fit in one place.
+it. Tasks fill stripes of their own and pass them on whole, packed with others
+of the same bucket; then they are merged entry by entry. From the merged stripes
+come the longer phrases, the totals of each phrase's parts, and how much of a
+phrase is taken up by a longer one. Merged entries are rows, so a common prefix
+with very many next words never has to fit in one place.
 
 A first reading of the texts adds up small counters, each shared by several
 phrases of any length. Stripes leave out what a counter shows to be rare.
@@ -12,10 +13,9 @@ phrases of any length. Stripes leave out what a counter shows to be rare.
 
 from __future__ import annotations
 
-import math
 import zlib
 from array import array
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +35,8 @@ BLOCK = 1 << 20
 FEWEST, MOST = 20, 27
 #: Counters that are added up together, as a power of two.
 SLICE = 16
+#: Stripes travel in so many buckets per language, or in one for 64 MB of text if that is more.
+BUCKETS = 512
 
 #: Punctuation and line ends part phrases; a byte that no UTF-8 text has stands for them.
 _CUT = b"\xff"
@@ -58,22 +60,23 @@ def collocations(docs: DataFrame, max_words: int = 4, min_count: int = 30, absor
     the more frequent phrase, then to byte order. Null and empty texts add nothing.
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    stripes = stored(_merged(texts, max_words, _common(texts, max_words, min_count)).where(
-        (F.col("n") >= min_count) | F.col("word").isNull()), "phrase-stripes")
-    totals = stripes.where("word is null").select("lang", "n")
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    merged = _merged(texts, max_words, _common(texts, max_words, min_count, size), max(BUCKETS, size >> 26))
+    stripes = stored(merged.where((F.col("n") >= min_count) | (F.col("word") == "")), "phrase-stripes")
+    totals = stripes.where("word = ''").select("lang", "n")
     phrase = F.concat_ws(" ", F.when(F.col("prefix") != "", F.col("prefix")), "word")
-    counts = stored(stripes.where("word is not null").select("lang", phrase.alias("phrase"), F.col("n").alias("a")), "phrase-counts")
+    counts = stored(stripes.where("word <> ''").select("lang", phrase.alias("phrase"), F.col("n").alias("a")), "phrase-counts")
 
     split = F.split("phrase", " ")
     phrases = counts.withColumn("words", split).where(F.size("words") > 1)
-    part = lambda start, length: F.array_join(F.slice("words", start, length), " ")
-    size = F.size("words")
-    taken = phrases.select("lang", "a", F.explode(F.array(part(1, size - 1), part(2, size - 1))).alias("phrase")).groupBy(
+    part = lambda start, words: F.array_join(F.slice("words", start, words), " ")
+    length = F.size("words")
+    taken = phrases.select("lang", "a", F.explode(F.array(part(1, length - 1), part(2, length - 1))).alias("phrase")).groupBy(
         "lang", "phrase").agg(F.max("a").alias("longer"))
     own = phrases.join(taken, ["lang", "phrase"], "left").where(
         f"longer is null or {_big(100)} * longer < {_big(absorbed)} * a")
-    cuts = own.select("lang", "phrase", "a", "words", F.explode(F.sequence(F.lit(1), size - 1)).alias("cut")).select(
-        "lang", "phrase", "a", "cut", part(1, F.col("cut")).alias("first"), part(F.col("cut") + 1, size).alias("rest"))
+    cuts = own.select("lang", "phrase", "a", "words", F.explode(F.sequence(F.lit(1), length - 1)).alias("cut")).select(
+        "lang", "phrase", "a", "cut", part(1, F.col("cut")).alias("first"), part(F.col("cut") + 1, length).alias("rest"))
     sides = [counts.select("lang", F.col("phrase").alias(side), F.col("a").alias(name)) for side, name in (("first", "l"), ("rest", "r"))]
     weakest = F.min(F.struct(F.expr(f"{_big(2_000_000)} * a div (l + r)").alias("score"), "cut", "l", "r"))
     scored = cuts.join(sides[0], ["lang", "first"]).join(sides[1], ["lang", "rest"]).groupBy("lang", "phrase", "a").agg(
@@ -88,27 +91,34 @@ def _big(number: int) -> str:
     return f"cast({number} as decimal(19,0))"
 
 
-def _merged(texts: DataFrame, max_words: int, common: np.ndarray) -> DataFrame:
+def _merged(texts: DataFrame, max_words: int, common: np.ndarray, buckets: int) -> DataFrame:
     """Stripes of phrases of up to ``max_words`` words, all tasks' merged.
 
-    Single words have an empty prefix; the row without a word counts all words.
+    Single words have an empty prefix; the entry with an empty word counts all words.
     """
 
     def stripes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[str, _Stripes] = {}
         for frame in frames:
             for lang, of_lang in frame.groupby("lang")["text"]:
-                own = found.setdefault(lang, _Stripes(lang))
+                own = found.setdefault(lang, _Stripes(lang, max_words))
                 for block in _blocks(of_lang):
-                    own.add(block, max_words, common)
-                    if len(own) + len(own.counts) > HELD:
-                        yield own.table()
-                        own = found[lang] = _Stripes(lang)
+                    own.add(block, common)
+                    if own.held() > HELD:
+                        yield own.packed(buckets)
+                        own = found[lang] = _Stripes(lang, max_words)
         for own in found.values():
-            yield own.table()
+            yield own.packed(buckets)
 
-    return texts.where("text is not null").mapInPandas(stripes, "lang string, prefix string, word string, n long").groupBy(
-        "lang", "prefix", "word").agg(F.sum("n").alias("n"))
+    # Dealt out by bucket while packed. Each bucket's entries are then counted where they are.
+    packed = texts.where("text is not null").mapInPandas(stripes, "lang string, bucket int, stripes string")
+    stripe = packed.repartition("lang", "bucket").select("lang", "bucket", F.explode(F.split("stripes", "\n")).alias("stripe"))
+    entry = stripe.select("lang", "bucket", F.substring_index("stripe", "\t", 1).alias("prefix"), F.explode(
+        F.split(F.expr("substring(stripe, locate('\t', stripe) + 1)"), "\t")).alias("entry"))
+    return entry.select(
+        "lang", "bucket", "prefix", F.substring_index("entry", " ", 1).alias("word"),
+        F.substring_index("entry", " ", -1).cast("long").alias("n"),
+    ).groupBy("lang", "bucket", "prefix", "word").agg(F.sum("n").alias("n")).drop("bucket")
 
 
 def _blocks(texts: pd.Series) -> Iterator[list[bytes]]:
@@ -151,37 +161,62 @@ class _Words(dict):
         hashes = [single]
         for length in range(2, max_words + 1):
             shorter, last = hashes[-1][:-1], single[length - 1:]
-            longer = (shorter * np.uint64(0x9E3779B97F4A7C15)) ^ (last >> np.uint64(7))
-            longer = (longer ^ (longer >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F) | np.uint64(1)
-            hashes.append(np.where((shorter > 0) & (last > 0), longer, np.uint64(0)))
+            hashes.append(np.where((shorter > 0) & (last > 0), _longer(shorter, last), np.uint64(0)))
         return numbers, hashes
 
 
+def _longer(shorter: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of phrases from those of all words but the last and of the last word."""
+    mixed = (shorter * np.uint64(0x9E3779B97F4A7C15)) ^ (last >> np.uint64(7))
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F) | np.uint64(1)
+
+
 class _Stripes(_Words):
     """A task's stripes of one language."""
 
-    def __init__(self, lang: str):
+    def __init__(self, lang: str, max_words: int):
         super().__init__(lang)
-        self.counts: Counter = Counter()
+        self.counts: list[Counter] = [Counter() for _ in range(max_words)]
         self.total = 0
 
-    def add(self, words: list[bytes], max_words: int, common: np.ndarray) -> None:
+    def held(self) -> int:
+        """Words and entries in memory."""
+        return len(self) + sum(map(len, self.counts))
+
+    def add(self, words: list[bytes], common: np.ndarray) -> None:
         """Count the phrases of a run of words that may be frequent: so may be both phrases of one word less."""
-        numbers, hashes = self.phrases(words, max_words)
+        numbers, hashes = self.phrases(words, len(self.counts))
         self.total += int(np.count_nonzero(numbers))
         frequent = np.ones(len(numbers) + 1, bool)
-        for length, of_length in enumerate(hashes, 1):
+        for length, (of_length, counts) in enumerate(zip(hashes, self.counts), 1):
             at = np.flatnonzero(frequent[:-1] & frequent[1:] & (of_length > 0))
             at = at[_is_common(common, of_length[at])]
-            self.counts.update(zip(*(numbers[at + i].tolist() for i in range(length))))
+            counts.update(zip(*(numbers[at + i].tolist() for i in range(length))))
             frequent = np.zeros(len(of_length), bool)
             frequent[at] = True
 
-    def table(self) -> pd.DataFrame:
+    def packed(self, buckets: int) -> pd.DataFrame:
+        """A row per bucket with a line for each stripe: the prefix, then each next word with its count."""
         words = [word.decode(errors="replace") for word in self]
-        return pd.DataFrame({
-            "lang": self.lang, "prefix": ["", *(" ".join([words[i] for i in phrase[:-1]]) for phrase in self.counts)],
-            "word": [None, *(words[phrase[-1]] for phrase in self.counts)], "n": [self.total, *self.counts.values()]})
+        single = np.frombuffer(self.hashes, np.uint64)
+        lines: defaultdict[int, list[str]] = defaultdict(list, {0: [f"\n\t {self.total}"]})
+        for length, counts in enumerate(self.counts, 1):
+            if not counts:
+                break
+            phrases = np.array(list(counts), np.int64)
+            hashes = single[phrases[:, 0]]
+            for place in range(1, length - 1):
+                hashes = _longer(hashes, single[phrases[:, place]])
+            bucket = (hashes >> np.uint64(20)) % np.uint64(buckets)
+            order = np.lexsort((*phrases.T[::-1], bucket))
+            numbers = np.fromiter(counts.values(), np.int64, len(counts))
+            stripe = None
+            for place, (*prefix, word), n in zip(bucket[order].tolist(), phrases[order].tolist(), numbers[order].tolist()):
+                if stripe != (place, prefix):
+                    stripe = place, prefix
+                    lines[place].append("\n" + " ".join([words[i] for i in prefix]))
+                lines[place].append(f"\t{words[word]} {n}")
+        return pd.DataFrame({"lang": self.lang, "bucket": list(lines), "stripes": ["".join(of)[1:] for of in lines.values()]})
 
 
 def _is_common(common: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -190,18 +225,17 @@ def _is_common(common: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (common[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _common(texts: DataFrame, max_words: int, min_count: int) -> np.ndarray:
+def _common(texts: DataFrame, max_words: int, min_count: int, size: int) -> np.ndarray:
     """A bit for each counter that reaches ``min_count`` over all phrases of up to ``max_words`` words.
 
-    There is about one counter for 16 bytes of text. Tasks count no further
+    There is about one counter for 16 bytes of text (``size`` in all). Tasks count no further
     than needed; their counters are added up slice by slice, and only bits
     reach the driver.
     """
-    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     bits = min(max(FEWEST, (size // 16).bit_length()), MOST)
     enough = min(min_count, 255)
-    # Added up in two steps, so that no task gets the counters of all others: first by about the root of all tasks.
-    parts = 1 + math.isqrt(size >> 24)
+    # Added up in two steps, so that no task gets the counters of all others: first those of about 32 GB of text.
+    parts = 1 + (size >> 35)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters, words = np.zeros(1 << bits, np.uint8), {}
