@@ -61,8 +61,8 @@ def collocations(docs: DataFrame, max_words: int = 4, min_count: int = 30, absor
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    merged = _merged(texts, max_words, _common(texts, max_words, min_count, size), max(BUCKETS, size >> 26))
-    stripes = stored(merged.where((F.col("n") >= min_count) | (F.col("word") == "")), "phrase-stripes")
+    common = _common(texts, max_words, min_count, size)
+    stripes = stored(_merged(texts, max_words, min_count, common, max(BUCKETS, size >> 26)), "phrase-stripes")
     totals = stripes.where("word = ''").select("lang", "n")
     phrase = F.concat_ws(" ", F.when(F.col("prefix") != "", F.col("prefix")), "word")
     counts = stored(stripes.where("word <> ''").select("lang", phrase.alias("phrase"), F.col("n").alias("a")), "phrase-counts")
@@ -91,10 +91,11 @@ def _big(number: int) -> str:
     return f"cast({number} as decimal(19,0))"
 
 
-def _merged(texts: DataFrame, max_words: int, common: np.ndarray, buckets: int) -> DataFrame:
-    """Stripes of phrases of up to ``max_words`` words, all tasks' merged.
+def _merged(texts: DataFrame, max_words: int, min_count: int, common: np.ndarray, buckets: int) -> DataFrame:
+    """Stripes of frequent phrases of up to ``max_words`` words, all tasks' merged.
 
     Single words have an empty prefix; the entry with an empty word counts all words.
+    A task merges one bucket after the other and holds each entry once.
     """
 
     def stripes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,15 +111,34 @@ def _merged(texts: DataFrame, max_words: int, common: np.ndarray, buckets: int)
         for own in found.values():
             yield own.packed(buckets)
 
-    # Dealt out by bucket while packed. Each bucket's entries are then counted where they are.
+    def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        merged, held, current = [], {}, None
+        for frame in frames:
+            for lang, bucket, lines in zip(frame["lang"], frame["bucket"], frame["stripes"]):
+                if current != (lang, bucket):
+                    merged += _frequent(current, held, min_count)
+                    held, current = {}, (lang, bucket)
+                    if len(merged) > HELD:
+                        yield pd.DataFrame(merged, columns=columns)
+                        merged = []
+                for stripe in lines.split("\n"):
+                    prefix, *entries = stripe.split("\t")
+                    counts = held.setdefault(prefix, {})
+                    for entry in entries:
+                        word, _, n = entry.partition(" ")
+                        counts[word] = counts.get(word, 0) + int(n)
+        yield pd.DataFrame(merged + _frequent(current, held, min_count), columns=columns)
+
+    columns = ["lang", "prefix", "word", "n"]
     packed = texts.where("text is not null").mapInPandas(stripes, "lang string, bucket int, stripes string")
-    stripe = packed.repartition("lang", "bucket").select("lang", "bucket", F.explode(F.split("stripes", "\n")).alias("stripe"))
-    entry = stripe.select("lang", "bucket", F.substring_index("stripe", "\t", 1).alias("prefix"), F.explode(
-        F.split(F.expr("substring(stripe, locate('\t', stripe) + 1)"), "\t")).alias("entry"))
-    return entry.select(
-        "lang", "bucket", "prefix", F.substring_index("entry", " ", 1).alias("word"),
-        F.substring_index("entry", " ", -1).cast("long").alias("n"),
-    ).groupBy("lang", "bucket", "prefix", "word").agg(F.sum("n").alias("n")).drop("bucket")
+    by_bucket = packed.repartition("lang", "bucket").sortWithinPartitions("lang", "bucket")
+    return by_bucket.mapInPandas(merge, "lang string, prefix string, word string, n long")
+
+
+def _frequent(bucket: tuple[str, int] | None, stripes: dict[str, dict[str, int]], min_count: int) -> list[tuple]:
+    """Entries of a bucket's merged stripes that reach ``min_count``, and the count of all words."""
+    return [(bucket[0], prefix, word, n) for prefix, counts in stripes.items() for word, n in counts.items()
+            if n >= min_count or word == ""]
 
 
 def _blocks(texts: pd.Series) -> Iterator[list[bytes]]:
@@ -207,7 +227,9 @@ class _Stripes(_Words):
             hashes = single[phrases[:, 0]]
             for place in range(1, length - 1):
                 hashes = _longer(hashes, single[phrases[:, place]])
-            bucket = (hashes >> np.uint64(20)) % np.uint64(buckets)
+            # The more buckets there are, the more of them share the stripe of a common prefix.
+            share = (single[phrases[:, -1]] >> np.uint64(20)) % np.uint64(buckets // BUCKETS)
+            bucket = ((hashes >> np.uint64(20)) + share) % np.uint64(buckets)
             order = np.lexsort((*phrases.T[::-1], bucket))
             numbers = np.fromiter(counts.values(), np.int64, len(counts))
             stripe = None

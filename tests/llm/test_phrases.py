@@ -56,5 +56,19 @@ def test_tasks_that_pass_stripes_on_early(monkeypatch):
     assert words == b"one two three four five ".split() * 4 + [b"six"]
 
 
+def test_stripes_of_many_tasks_and_buckets(spark, monkeypatch):
+    """Every task has the same stripes, and common prefixes are spread over buckets."""
+    rows = [(f"the w{i % 7} of x{i % 3} the w{i % 7} end", "en") for i in range(120)]
+    texts = spark.createDataFrame(rows, "text string, lang string").repartition(6)
+    everything = phrases._common(texts, 4, 1, 1)
+    got = phrases._merged(texts, 4, 1, everything, 5 * phrases.BUCKETS).collect()
+    counted = Counter()
+    for text, _ in rows:
+        words = text.split()
+        counted.update((" ".join(words[i:i + n - 1]), words[i + n - 1]) for n in range(1, 5) for i in range(len(words) - n + 1))
+        counted["", ""] += len(words)
+    assert {(r["prefix"], r["word"]): r["n"] for r in got} == counted and len(got) == len(counted)
+
+
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
