@@ -63,3 +63,14 @@ def test_flagged_blocks(spark, categories):
     limits = [r.p_value for r in got if r.p_value <= 0.05 * sum(o.p_value <= r.p_value for o in got) / len(got)]
     assert {r.block for r in got if r.is_unusual} == {r.block for r in got if limits and r.p_value <= max(limits)}
     assert {r.block for r in got if r.is_unusual} == ({"B3", "B4"} if "ROBBERY" in categories else set())
+
+
+def test_histories_deal_the_landing_table_once(spark, small):
+    landing, feed = (spark.read.parquet(f"{small}/{name}.parquet") for name in ("crime_reports", "report_feed"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = history.report_history(landing, feed)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One shuffle finds the feed's versions, one puts them beside the landing rows.
+    assert plan.count("Exchange hashpartitioning") == 2
