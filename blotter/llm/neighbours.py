@@ -48,29 +48,27 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
     asked = stored(_usable(queries, id_col, vector_col), "query-vectors")
 
     alike = Window.partitionBy("vector").orderBy("id")
-    schema = f"ids array<long>, vector {usable.schema['vector'].dataType.simpleString()}, cell int"
+    vector_type = usable.schema["vector"].dataType.simpleString()
     distinct = (
         usable.distinct().withColumn("copy", F.row_number().over(alike)).where(F.col("copy") <= k + 1)
         .groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("ids"))
     )
-    indexed = distinct.select("ids", "vector").mapInArrow(_hasher(tables, axes, 1, seed), schema)
-    group = {"length": F.size("vector"), "group": F.expr(f"cell div {BUCKETS}")}
-    indexed = stored(indexed.withColumns(group), "vector-index")
-    sizes = indexed.groupBy(*group).agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("parts"))
-    indexed = indexed.join(sizes, [*group]).select(
+    indexed = distinct.select("ids", "vector").mapInArrow(
+        _hasher(tables, axes, seed), f"ids array<long>, vector {vector_type}, cells array<int>")
+    # Stored with all its cells, so that a vector takes its space once and not once for each table.
+    indexed = stored(indexed, "vector-index").select("ids", "vector", F.explode("cells").alias("cell")).select(
+        "ids", "vector", "cell", F.size("vector").alias("length"), F.expr(f"cell div {BUCKETS}").alias("group"))
+    group = ["length", "group"]
+    parts = stored(indexed.groupBy(*group).agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("parts")), "groups")
+    # A few rows for each length: they go to the vectors, never the vectors to them.
+    indexed = indexed.join(F.broadcast(parts), group).select(
         "ids", "vector", "cell", *group, F.pmod(F.xxhash64("ids"), F.col("parts")).cast("int").alias("part"))
-    parts = sizes.select(*[F.col(c).alias(c) for c in sizes.columns])
 
     def compare(key: tuple, asking: pa.Table, held: pa.Table) -> pa.Table:
         return _compare(asking, held, k)
 
     def found(asking: DataFrame, tables: int, probes: int | None) -> DataFrame:
-        probing = (
-            asking.select(F.array("id").alias("ids"), "vector")
-            .mapInArrow(_hasher(tables, axes, probes, seed), schema)
-            .withColumns(group).join(parts, [*group])
-            .select("ids", "vector", "cell", *group, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-        )
+        probing = _probing(asking, parts, tables, axes, probes, seed)
         near = probing.groupBy(*group, "part").cogroup(indexed.groupBy(*group, "part")).applyInArrow(
             compare, "query_id long, id long, score double")
         order = Window.partitionBy("query_id").orderBy("score", "id")
@@ -98,29 +96,63 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
         F.col("id").isNotNull() & F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False)))
 
 
-def _hasher(tables: int, axes: int, probes: int | None, seed: int):
-    """A mapper that repeats each row for its vector's nearest ``probes`` signed axes in every table.
+def _probing(asking: DataFrame, parts: DataFrame, tables: int, axes: int, probes: int | None, seed: int) -> DataFrame:
+    """Queries with the cells that they look into, a row for each part of each group of buckets."""
+    vector_type = asking.schema["vector"].dataType.simpleString()
+    return (
+        asking.mapInArrow(_prober(tables, axes, probes, seed), f"id long, vector {vector_type}, cells array<int>")
+        .withColumns({"length": F.size("vector"), "group": F.expr(f"cells[0] div {BUCKETS}")})
+        .join(F.broadcast(parts), ["length", "group"])
+        .select("id", "vector", "cells", "length", "group", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    )
 
-    Vectors longer than ``axes`` get as many axes as the next power of two.
-    Without ``probes``, rows are repeated for all signed axes.
-    """
+
+def _hasher(tables: int, axes: int, seed: int):
+    """A mapper that adds each vector's cell in every table."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in _of_one_length(batch, 1_000):
-                unit = _matrix(rows["vector"])
-                own_axes = max(axes, 1 << (unit.shape[1] - 1).bit_length())
-                signs = _signs(seed, tables, own_axes)
-                unit /= np.abs(unit).max(axis=1, keepdims=True)
-                unit = (unit / np.linalg.norm(unit, axis=1, keepdims=True)).astype(np.float32)
-                repeated = rows.take(np.repeat(np.arange(len(rows)), probes or 2 * own_axes))
-                for table in range(tables):
-                    cells = table * 2 * own_axes + nearest_axes(unit, signs[table], probes)
-                    yield repeated.append_column("cell", pa.array(cells.ravel(), pa.int32()))
+        for rows, cells in _with_cells(batches, tables, axes, 1, seed):
+            yield rows.append_column("cells", _lists(cells.ravel(), np.arange(len(rows)) * tables))
 
     return hashed
 
 
+def _prober(tables: int, axes: int, probes: int | None, seed: int):
+    """A mapper that repeats each row for every group of buckets that it looks into, with its cells there."""
+
+    def probing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, cells in _with_cells(batches, tables, axes, probes, seed):
+            cells = np.sort(cells, axis=1)
+            groups = cells // BUCKETS
+            begins = np.ones(cells.shape, bool)
+            begins[:, 1:] = groups[:, 1:] != groups[:, :-1]
+            starts = np.flatnonzero(begins)
+            yield rows.take(starts // cells.shape[1]).append_column("cells", _lists(cells.ravel(), starts))
+
+    return probing
+
+
+def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array([*starts, len(values)], pa.int32()), pa.array(values, pa.int32()))
+
+
+def _with_cells(batches: Iterator[pa.RecordBatch], tables: int, axes: int, probes: int | None,
+                seed: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows with the cells of their vectors' nearest ``probes`` signed axes in every table.
+
+    Vectors longer than ``axes`` get as many axes as the next power of two.
+    Without ``probes``, all signed axes count.
+    """
+    for batch in batches:
+        for rows in _of_one_length(batch, 1_000):
+            unit = _matrix(rows["vector"])
+            own_axes = max(axes, 1 << (unit.shape[1] - 1).bit_length())
+            signs = _signs(seed, tables, own_axes)
+            unit /= np.abs(unit).max(axis=1, keepdims=True)
+            unit = (unit / np.linalg.norm(unit, axis=1, keepdims=True)).astype(np.float32)
+            yield rows, np.hstack([t * 2 * own_axes + nearest_axes(unit, signs[t], probes) for t in range(tables)])
+
+
 @cache
 def _signs(seed: int, tables: int, axes: int) -> np.ndarray:
     """The random signs of every table's three turns."""
@@ -171,12 +203,9 @@ def _compare(asking: pa.Table, held: pa.Table, k: int) -> pa.Table:
     if len(asking) and len(held):
         held = held.sort_by("cell")
         vectors, ids, cells = _matrix(held["vector"]), held["ids"].to_pylist(), held["cell"].to_numpy()
-        asking = asking.append_column("query", pc.list_element(asking["ids"], 0)).sort_by("query")
-        starts, ends = (np.searchsorted(cells, asking["cell"].to_numpy(), side=side) for side in ("left", "right"))
-        queries, first = np.unique(asking["query"].to_numpy(), return_index=True)
-        asked = _matrix(asking["vector"].take(first))
-        for query, vector, start, end in zip(queries.tolist(), asked, first, [*first[1:], len(asking)]):
-            at = np.concatenate([np.arange(a, b) for a, b in zip(starts[start:end], ends[start:end])])
+        for query, vector, wanted in zip(asking["id"].to_pylist(), _matrix(asking["vector"]), asking["cells"]):
+            starts, ends = (np.searchsorted(cells, wanted.values.to_numpy(), side=side) for side in ("left", "right"))
+            at = np.concatenate([np.arange(a, b) for a, b in zip(starts, ends)])
             score = np.sqrt(((vectors[at] - vector) ** 2).sum(axis=1))
             # One of the nearest may be the query itself; vectors as near as the last one stay in.
             last = np.partition(score, k)[k] if len(score) > k else np.inf

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from blotter.llm import neighbours
 from blotter.llm.neighbours import nearest
 
 
@@ -58,3 +59,15 @@ def test_few_vectors_are_all_found(spark):
         distance = {i: float(np.linalg.norm(np.subtract(v, rows[query][1])))
                     for i, v in rows if i != query and len(v) == len(rows[query][1])}
         assert [r["vec_id"] for r in sorted(found) if r["query_id"] == query] == sorted(distance, key=distance.get)
+
+
+def test_queries_are_not_sent_to_every_task(spark):
+    asking = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(1, 50)], "id long, vector array<double>")
+    parts = spark.createDataFrame([(2, group, 2) for group in range(16)], "length int, group long, parts int")
+    probing = neighbours._probing(asking, parts, tables=2, axes=256, probes=64, seed=7)
+    rows = probing.collect()
+    # A query has one row for each part of a group, however many of the group's buckets it looks into.
+    assert len({(r["id"], r["group"], r["part"]) for r in rows}) == len(rows)
+    assert sum(len(r["cells"]) for r in rows) == 49 * 2 * 64 * 2
+    plan = probing._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan
