@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.common import running_total, stored
+from blotter.llm.common import SPACE, WORD, broadcast_if_small, running_total, stored, word_count
 
 GOLDEN = (5 ** 0.5 - 1) / 2
 #: Documents and slots are ordered by cells, so that a large source spreads over many tasks.
@@ -138,3 +138,34 @@ def mixed_documents(docs: DataFrame, sizes: DataFrame, targets: Targets, row: li
     joined = docs.join(F.broadcast(plan), F.col(source_col).eqNullSafe(F.col("_source")))
     return joined.withColumn("_copies", copies).where("_copies > 0").withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns).drop("_size")
+
+
+def mixed_texts(docs: DataFrame, sizes: DataFrame, spans: DataFrame, row: str, text_col: str = "text") -> DataFrame:
+    """The texts of the mix: each span of ``mix`` as a row of ``docs`` that has the span's words, with its ``mix_slot``.
+
+    Read in the order of ``mix_slot``, every stretch holds the sources in
+    nearly their target proportions. A document that goes on in another slot
+    is cut between two words; its parts put together are its text. Documents
+    without words have no slot and stay as they are. ``row`` names a document by
+    all that it holds, so rows of the same name are equal and only one of them is needed.
+    """
+    wordless = sizes.where("size = 0").select(
+        row, F.lit(None).cast("long").alias("slot"), F.lit(0).cast("long").alias("first_word"), F.lit(0).cast("long").alias("n_words"))
+    places = stored(
+        spans.select(*wordless.columns).union(wordless)
+        .groupBy(F.col(row).alias("_placed")).agg(F.collect_list(F.struct("slot", "first_word", "n_words")).alias("_places")), "places")
+
+    # The text is split once for all its places, and only if one of them has a part of it.
+    words = F.regexp_extract_all(text_col, F.lit(rf"{SPACE}*{WORD}(?:{SPACE}+\z)?"), F.lit(0))
+    size = word_count(F.col(text_col))
+    cut = F.exists("_places", lambda p: p["n_words"] < size)
+    held = F.array(F.when(cut, words))
+    parts = F.flatten(F.transform(held, lambda w: F.transform("_places", lambda p: F.struct(
+        p["slot"].alias("mix_slot"),
+        F.when(w.isNull() | (p["n_words"] == F.size(w)), F.col(text_col))
+        .otherwise(F.array_join(F.slice(w, p["first_word"].cast("int") + 1, p["n_words"].cast("int")), "")).alias("text")))))
+    return (
+        docs.dropDuplicates([row]).join(broadcast_if_small(places), F.col(row) == F.col("_placed"))
+        .withColumn("_part", F.explode(parts))
+        .select(*[F.col("_part.text").alias(c) if c == text_col else c for c in docs.columns], "_part.mix_slot")
+    )

@@ -2,7 +2,7 @@
 
 Toxic documents go, one document of each group of near duplicates stays,
 documents that hold benchmark items go, sources are mixed to their target
-weights, and the mix is cut into shards. Each stage is written as Parquet and
+weights in interleaved blocks, and the mix is cut into shards. Each stage is written as Parquet and
 read again as the next one's documents.
 """
 
@@ -46,11 +46,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Whole documents, repeated or left out so that each source comes near its target weight."""
-    row = ["doc_id", "_text_hash"]  # ids may be null or repeated
-    sized = docs.withColumn("_size", word_count(F.col("text"))).withColumn("_text_hash", F.xxhash64("text"))
-    sizes = stored(sized.select(*row, "source", F.col("_size").alias("size")), "sizes")
-    return mixing.mixed_documents(sized, sizes, mixing.source_targets(sizes), row, "source").drop("_text_hash")
+    """The words that the mix takes of every source, in blocks interleaved by their target weights.
+
+    ``mix_slot`` gives the order. Ids may be null or repeated, so documents go by all that they hold.
+    """
+    named = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    sizes = stored(named.select("_row", "source", word_count(F.col("text")).alias("size")), "sizes")
+    spans = mixing.mix(sizes, mixing.source_targets(sizes), ["_row"])
+    return mixing.mixed_texts(named, sizes, spans, "_row").drop("_row")
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 import corpus_pipeline
 from blotter.llm import decontamination, queries
 from blotter.llm.common import stored
@@ -44,9 +46,35 @@ def test_mix_takes_part_of_a_source_without_ids(spark, small):
     rows = [(None, f"w{i} " * 50, "en", source, 5) for source, n in (("a", 20), ("b", 20), ("c", 400)) for i in range(n)]
     docs = spark.createDataFrame(rows, read_table(spark, small, "documents").schema)
     mixed = corpus_pipeline.mix_sources(spark, docs, small)
-    assert mixed.columns == docs.columns
-    # Sources a and b are taken twice; c fills up the rest of 1.5 times the whole.
-    assert {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()} == {"a": 40, "b": 40, "c": 580}
+    assert mixed.columns == [*docs.columns, "mix_slot"]
+    # Sources a and b are taken twice; c fills up the rest of 1.5 times the whole. Documents have 50 words each.
+    words = Counter()
+    for r in mixed.collect():
+        words[r["source"]] += len(r["text"].split())
+    assert words == {"a": 40 * 50, "b": 40 * 50, "c": 580 * 50}
+
+
+def test_the_mix_interleaves_blocks_of_its_sources(spark, small):
+    """Made-up texts with white space of all kinds, one longer than a block."""
+    texts = [(source, "".join(f"{source}{i}.{w}{' \t\n'[w % 3] * (1 + w % 2)}" for w in range(n)))
+             for source, docs, n in (("a", 90, 301), ("b", 90, 299), ("c", 1, 20_000)) for i in range(docs)]
+    rows = [(i, text, "en", source, 5) for i, (source, text) in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, rows[0], rows[0]], read_table(spark, small, "documents").schema)
+    mixed = corpus_pipeline.mix_sources(spark, docs, small).collect()
+    sizes, slots, parts = Counter(), defaultdict(set), defaultdict(list)
+    for r in mixed:
+        sizes[r["mix_slot"]] += len(r["text"].split())
+        slots[r["mix_slot"]].add(r["source"])
+        parts[r["doc_id"]].append((r["mix_slot"], r["text"]))
+    # A slot is a block of one source, of about 4,096 words, and neighbours differ.
+    assert all(len(s) == 1 for s in slots.values()) and all(2_000 < n <= 4_600 for n in sizes.values())
+    order = ["".join(slots[i]) for i in sorted(slots)]
+    assert all(len(set(order[i:i + 4])) > 1 for i in range(len(order) - 4))
+    # The long text goes on from slot to slot, up to its source's target.
+    joined = "".join(text for _, text in sorted(parts[180]))
+    # Source a is taken twice; b has two thirds of the rest and c one.
+    target = round((1.5 * (92 * 301 + 90 * 299 + 20_000) - 2 * 92 * 301) / 3)
+    assert len(parts[180]) > 3 and texts[-1][1].startswith(joined) and len(joined.split()) == target
 
 
 def test_benchmark_items_in_documents_with_null_and_repeated_ids(spark, small):
