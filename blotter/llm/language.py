@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from blotter.llm.labelled import blocks
 
 #: Signs such as fractions and raised digits count as word characters in patterns, but are no letters.
-_NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-_NOT_LETTERS = re.compile(rf"[\W\d_{_NUMBER_SIGNS}]+")
+#: They are looked up in a set: as part of the pattern, every letter would be held against each of them.
+_NUMBER_SIGNS = frozenset(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+_NOT_LETTERS = re.compile(r"[\W\d_]+")
 PROFILE = 400
 
 
@@ -33,7 +34,10 @@ def count_ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """
     codes, counts = [], []
     for block in blocks(text):
-        letters = _NOT_LETTERS.sub(" ", f" {block.lower()} ")
+        letters = f" {block.lower()} "
+        if not letters.isascii() and (signs := _NUMBER_SIGNS.intersection(letters)):
+            letters = letters.translate({ord(sign): " " for sign in signs})
+        letters = _NOT_LETTERS.sub(" ", letters)
         if letters == " ":
             continue
         c = np.frombuffer(letters.encode("utf-32-le"), dtype="<u4").astype(np.int64)

@@ -395,3 +395,9 @@ def test_mix_does_not_depend_on_how_files_are_read(spark, tmp_path):
 def test_number_signs_are_no_letters():
     assert all(len(language.count_ngrams(text)[0]) == 0 for text in ("² ½ 12", "Ⅳ ①", "_", "٣", None))
     assert len(language.count_ngrams("x²")[0]) == len(language.count_ngrams("x")[0]) == 4
+
+
+def test_letters_are_not_held_against_every_number_sign():
+    assert len(language._NOT_LETTERS.pattern) < 20
+    some = [language.count_ngrams(text) for text in ("é½è", "é è", "é\U00010107è")]
+    assert all(np.array_equal(some[0][i], other[i]) for other in some[1:] for i in (0, 1))
