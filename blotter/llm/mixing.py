@@ -145,8 +145,9 @@ def mixed_texts(docs: DataFrame, sizes: DataFrame, spans: DataFrame, row: str, t
 
     Read in the order of ``mix_slot``, every stretch holds the sources in
     nearly their target proportions. A document that goes on in another slot
-    is cut between two words; its parts put together are its text. Documents
-    without words have no slot and stay as they are. ``row`` names a document by
+    is cut between two words; its parts put together are its text, and their
+    other columns are those of the whole document. Documents without words
+    have no slot and stay as they are. ``row`` names a document by
     all that it holds, so rows of the same name are equal and only one of them is needed.
     """
     wordless = sizes.where("size = 0").select(
