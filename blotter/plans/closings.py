@@ -38,7 +38,7 @@ def _close(changes: Changes, table: str, files: DataFrame, feed: DataFrame, mont
     before = _totals(changes.read(table))
     loads.append_files(changes, table, files.where(_month("exported_at") == month), f"closing-{month}")
     latest = to_landing(feed_latest_versions(feed.where(_month("received_at") == month)))
-    merge_versions(changes, table, latest, KEY, VERSION)
+    merge_versions(changes, table, latest, KEY, VERSION, rewrite=False)
     after = _totals(changes.read(table))
     both = before.select("month_key", F.col("crime_count").alias("crime_count_before")).join(after, "month_key", "full")
     changes.append(CLOSINGS, both.select(

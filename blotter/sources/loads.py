@@ -182,7 +182,7 @@ def append_files(changes: Changes, table: str, files: DataFrame, run: str | None
     spark = changes.store.spark
     started = time.time()
     staged, _ = stage(changes, table, files)
-    facts = _file_facts(staged, E.header_check(files), files, changes.read(table)).orderBy("exported_at", "file_id").collect()
+    facts = _file_facts(staged, E.header_check(files), files, changes.read(table, older_versions=True)).orderBy("exported_at", "file_id").collect()
     defects = [("error_records", "value errors"), ("null_ids", "null id"), ("repeated_ids", "id repeated in file"),
                ("known_ids", "id already in table")]
     reasons = {f["file_id"]: "header width" if not f["header_ok"] else next((why for name, why in defects if f[name]), None)
